@@ -30,11 +30,14 @@ COUNTRY_ALIASES = {"DE": "Germany", "US": "United States", "USA": "United States
 ERP_ID_PREFIX = "NAS"
 
 
-def _finish(df: DataFrame, table: str, as_of: datetime) -> DataFrame:
-    return conform_to_schema(cleanse.stamp_load_time(df, as_of), SILVER[table], f"silver.{table}")
+def _finish(df: DataFrame, table: str, as_of: datetime, check_widths: bool) -> DataFrame:
+    stamped = cleanse.stamp_load_time(df, as_of)
+    if not check_widths:
+        return stamped
+    return conform_to_schema(stamped, SILVER[table], f"silver.{table}")
 
 
-def silver_crm_cust_info(bronze: DataFrame, as_of: datetime) -> DataFrame:
+def silver_crm_cust_info(bronze: DataFrame, as_of: datetime, check_widths: bool = True) -> DataFrame:
     """Customers: drop null ids, keep each id's newest rows (ties and copies
     survive; all rows when every date is null), trim names, decode codes."""
     kept = windows.latest_per_key(cleanse.drop_null_keys(bronze, ["cst_id"]),
@@ -47,7 +50,7 @@ def silver_crm_cust_info(bronze: DataFrame, as_of: datetime) -> DataFrame:
         text.decode("cst_gender", CRM_GENDER).alias("cst_gender"),
         "cst_create_date",
     )
-    return _finish(out, "crm_cust_info", as_of)
+    return _finish(out, "crm_cust_info", as_of, check_widths)
 
 
 # Versions of one product are ordered by start, then id; the remaining
@@ -57,7 +60,7 @@ PRODUCT_VERSION_ORDER = ("prd_start_dt", "prd_id", "prd_key", "prd_nm", "prd_cos
                          "prd_line", "prd_end_dt")
 
 
-def silver_crm_prd_info(bronze: DataFrame, as_of: datetime) -> DataFrame:
+def silver_crm_prd_info(bronze: DataFrame, as_of: datetime, check_widths: bool = True) -> DataFrame:
     """Products: rebuild each version's end date from the next version's
     start (per raw key, before splitting), split the key into category id and
     product number, default a missing cost to 0, decode the line."""
@@ -72,10 +75,10 @@ def silver_crm_prd_info(bronze: DataFrame, as_of: datetime) -> DataFrame:
         text.decode("prd_line", PRODUCT_LINE).alias("prd_line"),
         "prd_start_dt", F.col("__end").alias("prd_end_dt"),
     )
-    return _finish(out, "crm_prd_info", as_of)
+    return _finish(out, "crm_prd_info", as_of, check_widths)
 
 
-def silver_crm_sales_details(bronze: DataFrame, as_of: datetime,
+def silver_crm_sales_details(bronze: DataFrame, as_of: datetime, check_widths: bool = True,
                              on_invalid_date: str = "error") -> DataFrame:
     """Sales lines: integer dates become dates (an invalid eight-digit date
     fails the build unless ``on_invalid_date='null'``); amount and price are
@@ -88,10 +91,10 @@ def silver_crm_sales_details(bronze: DataFrame, as_of: datetime,
         "sls_quantity",
         amounts.derived_unit_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
     )
-    return _finish(out, "crm_sales_details", as_of)
+    return _finish(out, "crm_sales_details", as_of, check_widths)
 
 
-def silver_erp_cust_az12(bronze: DataFrame, as_of: datetime) -> DataFrame:
+def silver_erp_cust_az12(bronze: DataFrame, as_of: datetime, check_widths: bool = True) -> DataFrame:
     """Demographics: strip the ERP id prefix, clear birth dates after the run
     time, decode gender.  No deduplication."""
     limit = F.lit(as_of).cast("timestamp_ntz")
@@ -100,22 +103,22 @@ def silver_erp_cust_az12(bronze: DataFrame, as_of: datetime) -> DataFrame:
         F.when(F.col("bdate").cast("timestamp_ntz") <= limit, F.col("bdate")).alias("bdate"),
         text.decode("gen", ERP_GENDER).alias("gen"),
     )
-    return _finish(out, "erp_cust_az12", as_of)
+    return _finish(out, "erp_cust_az12", as_of, check_widths)
 
 
-def silver_erp_loc_a101(bronze: DataFrame, as_of: datetime) -> DataFrame:
+def silver_erp_loc_a101(bronze: DataFrame, as_of: datetime, check_widths: bool = True) -> DataFrame:
     """Locations: remove hyphens from the id so it matches the CRM number,
     standardise country aliases; unknown countries pass through as given."""
     out = bronze.select(
         text.remove_chars("cid", "-").alias("cid"),
         text.standardize("cntry", COUNTRY_ALIASES).alias("cntry"),
     )
-    return _finish(out, "erp_loc_a101", as_of)
+    return _finish(out, "erp_loc_a101", as_of, check_widths)
 
 
-def silver_erp_px_cat_g1v2(bronze: DataFrame, as_of: datetime) -> DataFrame:
+def silver_erp_px_cat_g1v2(bronze: DataFrame, as_of: datetime, check_widths: bool = True) -> DataFrame:
     """Categories, copied unchanged."""
-    return _finish(bronze.select("id", "cat", "subcat", "maintenance"), "erp_px_cat_g1v2", as_of)
+    return _finish(bronze.select("id", "cat", "subcat", "maintenance"), "erp_px_cat_g1v2", as_of, check_widths)
 
 
 SILVER_BUILDS: dict[str, Callable[[DataFrame, datetime], DataFrame]] = {
