@@ -14,9 +14,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import analytics, checks, estimates, feed, history
+from strata.plans import analytics, checks, estimates, feed, history, warehouse
 from strata.plans.frames import DEFAULT_AS_OF, WarehouseFrames
 from strata.plans.silver import SILVER_BUILDS
+from strata.session import scratch_folder
 from strata.sources.extracts import read_raw
 from strata.sources.schemas import BRONZE
 
@@ -294,3 +295,54 @@ def sales_outlier_fences(spark, data_dir) -> DataFrame:
 
 def approx_heavy_products(spark, data_dir) -> DataFrame:
     return estimates.approx_heavy_products(_silver(spark, data_dir, "crm_sales_details"))
+
+
+# --- stored warehouse ---------------------------------------------------------------------------
+# Each of these builds a new warehouse in its own folder under the session's
+# checkpoint directory and reports what it stored.
+
+def new_warehouse(spark: SparkSession, prefix: str = "") -> warehouse.Warehouse:
+    """An empty warehouse in a new folder under ``spark.checkpoint.dir``."""
+    return warehouse.init_warehouse(spark, scratch_folder(spark, "warehouse"), prefix)
+
+
+def load_bronze(spark, data_dir) -> DataFrame:
+    wh = new_warehouse(spark)
+    return warehouse.load_bronze(wh, data_dir, warehouse.new_run_id())
+
+
+def load_silver(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    wh = new_warehouse(spark)
+    run_id = warehouse.new_run_id()
+    warehouse.load_bronze(wh, data_dir, run_id)
+    return warehouse.load_silver(wh, as_of, run_id)
+
+
+def load_gold(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    wh = new_warehouse(spark)
+    run_id = warehouse.new_run_id()
+    warehouse.load_bronze(wh, data_dir, run_id)
+    warehouse.load_silver(wh, as_of, run_id)
+    result = warehouse.load_gold(wh, run_id)
+    warehouse.publish_gold_views(wh)
+    return result
+
+
+def warehouse_run(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return warehouse.warehouse_run(new_warehouse(spark), data_dir, as_of)
+
+
+def load_log(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    wh = new_warehouse(spark)
+    run_id = warehouse.new_run_id()
+    warehouse.warehouse_run(wh, data_dir, as_of, run_id)
+    return warehouse.load_log(wh, run_id)
+
+
+def publish_gold_views(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    wh = new_warehouse(spark)
+    run_id = warehouse.new_run_id()
+    warehouse.load_bronze(wh, data_dir, run_id)
+    warehouse.load_silver(wh, as_of, run_id)
+    warehouse.load_gold(wh, run_id)
+    return warehouse.publish_gold_views(wh)
