@@ -1,6 +1,6 @@
 """Sketch-based and quantile statistics over clean sales lines.
 
-All are grouped aggregates with mergeable partial states (HyperLogLog++,
+All are grouped aggregates with mergeable partial states (HLL sketches,
 quantile summaries, value counts), so each task summarises its rows before the
 shuffle and a hot product or month adds no skew.
 """
@@ -13,21 +13,26 @@ from pyspark.sql import functions as F
 from strata.operators import joins
 from strata.plans.silver import SILVER_CTES
 
-# Relative standard deviation of the distinct-count sketch.  At 1% the
-# estimates stay well inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch: 2^14 buckets, a relative standard error
+# of about 0.8%, so estimates stay far inside a 5% error bound.  Sketches of
+# small groups stay in their sparse form, where counts are practically exact.
+DISTINCT_LG_K = 14
 # Accuracy of the quantile summaries: the rank error is about 1/accuracy.
 QUANTILE_ACCURACY = 10_000
 # Interquartile fence multiplier.
 FENCE_FACTOR = 1.5
 
 
-def approx_distinct_customers_monthly(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per order month: estimated distinct customers and the exact line count."""
+def approx_distinct_customers_monthly(sales: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Per order month: estimated distinct customers and the exact line count.
+
+    Each task builds an HLL sketch per month from its rows; the shuffle moves
+    sketches, not customer ids.
+    """
     rows = sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
+    sketch = F.hll_sketch_agg("sls_cust_id", lg_k)
     return (rows.groupBy(F.trunc("sls_order_dt", "month").alias("order_month"))
-            .agg(F.approx_count_distinct("sls_cust_id", rsd).cast("double")
-                 .alias("distinct_customers"),
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_customers"),
                  F.count(F.lit(1)).alias("lines")))
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -56,6 +56,9 @@ class Warehouse:
     spark: SparkSession
     root: str
     prefix: str = ""
+    # (layer, table) -> current location, as recorded in the load log; kept
+    # here so that reading a table within a run needs no log scan.
+    locations: dict = field(default_factory=dict, compare=False, repr=False)
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -90,7 +93,8 @@ def init_warehouse(spark: SparkSession, root: str, prefix: str = "",
     # The log tables exist from the start, so reading them never fails.
     spark.createDataFrame([], LOAD_LOG).write.mode("append").parquet(wh.log_path)
     spark.createDataFrame([], CHECK_HISTORY).write.mode("append").parquet(wh.check_history_path)
-    for (layer, table), location in current_locations(wh).items():
+    wh.locations.update(logged_locations(wh))
+    for (layer, table), location in wh.locations.items():
         publish_view(wh, layer, table, location)
     return wh
 
@@ -99,10 +103,10 @@ def declare_tables(wh: Warehouse, layer: str, run_id: str = "declare") -> None:
     """Give every table of a layer an empty, typed version if it has none."""
     schemas = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}[layer]
     existing = current_locations(wh)
-    for table, schema in schemas.items():
+    for order, (table, schema) in enumerate(schemas.items(), start=1):
         if (layer, table) not in existing:
-            empty = wh.spark.createDataFrame([], schema)
-            full_refresh(wh, layer, table, empty, run_id)
+            _timed_load(wh, run_id, layer, table, order,
+                        lambda s=schema: wh.spark.createDataFrame([], s))
 
 
 def publish_view(wh: Warehouse, layer: str, table: str, location: str,
@@ -114,7 +118,7 @@ def publish_view(wh: Warehouse, layer: str, table: str, location: str,
 
 
 def read_table(wh: Warehouse, layer: str, table: str) -> DataFrame:
-    """The current version of a stored table, located through the load log."""
+    """The current version of a stored table, as the load log records it."""
     location = current_locations(wh).get((layer, table))
     if location is None:
         raise LookupError(f"{layer}.{table} has no successful load")
@@ -163,10 +167,14 @@ def read_log(wh: Warehouse) -> DataFrame:
 
 
 def current_locations(wh: Warehouse) -> dict[tuple[str, str], str]:
-    """(layer, table) -> location of the latest successful load.
+    """(layer, table) -> location of the latest successful load."""
+    return dict(wh.locations)
 
-    One row per table reaches the driver: a small, bounded result.
-    """
+
+def logged_locations(wh: Warehouse) -> dict[tuple[str, str], str]:
+    """(layer, table) -> location of the latest successful load, read from
+    the stored log.  One row per table reaches the driver: a small, bounded
+    result."""
     log = read_log(wh).filter(F.col("status") == "success")
     latest = log.groupBy("layer", "table_name").agg(
         F.max(F.struct("start_time", "location")).alias("l"))
@@ -195,6 +203,7 @@ def _timed_load(wh: Warehouse, run_id: str, layer: str, table: str, order: int,
         raise
     append_log(wh, [(run_id, layer, table, start, int(time.monotonic() - t0), "success",
                      None, rows, location, order)])
+    wh.locations[(layer, table)] = location
     return rows
 
 
