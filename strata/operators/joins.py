@@ -45,14 +45,16 @@ def find_orphans(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]]) ->
     dimension is left-joined on its key and a row is an orphan when any join
     found nothing, an OR of null tests (chained anti joins would compute AND).
     The dimensions' columns are appended; their key columns are renamed with
-    a ``dim_`` prefix.
+    a ``dim_`` prefix.  Each dimension is broadcast when its row count is
+    within the bound, so the fact is not shuffled for it.
     """
     out = fact
     misses = []
     for i, (dim, fact_key, dim_key) in enumerate(dims):
         marker = f"__found{i}"
-        renamed = dim.select(*[F.col(c).alias(f"dim_{c}" if c == dim_key else c)
-                               for c in dim.columns]).withColumn(marker, F.lit(True))
+        renamed = broadcast_if_small(
+            dim.select(*[F.col(c).alias(f"dim_{c}" if c == dim_key else c)
+                         for c in dim.columns]).withColumn(marker, F.lit(True)))
         out = out.join(renamed, out[fact_key] == renamed[f"dim_{dim_key}"], "left")
         misses.append(F.col(marker).isNull())
     cond = misses[0]

@@ -74,13 +74,15 @@ def approx_heavy_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Product numbers holding at least ``share`` of all lines, with their counts.
 
     Counted exactly with a partially aggregated group-by, which satisfies any
-    approximation bound; only the total line count, one number, reaches the
-    driver to set the threshold.
+    approximation bound.  The sales are scanned once: the per-key counts
+    (one row per product, null included) are materialised, and the total is
+    their sum; only that one number reaches the driver to set the threshold.
     """
-    total = sales.count()
-    counts = (sales.filter(F.col("sls_prd_key").isNotNull())
-              .groupBy("sls_prd_key").agg(F.count(F.lit(1)).alias("__n")))
-    return counts.filter(F.col("__n") >= F.lit(share * total)).select(
+    counts = (sales.groupBy("sls_prd_key").agg(F.count(F.lit(1)).alias("__n"))
+              .checkpoint(eager=True))
+    total = counts.agg(F.sum("__n")).first()[0] or 0
+    return counts.filter(F.col("sls_prd_key").isNotNull() &
+                         (F.col("__n") >= F.lit(share * total))).select(
         "sls_prd_key", F.col("__n").cast("double").alias("lines"))
 
 
