@@ -80,6 +80,17 @@ def null_future_dates(df: DataFrame, col: str, as_of: datetime) -> DataFrame:
     return df.withColumn(col, F.when(F.col(col).cast("timestamp_ntz") <= limit, F.col(col)))
 
 
+def prefer_source(df: DataFrame, out: str, cols: Sequence[str],
+                  missing: str = text.MISSING) -> DataFrame:
+    """The first of ``cols`` that is neither null nor ``missing``, else ``missing``."""
+    return df.withColumn(out, text.prefer_first(cols, missing))
+
+
+def current_versions(df: DataFrame, end_col: str) -> DataFrame:
+    """Versions that are still open: no end date."""
+    return df.filter(F.col(end_col).isNull())
+
+
 def stamp_load_time(df: DataFrame, as_of: datetime, col: str = "dwh_create_date") -> DataFrame:
     """Add the run's load time to every row."""
     return df.withColumn(col, F.lit(as_of).cast("timestamp_ntz"))

@@ -38,6 +38,28 @@ def enrich(df: DataFrame, lookup: DataFrame, left_key: Column, right_key: Column
     return (df.join(side, left_key == F.col("__rkey"), "left").drop("__rkey"))
 
 
+def lookup_surrogate_keys(fact: DataFrame,
+                          dims: Sequence[tuple[DataFrame, Column, Column, Sequence[str]]],
+                          max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Attach dimension surrogate keys (and any other dimension columns) to
+    fact rows by their natural keys.
+
+    ``dims`` holds (dimension, fact natural-key expression, dimension
+    natural-key expression, dimension columns to attach).  Joins are left
+    outer: an unmatched row stays once with nulls, several matching dimension
+    rows multiply it.  Each dimension side is projected to the key and the
+    attached columns and broadcast when its row count is within the bound;
+    otherwise both sides shuffle on the key and adaptive execution splits a
+    hot key.
+    """
+    out = fact
+    for i, (dim, fact_key, dim_key, cols) in enumerate(dims):
+        key = f"__natural{i}"
+        side = broadcast_if_small(dim.select(dim_key.alias(key), *cols), max_broadcast_rows)
+        out = out.join(side, fact_key == F.col(key), "left").drop(key)
+    return out
+
+
 def find_orphans(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
     """Fact rows that miss any of the given dimensions.
 

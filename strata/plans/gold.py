@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import text
-from strata.operators import joins, windows
+from strata.operators import cleanse, joins, windows
 from strata.plans.silver import SILVER_CTES
 
 CUSTOMER_COLUMNS = ("customer_id", "customer_number", "first_name", "last_name", "country",
@@ -71,7 +71,7 @@ def product_rows(prd: DataFrame, cat: DataFrame) -> DataFrame:
     The category list is a small reference table; it is broadcast after its
     size is checked.
     """
-    current = prd.filter(F.col("prd_end_dt").isNull())
+    current = cleanse.current_versions(prd, "prd_end_dt")
     cats = joins.broadcast_if_small(
         cat.select(text.match_key("id").alias("__cat_key"), "cat", "subcat", "maintenance"))
     joined = current.join(cats, text.match_key(F.col("cat_id")) == F.col("__cat_key"), "left")
@@ -106,12 +106,12 @@ def fact_lines(sales: DataFrame, customers: DataFrame, products: DataFrame,
     Several matching dimension rows multiply a line; no match keeps it once
     with a null key.
     """
-    cust = joins.broadcast_if_small(customers.select(
-        F.col("customer_id").alias("__cust_id"), "customer_key", *customer_cols))
-    prod = joins.broadcast_if_small(products.select(
-        text.match_key("product_number").alias("__prod_key"), "product_key", *product_cols))
-    joined = (sales.join(cust, F.col("sls_cust_id") == F.col("__cust_id"), "left")
-              .join(prod, text.match_key(F.col("sls_prd_key")) == F.col("__prod_key"), "left"))
+    joined = joins.lookup_surrogate_keys(sales, [
+        (customers, F.col("sls_cust_id"), F.col("customer_id"),
+         ["customer_key", *customer_cols]),
+        (products, text.match_key(F.col("sls_prd_key")), text.match_key(F.col("product_number")),
+         ["product_key", *product_cols]),
+    ])
     return joined.select(
         F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
         F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("shipping_date"),

@@ -144,3 +144,47 @@ def test_invalid_changes_reasons(spark):
                          (4, 1, " i", "O", "P", 1)])
     got = sorted((r.change_id, r.reason) for r in changes.invalid_changes(feed).collect())
     assert got == [(1, "missing op"), (2, "missing op"), (3, "unknown op")]
+
+
+def test_cleanse_operators(spark):
+    from strata.operators import cleanse
+    # Made-up raw rows for the test.
+    df = spark.createDataFrame(
+        [(None, " Ann ", "AA-BB-PN-1", None, " m", 20240229, " NASX1", " CU-0-1 ", D(2030, 1, 1)),
+         (2, "Bo", "A-B", 5, "X", 0, "nasX2", "CU-1", D(1910, 5, 5))],
+        "id int, name string, k string, cost int, code string, d int, cid string, "
+        "loc string, b date")
+    out = cleanse.drop_null_keys(df, ["id"])
+    assert out.count() == 1
+    out = cleanse.trim_columns(df, ["name"])
+    assert [r.name for r in out.collect()] == ["Ann", "Bo"]
+    out = cleanse.split_composite_key(df, "k", "cat")
+    assert [(r.cat, r.k) for r in out.collect()] == [("AA_BB", "PN-1"), ("A_B", "")]
+    assert [r.cost for r in cleanse.fill_missing(df, {"cost": 0}).collect()] == [0, 5]
+    assert [r.code for r in cleanse.decode_codes(df, "code", {"M": "Married"}).collect()] == \
+        ["Married", "n/a"]
+    assert [r.d for r in cleanse.parse_int_dates(df, ["d"]).collect()] == [D(2024, 2, 29), None]
+    assert [r.cid for r in cleanse.strip_key_prefix(df, "cid", "NAS").collect()] == \
+        [" NASX1", "X2"]
+    assert [r.loc for r in cleanse.strip_key_separators(df, "loc").collect()] == ["CU01", "CU1"]
+    asof = dt.datetime(2025, 1, 1)
+    assert [r.b for r in cleanse.null_future_dates(df, "b", asof).collect()] == \
+        [None, D(1910, 5, 5)]
+    stamped = cleanse.stamp_load_time(df, asof).select("dwh_create_date").first()[0]
+    assert stamped == asof
+    renamed = cleanse.project_rename(df, {"customer": "name", "number": "id"})
+    assert renamed.columns == ["customer", "number"]
+    g = spark.createDataFrame([("Male", "Female"), ("n/a", "Female"), ("n/a", None)],
+                              "crm string, erp string")
+    assert [r.g for r in cleanse.prefer_source(g, "g", ["crm", "erp"]).collect()] == \
+        ["Male", "Female", "n/a"]
+    v = spark.createDataFrame([(1, None), (2, D(2024, 1, 1))], "id int, e date")
+    assert [r.id for r in cleanse.current_versions(v, "e").collect()] == [1]
+
+
+def test_lookup_surrogate_keys_multiplies_and_keeps_misses(spark):
+    fact = spark.createDataFrame([("o1", 1), ("o2", 2), ("o3", None)], "o string, c int")
+    dim = spark.createDataFrame([(10, 1), (11, 1)], "k long, cid int")
+    out = joins.lookup_surrogate_keys(fact, [(dim, F.col("c"), F.col("cid"), ["k"])])
+    got = sorted((r.o, r.k if r.k is not None else -1) for r in out.collect())
+    assert got == [("o1", 10), ("o1", 11), ("o2", -1), ("o3", -1)]
