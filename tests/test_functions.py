@@ -123,3 +123,13 @@ def test_no_python_in_expressions(spark):
     plan = df.select(amounts.repaired_amount("s", "q", "p"), text.decode("c", CRM_GENDER),
                      dates.int_to_date(F.col("s")))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_invalid_date_fails_without_ansi_mode(spark):
+    df = spark.createDataFrame([(20240231,)], "d int")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            df.select(dates.int_to_date("d")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
