@@ -192,6 +192,12 @@ def quarantine_invalid_sales_dates(spark, data_dir) -> DataFrame:
     return checks.quarantine_invalid_sales_dates(read_raw(spark, data_dir, "crm_sales_details"))
 
 
+def check_sales_unknown_keys(spark, data_dir) -> DataFrame:
+    fr = _frames(spark, data_dir, DEFAULT_AS_OF)
+    return checks.check_sales_unknown_keys(fr.silver("crm_sales_details"), fr.dim_customers(),
+                                           fr.dim_products())
+
+
 def run_quality_checks(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The nineteen checks over freshly built silver and gold tables."""
     fr = _frames(spark, data_dir, as_of)
@@ -246,6 +252,18 @@ def product_yoy_performance(spark, data_dir) -> DataFrame:
                                              fr.dim_products())
 
 
+def agg_customer_cohorts(spark, data_dir) -> DataFrame:
+    fr = _frames(spark, data_dir, DEFAULT_AS_OF)
+    return analytics.agg_customer_cohorts(fr.fact_with(customer_cols=["customer_id"]),
+                                          fr.dim_customers())
+
+
+def agg_product_line_monthly(spark, data_dir) -> DataFrame:
+    fr = _frames(spark, data_dir, DEFAULT_AS_OF)
+    return analytics.agg_product_line_monthly(
+        fr.fact_with(product_cols=["product_line", "category"]), fr.dim_products())
+
+
 # --- history --------------------------------------------------------------------------------------
 
 def scd2_customer_history(spark, data_dir) -> DataFrame:

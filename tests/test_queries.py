@@ -63,6 +63,9 @@ REFERENCE = {
     "latest_change_per_line": feed.LATEST_CHANGE_PER_LINE_SQL,
     "quarantine_bad_changes": feed.QUARANTINE_BAD_CHANGES_SQL,
     "sales_outlier_fences": estimates.SALES_OUTLIER_FENCES_SQL,
+    "check_sales_unknown_keys": checks.CHECK_SALES_UNKNOWN_KEYS_SQL,
+    "agg_customer_cohorts": analytics.AGG_CUSTOMER_COHORTS_SQL,
+    "agg_product_line_monthly": analytics.AGG_PRODUCT_LINE_MONTHLY_SQL,
 }
 
 # On the odd tables the checks and builds that see most of the planted
@@ -72,7 +75,8 @@ ODD = ("silver_crm_cust_info", "silver_crm_prd_info", "silver_crm_sales_details"
        "fact_sales", "check_customer_pk", "check_fact_references", "check_fact_row_inflation",
        "agg_product_sales", "scd2_customer_history", "sales_with_product_version_at_order",
        "merge_sales_changes", "incremental_sales_append", "latest_change_per_line",
-       "quarantine_bad_changes", "sales_outlier_fences")
+       "quarantine_bad_changes", "sales_outlier_fences", "check_sales_unknown_keys",
+       "agg_customer_cohorts")
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE))
