@@ -27,9 +27,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
-from strata.plans import checks, gold
+from strata.plans import analytics, checks, feed, gold, history, silver
 from strata.plans.frames import DEFAULT_AS_OF
 from strata.plans.silver import SILVER_BUILDS
 from strata.sources.extracts import enforce_widths, raw_path, read_extract
@@ -40,6 +47,7 @@ from strata.sources.schemas import (
     GOLD_TABLES,
     LOAD_LOG,
     LOAD_ORDER,
+    SALES_COLUMNS,
     SILVER,
 )
 
@@ -367,3 +375,101 @@ def resume_warehouse_run(wh: Warehouse, run_id: str, sources: Mapping[str, str]
             break
         keep.add(step)
     return warehouse_run(wh, sources, as_of, run_id, fmt, frozenset(keep))
+
+
+# --- stored steps around the core loads ------------------------------------------------------
+
+def load_silver_sales_quarantining_dates(wh: Warehouse, as_of: datetime, run_id: str) -> DataFrame:
+    """Refresh silver sales without failing on invalid eight-digit dates:
+    the offending raw lines go to ``silver.quarantine_sales_dates`` and the
+    lines are loaded with those dates null.  Returns (table_name, rows)."""
+    raw = read_table(wh, "bronze", "crm_sales_details")
+    bad = _timed_load(wh, run_id, "silver", "quarantine_sales_dates", 0,
+                      lambda: checks.quarantine_invalid_sales_dates(raw))
+    rows = _timed_load(wh, run_id, "silver", "crm_sales_details", 3,
+                       lambda: silver.silver_crm_sales_details(raw, as_of, on_invalid_date="null"))
+    return wh.spark.createDataFrame(
+        [("quarantine_sales_dates", bad), ("crm_sales_details", rows)],
+        "table_name string, rows bigint")
+
+
+# Aggregate tables stored in the gold layer, built from the stored star.
+AGGREGATES = ("agg_sales_monthly", "agg_customer_sales", "agg_product_sales")
+
+
+def load_aggregates(wh: Warehouse, run_id: str) -> DataFrame:
+    """Store the aggregate tables next to the star they summarise (full refresh)."""
+    fact = read_table(wh, "gold", "fact_sales")
+    customers = read_table(wh, "gold", "dim_customers")
+    products = read_table(wh, "gold", "dim_products")
+    builders = {
+        "agg_sales_monthly": lambda: analytics.agg_sales_monthly(fact),
+        "agg_customer_sales": lambda: analytics.agg_customer_sales(fact, customers),
+        "agg_product_sales": lambda: analytics.agg_product_sales(fact, products),
+    }
+    results = [(name, _timed_load(wh, run_id, "gold", name, i, builders[name]))
+               for i, name in enumerate(AGGREGATES, start=1)]
+    return wh.spark.createDataFrame(results, "table_name string, rows bigint")
+
+
+def load_customer_history(wh: Warehouse, run_id: str) -> int:
+    """Store the type-2 customer history from the current bronze customers."""
+    raw = read_table(wh, "bronze", "crm_cust_info")
+    return _timed_load(wh, run_id, "gold", "customer_history", 1,
+                       lambda: history.scd2_customer_history(raw))
+
+
+def apply_sales_changes(wh: Warehouse, feed_df: DataFrame, run_id: str) -> DataFrame:
+    """Merge a change feed into the stored bronze sales table.
+
+    The merged table is written as a new version and swapped in, so readers
+    see the old table or the new one, never a mix; applying the same feed
+    again leaves the table as it is.  Changes with a missing or unknown
+    operation go to ``bronze.quarantine_sales_changes``.
+    Returns (table_name, rows).
+    """
+    base = read_table(wh, "bronze", "crm_sales_details")
+    bad = _timed_load(wh, run_id, "bronze", "quarantine_sales_changes", 0,
+                      lambda: feed.quarantine_bad_changes(feed_df))
+    rows = _timed_load(wh, run_id, "bronze", "crm_sales_details", 3,
+                       lambda: feed.merge_sales_changes(base, feed_df))
+    return wh.spark.createDataFrame(
+        [("quarantine_sales_changes", bad), ("crm_sales_details", rows)],
+        "table_name string, rows bigint")
+
+
+MARKS = StructType([StructField("name", StringType()), StructField("run_id", StringType()),
+                    StructField("mark", TimestampNTZType())])
+
+
+def stored_mark(wh: Warehouse, name: str) -> datetime | None:
+    """The latest high-water mark stored under ``name`` (one value to the driver)."""
+    path = f"{wh.root.rstrip('/')}/_meta/marks"
+    wh.spark.createDataFrame([], MARKS).write.mode("append").parquet(path)
+    row = (wh.spark.read.schema(MARKS).parquet(path).filter(F.col("name") == name)
+           .agg(F.max("mark")).first())
+    return row[0] if row else None
+
+
+def append_sales_increment(wh: Warehouse, feed_df: DataFrame, run_id: str,
+                           mark: datetime | None = None) -> DataFrame:
+    """Append the inserts that arrived after the stored high-water mark (or
+    ``mark``) to the current bronze sales table, then store the new mark, the
+    greatest change time read.
+
+    The rows are added as new files of the current version, which Spark
+    commits as a whole.  A rerun is harmless: lines already appended are in
+    the table, so their keys are no longer new.  Returns the appended rows.
+    """
+    mark = mark or stored_mark(wh, "sales_inserts")
+    if mark is None:
+        raise ValueError("no stored mark: pass the mark of the last handled change")
+    location = current_locations(wh)[("bronze", "crm_sales_details")]
+    base = wh.spark.read.parquet(location)
+    new_rows = feed.incremental_sales_append(base, feed_df, mark).checkpoint(eager=True)
+    new_rows.select(*SALES_COLUMNS).write.mode("append").parquet(location)
+    newest = feed_df.agg(F.max("change_ts")).first()[0]
+    if newest is not None and newest > mark:
+        wh.spark.createDataFrame([("sales_inserts", run_id, newest)], MARKS) \
+            .write.mode("append").parquet(f"{wh.root.rstrip('/')}/_meta/marks")
+    return new_rows

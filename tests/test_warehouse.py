@@ -128,3 +128,88 @@ def test_csv_extracts_bind_by_position_and_keep_padding(spark, tmp_path):
     rows = read_extract(spark, str(path), BRONZE["erp_px_cat_g1v2"]).collect()
     assert [tuple(r) for r in rows] == [("AA_BB", " Bikes", "Road ", "Yes"),
                                         ("CC_DD", "Parts", None, "No")]
+
+
+def _loaded(spark, data_dir, prefix):
+    wh = _fresh(spark, prefix)
+    run_id = warehouse.new_run_id()
+    warehouse.load_bronze(wh, data_dir, run_id)
+    return wh, run_id
+
+
+def test_apply_sales_changes_replaces_and_is_idempotent(spark, small_dir):
+    from strata.plans import feed
+    from strata.sources.extracts import read_raw
+    wh, run_id = _loaded(spark, small_dir, "c_")
+    base = warehouse.read_table(wh, "bronze", "crm_sales_details")
+    changes = read_raw(spark, small_dir, "crm_sales_changes")
+    expected = Counter(tuple(r) for r in feed.merge_sales_changes(base, changes).collect())
+    warehouse.apply_sales_changes(wh, changes, run_id)
+    once = _table_rows(wh, "bronze", "crm_sales_details")
+    assert once == expected
+    warehouse.apply_sales_changes(wh, changes, warehouse.new_run_id())
+    assert _table_rows(wh, "bronze", "crm_sales_details") == once
+    bad = warehouse.read_table(wh, "bronze", "quarantine_sales_changes")
+    assert bad.count() == feed.quarantine_bad_changes(changes).count()
+
+
+def test_append_sales_increment_then_rerun_appends_nothing(spark, small_dir):
+    import datetime as dt
+    from strata.plans import feed
+    from strata.sources.extracts import read_raw
+    wh, run_id = _loaded(spark, small_dir, "a_")
+    changes = read_raw(spark, small_dir, "crm_sales_changes")
+    before = warehouse.read_table(wh, "bronze", "crm_sales_details").count()
+    mark = dt.datetime(2026, 2, 15)
+    expected = feed.incremental_sales_append(
+        warehouse.read_table(wh, "bronze", "crm_sales_details"), changes, mark).count()
+    added = warehouse.append_sales_increment(wh, changes, run_id, mark).count()
+    assert added == expected and added > 0
+    assert warehouse.read_table(wh, "bronze", "crm_sales_details").count() == before + added
+    # The stored mark is the greatest change time read; a rerun appends nothing.
+    again = warehouse.append_sales_increment(wh, changes, warehouse.new_run_id()).count()
+    assert again == 0
+    # Even with the old mark, lines already appended are not new any more.
+    assert warehouse.append_sales_increment(wh, changes, "r", mark).count() == 0
+
+
+def test_stored_aggregates_and_history(spark, small_dir):
+    from strata.plans import analytics, history
+    wh = _fresh(spark, "g_")
+    run_id = warehouse.new_run_id()
+    warehouse.warehouse_run(wh, small_dir, run_id=run_id)
+    result = {r.table_name: r.rows for r in warehouse.load_aggregates(wh, run_id).collect()}
+    fact = warehouse.read_table(wh, "gold", "fact_sales")
+    assert result["agg_sales_monthly"] == analytics.agg_sales_monthly(fact).count()
+    assert warehouse.read_table(wh, "gold", "agg_product_sales").count() == \
+        result["agg_product_sales"]
+    rows = warehouse.load_customer_history(wh, run_id)
+    assert rows == history.scd2_customer_history(
+        warehouse.read_table(wh, "bronze", "crm_cust_info")).count()
+
+
+def test_lenient_silver_sales_quarantines_invalid_dates(spark, small_dir, tmp_path):
+    from strata.sources.extracts import read_raw
+    src = str(tmp_path / "raw")
+    for t in LOAD_ORDER:
+        df = read_raw(spark, small_dir, t)
+        if t == "crm_sales_details":
+            # A made-up line with a date that does not exist.
+            bad = spark.createDataFrame(
+                [("SO-BAD", "PN-X", 1, 20240231, 20240301, 20240305, 10, 1, 10)], df.schema)
+            df = df.unionByName(bad)
+        df.write.parquet(f"{src}/{t}.parquet")
+    wh = _fresh(spark, "q_")
+    run_id = warehouse.new_run_id()
+    warehouse.load_bronze(wh, src, run_id)
+    with pytest.raises(Exception):
+        warehouse.load_silver(wh, warehouse.DEFAULT_AS_OF, run_id)
+    out = {r.table_name: r.rows for r in
+           warehouse.load_silver_sales_quarantining_dates(wh, warehouse.DEFAULT_AS_OF, run_id)
+           .collect()}
+    assert out["quarantine_sales_dates"] == 1
+    q = warehouse.read_table(wh, "silver", "quarantine_sales_dates").first()
+    assert (q.sls_ord_num, q.bad_columns) == ("SO-BAD", "sls_order_dt")
+    row = warehouse.read_table(wh, "silver", "crm_sales_details") \
+        .filter(F.col("sls_ord_num") == "SO-BAD").first()
+    assert row.sls_order_dt is None and row.sls_ship_dt is not None
