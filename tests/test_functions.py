@@ -133,3 +133,64 @@ def test_invalid_date_fails_without_ansi_mode(spark):
             df.select(dates.int_to_date("d")).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def _python_repair(s, q, p):
+    """The repair rules in plain Python, as a second statement of them."""
+    e = None if q is None or p is None else q * abs(p)
+    if s is None or s <= 0 or (e is not None and s != e):
+        sales = e
+    else:
+        sales = s
+    if p is None or p <= 0:
+        price = None if s is None or q is None or q == 0 else int(s / q)
+    else:
+        price = p
+    return sales, price
+
+
+def _python_date(v):
+    if v is None or v == 0 or len(str(v)) != 8:
+        return None
+    try:
+        return dt.date(int(str(v)[:4]), int(str(v)[4:6]), int(str(v)[6:]))
+    except ValueError:
+        return "invalid"
+
+
+def test_repair_and_dates_match_python_statement(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    small = st.one_of(st.none(), st.integers(-1000, 1000))
+    triples = st.lists(st.tuples(small, st.one_of(st.none(), st.integers(-5, 9)), small),
+                       min_size=1, max_size=60)
+
+    @settings(max_examples=15, deadline=None)
+    @given(triples)
+    def check(rows):
+        df = spark.createDataFrame(rows, "s int, q int, p int")
+        got = df.select(amounts.repaired_amount("s", "q", "p"),
+                        amounts.derived_unit_price("s", "q", "p")).collect()
+        assert [tuple(r) for r in got] == [_python_repair(*r) for r in rows]
+
+    check()
+
+    values = [20240229, 20230229, 19991231, 20241301, 10000101, 99999999, 0, None, 1234567,
+              123456789, -1234567, 20240100, 30000101, 20250431]
+    df = spark.createDataFrame([(v,) for v in values], "d int")
+    got = [r[0] for r in df.select(dates.int_to_date("d", "null")).collect()]
+    flags = [r[0] for r in df.select(dates.int_date_is_invalid("d")).collect()]
+    for v, g, bad in zip(values, got, flags):
+        expected = _python_date(v)
+        assert bad == (expected == "invalid"), v
+        assert g == (None if expected == "invalid" else expected), v
+
+
+def test_strict_dates_match_python_statement_on_valid_values(spark):
+    values = [20240229, 19991231, 10000101, 0, None, 1234567, 123456789, 20250430, 20000229,
+              -999999, 21001231]
+    valid = [v for v in values if _python_date(v) != "invalid"]
+    df = spark.createDataFrame([(v,) for v in valid], "d int")
+    got = [r[0] for r in df.select(dates.int_to_date("d")).collect()]
+    assert got == [_python_date(v) for v in valid]
