@@ -54,10 +54,11 @@ def assign_surrogate_keys(df: DataFrame, key_name: str, order_by: Sequence[Colum
     the ordering (plus a random tie-breaker, so a run of equal values, even
     a third of the table, spreads over several partitions), sorted within
     partitions, and materialised with a reliable checkpoint so that partition
-    contents are fixed.  Each partition's row count then gives its offset
-    through a running sum over a table with one row per partition, which is
-    broadcast back; its size is bounded by the partition count.  The key is
-    offset + position in partition + 1.  The new column comes first.
+    contents are fixed.  The row count of each partition, one number per
+    partition and so bounded by the partition count, is collected; their
+    running sums are each partition's offset, applied as a literal array.
+    The key is offset + position in partition + 1, and reading the result
+    is a plain scan of the checkpoint.  The new column comes first.
 
     Rows tied on the whole ordering are interchangeable only when they are
     identical, so callers should order by every output column.
@@ -72,11 +73,13 @@ def assign_surrogate_keys(df: DataFrame, key_name: str, order_by: Sequence[Colum
               .withColumn("__pos", F.monotonically_increasing_id())
               .drop("__tiebreak"))
     ranged = ranged.checkpoint(eager=True)
-    sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__part", F.coalesce(F.sum("__rows").over(before), F.lit(0))
-                           .cast("long").alias("__offset"))
+    sizes = dict(ranged.groupBy("__part").agg(F.count(F.lit(1))).collect())
+    width = max([parts, *[p + 1 for p in sizes]])
+    offsets, total = [], 0
+    for part in range(width):
+        offsets.append(total)
+        total += sizes.get(part, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]),
+                          F.col("__part") + 1)
     position = F.col("__pos") - F.shiftleft(F.col("__part").cast("long"), 33)
-    keyed = (ranged.join(F.broadcast(offsets), "__part")
-             .withColumn(key_name, F.col("__offset") + position + 1))
-    return keyed.select(key_name, *df.columns)
+    return ranged.select((offset + position + 1).alias(key_name), *df.columns)

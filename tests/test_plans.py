@@ -60,7 +60,7 @@ def test_surrogate_keys_use_range_partitioning(spark, small_dir):
     from strata.operators import windows
     df = spark.range(500).withColumn("v", F.col("id") % 7)
     text = plan_text(windows.assign_surrogate_keys(df, "k", [F.col("v").asc()], 4), "extended")
-    # The keyed rows come from a checkpoint of range-partitioned data; the
-    # only unpartitioned window is the running sum over one row per partition.
-    assert "Window" in text
-    assert "RDD" in text or "ExistingRDD" in text
+    # The keyed rows are a scan of a checkpoint of range-partitioned data
+    # plus a projection; no window, so nothing runs in a single task.
+    assert "Window" not in text
+    assert "ExistingRDD" in text
