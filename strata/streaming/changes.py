@@ -1,12 +1,13 @@
 """Structured Streaming jobs over the sales change feed.
 
-The feed arrives as parquet files; rows come roughly in time order, some up to
-``lateness`` late.  Each job writes through a checkpoint, so stopping and
-restarting it at any point neither loses nor repeats a change:
-
-* ``ingest_sales_changes``: valid changes, deduplicated by change id with
-  watermark-bounded state, appended to a bronze table by the exactly-once
-  file sink; invalid changes go to a quarantine table the same way.
+The feed arrives as parquet files, in any order of change time.  Each job
+writes through a checkpoint, so stopping and restarting it at any point
+neither loses nor repeats a change, and no job drops a change for being late:
+
+* ``ingest_sales_changes``: valid changes, deduplicated by change id against
+  the stored table (partitioned by change date, so a batch reads only the
+  days it touches), appended to a bronze table; invalid changes go to a
+  quarantine table the same way.
 * ``daily_change_totals``: per-day counts over the ingested (already
   deduplicated) changes; each micro-batch writes the complete, small result
   to its own folder, and readers take the newest folder.
@@ -21,24 +22,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from strata.operators import changes as ops
 from strata.sources.schemas import SALES_CHANGES, SALES_COLUMNS
 
 LINE_KEY = ("sls_ord_num", "sls_prd_key")
 VALUE_COLUMNS = tuple(c for c in SALES_COLUMNS if c not in LINE_KEY)
-DEFAULT_LATENESS = "72 hours"
-# Watermarks need a time-zone-aware timestamp; the feed's change time has
-# none, so a copy of it (read in the session time zone) drives event time.
-EVENT_TIME = "__event_time"
-
-
-def _deduplicated(stream: DataFrame, lateness: str) -> DataFrame:
-    """Drop repeated change ids, keeping state only within the watermark."""
-    return (stream.withColumn(EVENT_TIME, F.col(ops.TS).cast("timestamp"))
-            .withWatermark(EVENT_TIME, lateness)
-            .dropDuplicatesWithinWatermark([ops.ID])
-            .drop(EVENT_TIME))
+# The ingested tables are partitioned by the calendar date of the change, so
+# the check for already-ingested ids reads only the days a batch touches.
+CHANGE_DATE = "change_date"
+INGESTED = StructType(SALES_CHANGES.fields + [StructField(CHANGE_DATE, DateType())])
+QUARANTINED = StructType([f for f in SALES_CHANGES.fields if f.name in (ops.ID, ops.TS, ops.OP)]
+                         + [StructField("reason", StringType()),
+                            StructField(CHANGE_DATE, DateType())])
 
 
 def change_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -48,47 +45,92 @@ def change_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: i
             .parquet(source_dir))
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, name: str) -> StreamingQuery:
-    return (df.writeStream.format("parquet").outputMode("append")
-            .option("path", path).option("checkpointLocation", checkpoint)
-            .queryName(name).trigger(availableNow=True).start())
+def _ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(CHANGE_DATE).parquet(path)
+
+
+def append_new_changes(rows: DataFrame, path: str, schema: StructType) -> None:
+    """Append the rows whose change id is not yet in the table at ``path``.
+
+    Copies of a change share its change time, hence its date partition, so
+    only the partitions of the dates present in ``rows`` are read to find
+    ids already there (their list, one value per day, is all that reaches
+    the driver).  Rerunning with the same rows appends nothing.
+    """
+    spark = rows.sparkSession
+    dated = rows.withColumn(CHANGE_DATE, F.to_date(ops.TS)).dropDuplicates([ops.ID])
+    days = [r[0] for r in dated.select(CHANGE_DATE).distinct().collect()]
+    if not days:
+        return
+    present = (spark.read.schema(schema).parquet(path)
+               .filter(F.col(CHANGE_DATE).isin(days)).select(ops.ID))
+    fresh = dated.join(present, ops.ID, "left_anti")
+    fresh.select(*[f.name for f in schema.fields]).write.mode("append") \
+        .partitionBy(CHANGE_DATE).parquet(path)
+
+
+def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """The ingested change table, in the feed's column order."""
+    return spark.read.schema(INGESTED).parquet(path).select(*SALES_CHANGES.fieldNames())
 
 
 def ingest_sales_changes(stream: DataFrame, bronze_path: str, quarantine_path: str,
-                         checkpoint_dir: str, lateness: str = DEFAULT_LATENESS,
-                         name: str = "ingest_sales_changes") -> list[StreamingQuery]:
-    """Start the ingest: valid changes to ``bronze_path``, bad ones to
-    ``quarantine_path``, both deduplicated by change id.
-
-    Copies of a change carry the same change time, so deduplicating within a
-    watermark of ``lateness`` keeps each id's state only until no copy can
-    still be on time; a copy after that is older than the watermark and
-    dropped as late.  Runs until the available files are processed.
+                         checkpoint_dir: str, name: str = "ingest_sales_changes") -> StreamingQuery:
+    """Start the ingest: each valid change once, with its operation normalised,
+    appended to ``bronze_path``; changes with a missing or unknown operation,
+    once each with the reason, to ``quarantine_path``.
+
+    No change is ever dropped for arriving late: duplicates are found by
+    change id against the stored table (see ``append_new_changes``), not by
+    state bounded with a watermark.  A micro-batch replayed after a failure
+    finds the rows it already wrote, so restarts neither lose nor repeat a
+    change.
     """
+    spark = stream.sparkSession
+    _ensure_table(spark, bronze_path, INGESTED)
+    _ensure_table(spark, quarantine_path, QUARANTINED)
     op = ops.normalized_op()
-    valid = _deduplicated(
-        stream.withColumn(ops.OP, op).filter(F.col(ops.OP).isin(*ops.VALID_OPS)), lateness)
-    return [_start(valid, bronze_path, f"{checkpoint_dir}/valid", f"{name}_valid"),
-            quarantine_changes(stream, quarantine_path, f"{checkpoint_dir}/invalid", lateness,
-                               f"{name}_invalid")]
+    reason = F.when(F.col(ops.OP).isNull() | (F.trim(F.col(ops.OP)) == ""), F.lit("missing op")) \
+        .otherwise(F.lit("unknown op"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        valid = batch.withColumn(ops.OP, op).filter(F.col(ops.OP).isin(*ops.VALID_OPS))
+        append_new_changes(valid, bronze_path, INGESTED)
+        invalid = batch.filter(op.isNull() | ~op.isin(*ops.VALID_OPS)).select(
+            ops.ID, ops.TS, ops.OP, reason.alias("reason"))
+        append_new_changes(invalid, quarantine_path, QUARANTINED)
+        batch.unpersist()
+
+    return (stream.writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint_dir).queryName(name)
+            .trigger(availableNow=True).start())
 
 
 def quarantine_changes(stream: DataFrame, quarantine_path: str, checkpoint_dir: str,
-                       lateness: str = DEFAULT_LATENESS,
                        name: str = "quarantine_changes") -> StreamingQuery:
     """Start writing changes with a missing or unknown operation, once each,
     with the reason, to their own table."""
+    spark = stream.sparkSession
+    _ensure_table(spark, quarantine_path, QUARANTINED)
     op = ops.normalized_op()
     reason = F.when(F.col(ops.OP).isNull() | (F.trim(F.col(ops.OP)) == ""), F.lit("missing op")) \
         .otherwise(F.lit("unknown op"))
-    invalid = (_deduplicated(stream.filter(op.isNull() | ~op.isin(*ops.VALID_OPS)), lateness)
-               .select(ops.ID, ops.TS, ops.OP, reason.alias("reason")))
-    return _start(invalid, quarantine_path, checkpoint_dir, name)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        invalid = batch.filter(op.isNull() | ~op.isin(*ops.VALID_OPS)).select(
+            ops.ID, ops.TS, ops.OP, reason.alias("reason"))
+        append_new_changes(invalid, quarantine_path, QUARANTINED)
+
+    return (stream.writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint_dir).queryName(name)
+            .trigger(availableNow=True).start())
 
 
 def daily_change_totals(ingested: DataFrame, results_dir: str, checkpoint_dir: str,
                         name: str = "daily_change_totals") -> StreamingQuery:
-    """Start per-day insert, update and delete counts over ingested changes.
+    """Start per-day insert, update and delete counts over ingested changes
+    (``spark.readStream.schema(INGESTED).parquet(bronze_path)``).
 
     The aggregate is kept in complete mode (one state row per day, so the
     state stays small), which counts late rows in their own day whenever they
