@@ -52,7 +52,7 @@ def silver_erp_px_cat_g1v2(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _frames(spark, data_dir, as_of).silver("erp_px_cat_g1v2")
 
 
-# --- gold -------------------------------------------------------------------------------
+# --- gold -----------------------------------------------------------------------------
 
 def dim_customers(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _frames(spark, data_dir, as_of).dim_customers()
@@ -66,7 +66,7 @@ def fact_sales(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _frames(spark, data_dir, as_of).fact_sales()
 
 
-# --- checks on silver ---------------------------------------------------------------------
+# --- checks on silver -----------------------------------------------------------------
 
 def _silver(spark, data_dir, table, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _frames(spark, data_dir, as_of).silver(table)
@@ -144,7 +144,7 @@ def check_location_id_unique(spark, data_dir) -> DataFrame:
     return checks.check_location_id_unique(_silver(spark, data_dir, "erp_loc_a101"))
 
 
-# --- checks on gold --------------------------------------------------------------------------
+# --- checks on gold -------------------------------------------------------------------
 
 def check_customer_key_unique(spark, data_dir) -> DataFrame:
     return checks.check_customer_key_unique(dim_customers(spark, data_dir))
@@ -206,7 +206,7 @@ def run_quality_checks(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return checks.run_quality_checks(found)
 
 
-# --- analytics ---------------------------------------------------------------------------------
+# --- analytics ------------------------------------------------------------------------
 
 def agg_sales_monthly(spark, data_dir) -> DataFrame:
     return analytics.agg_sales_monthly(_frames(spark, data_dir, DEFAULT_AS_OF).fact_sales())
@@ -264,7 +264,7 @@ def agg_product_line_monthly(spark, data_dir) -> DataFrame:
         fr.fact_with(product_cols=["product_line", "category"]), fr.dim_products())
 
 
-# --- history --------------------------------------------------------------------------------------
+# --- history --------------------------------------------------------------------------
 
 def scd2_customer_history(spark, data_dir) -> DataFrame:
     return history.scd2_customer_history(read_raw(spark, data_dir, "crm_cust_info"))
@@ -276,7 +276,7 @@ def sales_with_product_version_at_order(spark, data_dir) -> DataFrame:
                                                        fr.silver("crm_prd_info"))
 
 
-# --- change feed ------------------------------------------------------------------------------------
+# --- change feed ----------------------------------------------------------------------
 
 def merge_sales_changes(spark, data_dir) -> DataFrame:
     return feed.merge_sales_changes(read_raw(spark, data_dir, "crm_sales_details"),
@@ -296,7 +296,7 @@ def quarantine_bad_changes(spark, data_dir) -> DataFrame:
     return feed.quarantine_bad_changes(read_raw(spark, data_dir, "crm_sales_changes"))
 
 
-# --- estimates ---------------------------------------------------------------------------------------
+# --- estimates ------------------------------------------------------------------------
 
 def approx_distinct_customers_monthly(spark, data_dir) -> DataFrame:
     return estimates.approx_distinct_customers_monthly(_silver(spark, data_dir,
@@ -315,7 +315,7 @@ def approx_heavy_products(spark, data_dir) -> DataFrame:
     return estimates.approx_heavy_products(_silver(spark, data_dir, "crm_sales_details"))
 
 
-# --- stored warehouse ---------------------------------------------------------------------------
+# --- stored warehouse -----------------------------------------------------------------
 # Each of these builds a new warehouse in its own folder under the session's
 # checkpoint directory and reports what it stored.
 

@@ -37,7 +37,8 @@ def _finish(df: DataFrame, table: str, as_of: datetime, check_widths: bool) -> D
     return conform_to_schema(stamped, SILVER[table], f"silver.{table}")
 
 
-def silver_crm_cust_info(bronze: DataFrame, as_of: datetime, check_widths: bool = True) -> DataFrame:
+def silver_crm_cust_info(bronze: DataFrame, as_of: datetime,
+                         check_widths: bool = True) -> DataFrame:
     """Customers: drop null ids, keep each id's newest rows (ties and copies
     survive; all rows when every date is null), trim names, decode codes."""
     kept = windows.latest_per_key(cleanse.drop_null_keys(bronze, ["cst_id"]),
@@ -60,7 +61,8 @@ PRODUCT_VERSION_ORDER = ("prd_start_dt", "prd_id", "prd_key", "prd_nm", "prd_cos
                          "prd_line", "prd_end_dt")
 
 
-def silver_crm_prd_info(bronze: DataFrame, as_of: datetime, check_widths: bool = True) -> DataFrame:
+def silver_crm_prd_info(bronze: DataFrame, as_of: datetime,
+                        check_widths: bool = True) -> DataFrame:
     """Products: rebuild each version's end date from the next version's
     start (per raw key, before splitting), split the key into category id and
     product number, default a missing cost to 0, decode the line."""
@@ -94,7 +96,8 @@ def silver_crm_sales_details(bronze: DataFrame, as_of: datetime, check_widths: b
     return _finish(out, "crm_sales_details", as_of, check_widths)
 
 
-def silver_erp_cust_az12(bronze: DataFrame, as_of: datetime, check_widths: bool = True) -> DataFrame:
+def silver_erp_cust_az12(bronze: DataFrame, as_of: datetime,
+                         check_widths: bool = True) -> DataFrame:
     """Demographics: strip the ERP id prefix, clear birth dates after the run
     time, decode gender.  No deduplication."""
     limit = F.lit(as_of).cast("timestamp_ntz")
@@ -106,7 +109,8 @@ def silver_erp_cust_az12(bronze: DataFrame, as_of: datetime, check_widths: bool
     return _finish(out, "erp_cust_az12", as_of, check_widths)
 
 
-def silver_erp_loc_a101(bronze: DataFrame, as_of: datetime, check_widths: bool = True) -> DataFrame:
+def silver_erp_loc_a101(bronze: DataFrame, as_of: datetime,
+                        check_widths: bool = True) -> DataFrame:
     """Locations: remove hyphens from the id so it matches the CRM number,
     standardise country aliases; unknown countries pass through as given."""
     out = bronze.select(
@@ -116,9 +120,11 @@ def silver_erp_loc_a101(bronze: DataFrame, as_of: datetime, check_widths: bool =
     return _finish(out, "erp_loc_a101", as_of, check_widths)
 
 
-def silver_erp_px_cat_g1v2(bronze: DataFrame, as_of: datetime, check_widths: bool = True) -> DataFrame:
+def silver_erp_px_cat_g1v2(bronze: DataFrame, as_of: datetime,
+                           check_widths: bool = True) -> DataFrame:
     """Categories, copied unchanged."""
-    return _finish(bronze.select("id", "cat", "subcat", "maintenance"), "erp_px_cat_g1v2", as_of, check_widths)
+    out = bronze.select("id", "cat", "subcat", "maintenance")
+    return _finish(out, "erp_px_cat_g1v2", as_of, check_widths)
 
 
 SILVER_BUILDS: dict[str, Callable[[DataFrame, datetime], DataFrame]] = {

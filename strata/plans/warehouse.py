@@ -86,7 +86,7 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/_meta/check_history"
 
 
-# --- setup ------------------------------------------------------------------------------
+# --- setup ----------------------------------------------------------------------------
 
 def init_warehouse(spark: SparkSession, root: str, prefix: str = "",
                    reset: bool = False) -> Warehouse:
@@ -149,7 +149,7 @@ def full_refresh(wh: Warehouse, layer: str, table: str, df: DataFrame,
     return rows, location
 
 
-# --- load log -----------------------------------------------------------------------------
+# --- load log -------------------------------------------------------------------------
 
 def _error_text(exc: BaseException) -> str:
     condition = getattr(exc, "getCondition", None)
@@ -225,7 +225,7 @@ def _result(wh: Warehouse, results: list[tuple[str, int, int]], rows_name: str)
     return df.withColumnRenamed("rows", rows_name)
 
 
-# --- layer loads ---------------------------------------------------------------------------
+# --- layer loads ----------------------------------------------------------------------
 
 def bronze_source(spark: SparkSession, sources: Mapping[str, str] | str, table: str,
                   fmt: str = "parquet") -> DataFrame:
@@ -332,7 +332,7 @@ def check_warehouse(wh: Warehouse, run_id: str, as_of: datetime) -> DataFrame:
                                                             "passed")
 
 
-# --- whole runs -----------------------------------------------------------------------------
+# --- whole runs -----------------------------------------------------------------------
 
 def new_run_id() -> str:
     return datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -377,7 +377,7 @@ def resume_warehouse_run(wh: Warehouse, run_id: str, sources: Mapping[str, str]
     return warehouse_run(wh, sources, as_of, run_id, fmt, frozenset(keep))
 
 
-# --- stored steps around the core loads ------------------------------------------------------
+# --- stored steps around the core loads -----------------------------------------------
 
 def load_silver_sales_quarantining_dates(wh: Warehouse, as_of: datetime, run_id: str) -> DataFrame:
     """Refresh silver sales without failing on invalid eight-digit dates:

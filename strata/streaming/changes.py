@@ -38,7 +38,8 @@ QUARANTINED = StructType([f for f in SALES_CHANGES.fields if f.name in (ops.ID,
                             StructField(CHANGE_DATE, DateType())])
 
 
-def change_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def change_stream(spark: SparkSession, source_dir: str,
+                  max_files_per_trigger: int = 1) -> DataFrame:
     """The change feed files in ``source_dir`` as a stream, with the declared schema."""
     return (spark.readStream.schema(SALES_CHANGES)
             .option("maxFilesPerTrigger", max_files_per_trigger)

@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.functions import amounts, dates, text
-from strata.plans.silver import COUNTRY_ALIASES, CRM_GENDER, ERP_GENDER, MARITAL_STATUS, PRODUCT_LINE
+from strata.plans.silver import (
+    COUNTRY_ALIASES,
+    CRM_GENDER,
+    ERP_GENDER,
+    MARITAL_STATUS,
+    PRODUCT_LINE,
+)
 
 # (sales, quantity, price) -> (repaired sales, derived price)
 REPAIRS = [

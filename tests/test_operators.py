@@ -26,7 +26,8 @@ def test_latest_per_key_keeps_ties_copies_and_all_null_groups(spark):
 
 def test_validity_end(spark):
     rows = [("K", 1, D(2022, 3, 1)), ("K", 2, D(2023, 3, 1)), ("K", 3, D(2024, 3, 1)),
-            ("T", 1, D(2024, 3, 1)), ("T", 2, D(2024, 3, 1)), ("N", 1, None), ("N", 2, D(2020, 1, 1))]
+            ("T", 1, D(2024, 3, 1)), ("T", 2, D(2024, 3, 1)), ("N", 1, None),
+            ("N", 2, D(2020, 1, 1))]
     df = spark.createDataFrame(rows, "k string, id int, s date")
     out = windows.derive_validity_end(df, ["k"], [F.col("s").asc_nulls_first(),
                                                   F.col("id").asc_nulls_first()], "s", "e")
@@ -93,7 +94,8 @@ def test_find_orphans_is_an_or_of_misses(spark):
     out = joins.find_orphans(fact, [(cust, "c", "c"), (prod, "p", "p")])
     assert out.columns == ["c", "p", "dim_c", "cname", "dim_p", "pname"]
     got = sorted(((r.c is None, r.c), (r.p is None, r.p)) for r in out.collect())
-    assert got == [((False, 1), (False, 99)), ((False, 9), (False, 10)), ((True, None), (True, None))]
+    assert got == [((False, 1), (False, 99)), ((False, 9), (False, 10)),
+                   ((True, None), (True, None))]
 
 
 def test_broadcast_if_small_checks_size(spark):
