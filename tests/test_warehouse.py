@@ -213,3 +213,24 @@ def test_lenient_silver_sales_quarantines_invalid_dates(spark, small_dir, tmp_pa
     row = warehouse.read_table(wh, "silver", "crm_sales_details") \
         .filter(F.col("sls_ord_num") == "SO-BAD").first()
     assert row.sls_order_dt is None and row.sls_ship_dt is not None
+
+
+def test_csv_extracts_load_like_parquet(spark, small_dir, tmp_path):
+    from strata.sources.extracts import read_raw
+    sources = {}
+    for t in LOAD_ORDER:
+        folder = str(tmp_path / f"{t}_csv")
+        (read_raw(spark, small_dir, t).coalesce(1).write
+         .options(header=True, quote="", emptyValue="", ignoreLeadingWhiteSpace=False,
+                  ignoreTrailingWhiteSpace=False, dateFormat="yyyy-MM-dd")
+         .csv(folder))
+        sources[t] = folder
+    wh = _fresh(spark, "v_")
+    got = {r.table_name: r.rows_loaded for r in
+           warehouse.load_bronze(wh, sources, warehouse.new_run_id(), fmt="csv").collect()}
+    for t in LOAD_ORDER:
+        raw = read_raw(spark, small_dir, t)
+        assert got[t] == raw.count()
+        # An empty text field reads back as null; padding survives.
+        expected = Counter(tuple(None if v == "" else v for v in r) for r in raw.collect())
+        assert _table_rows(wh, "bronze", t) == expected, t
