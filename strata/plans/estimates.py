@@ -86,7 +86,7 @@ def approx_heavy_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
         "sls_prd_key", F.col("__n").cast("double").alias("lines"))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- equivalent SQL (DuckDB) -----------------------------------------------------------
 
 SALES_OUTLIER_FENCES_SQL = f"""WITH {SILVER_CTES},
 s AS (SELECT * FROM silver_crm_sales_details

@@ -24,7 +24,7 @@ PRODUCT_COLUMNS = ("product_id", "product_number", "product_name", "category_id"
 FACT_COLUMNS = ("order_number", "product_key", "customer_key", "order_date", "shipping_date",
                 "due_date", "sales", "quantity", "price")
 
-# Key order: the contract order first (customer id; product number then start
+# Key order: the required order first (customer id; product number then start
 # date), then every other output column so that only identical rows tie.
 CUSTOMER_KEY_ORDER = CUSTOMER_COLUMNS
 PRODUCT_KEY_ORDER = ("product_number", "start_date", "product_id", "product_name",
@@ -68,7 +68,7 @@ def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame
 def product_rows(prd: DataFrame, cat: DataFrame) -> DataFrame:
     """Current product versions with their category attributes.
 
-    The category list is a small reference table; it is broadcast after its
+    The category list is a small lookup table; it is broadcast after its
     size is checked.
     """
     current = cleanse.current_versions(prd, "prd_end_dt")
@@ -138,7 +138,7 @@ def _order_sql(cols: Sequence[str]) -> str:
     return ", ".join(f"{c} NULLS FIRST" for c in cols)
 
 
-# Reference SQL (DuckDB) for the gold tables, as common table expressions
+# Equivalent SQL (DuckDB) for the gold tables, as common table expressions
 # over the silver ones; keys follow the same total order as the Spark build.
 DIM_CUSTOMERS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY {_order_sql(CUSTOMER_KEY_ORDER)}) AS BIGINT)

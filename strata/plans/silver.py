@@ -137,7 +137,7 @@ SILVER_BUILDS: dict[str, Callable[[DataFrame, datetime], DataFrame]] = {
 }
 
 
-# Reference SQL (DuckDB) for the silver builds over the raw tables, with the
+# Equivalent SQL (DuckDB) for the silver builds over the raw tables, with the
 # run time fixed at 2026-06-30 00:00:00.  Used by the tests as an independent
 # statement of the rules.
 AS_OF_SQL = "TIMESTAMP '2026-06-30 00:00:00'"

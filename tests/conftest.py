@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, DuckDB views over the raw tables,
-and a multiset comparison of a DataFrame with reference SQL."""
+and a multiset comparison of a DataFrame with equivalent SQL."""
 
 from __future__ import annotations
 

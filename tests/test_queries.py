@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement, compared with it on the small
+"""Every job with an equivalent SQL statement, compared with it on the small
 tables and on the odd tables (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from strata.plans import analytics, checks, estimates, feed, gold, history, silv
 
 WITH_SILVER = f"WITH {silver.SILVER_CTES}\n"
 
-REFERENCE = {
+EQUIVALENT_SQL = {
     "silver_crm_cust_info": silver.SILVER_CRM_CUST_INFO_SQL,
     "silver_crm_prd_info": silver.SILVER_CRM_PRD_INFO_SQL,
     "silver_crm_sales_details": silver.SILVER_CRM_SALES_DETAILS_SQL,
@@ -79,11 +79,11 @@ ODD = ("silver_crm_cust_info", "silver_crm_prd_info", "silver_crm_sales_details"
        "agg_customer_cohorts")
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_matches_reference_on_small_tables(spark, small_dir, name):
-    assert_same_rows(getattr(jobs, name)(spark, small_dir), REFERENCE[name], small_dir)
+@pytest.mark.parametrize("name", sorted(EQUIVALENT_SQL))
+def test_matches_sql_on_small_tables(spark, small_dir, name):
+    assert_same_rows(getattr(jobs, name)(spark, small_dir), EQUIVALENT_SQL[name], small_dir)
 
 
 @pytest.mark.parametrize("name", ODD)
-def test_matches_reference_on_odd_tables(spark, odd_dir, name):
-    assert_same_rows(getattr(jobs, name)(spark, odd_dir), REFERENCE[name], odd_dir)
+def test_matches_sql_on_odd_tables(spark, odd_dir, name):
+    assert_same_rows(getattr(jobs, name)(spark, odd_dir), EQUIVALENT_SQL[name], odd_dir)

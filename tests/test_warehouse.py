@@ -31,7 +31,7 @@ def test_run_stores_fifteen_tables_matching_the_builds(spark, small_dir):
     assert len(summary) == 15
     for layer, table in warehouse.RUN_ORDER:
         assert warehouse.read_table(wh, layer, table).count() == summary[(layer, table)]
-    # Stored silver and gold equal the reference statements.
+    # Stored silver and gold equal their SQL statements.
     assert_same_rows(warehouse.read_table(wh, "silver", "crm_cust_info"),
                      silver.SILVER_CRM_CUST_INFO_SQL, small_dir)
     assert_same_rows(warehouse.read_table(wh, "gold", "fact_sales"),
