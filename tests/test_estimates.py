@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import duck
+from sqlcheck import duck
 from strata import jobs
 from strata.plans.silver import SILVER_CTES
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from sqlcheck import assert_same_rows
 from strata import jobs
 from strata.plans import analytics, checks, estimates, feed, gold, history, silver
 

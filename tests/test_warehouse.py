@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from sqlcheck import assert_same_rows
 from strata.plans import gold, silver, warehouse
 from strata.sources.extracts import raw_path
 from strata.sources.schemas import LOAD_ORDER
