@@ -270,6 +270,10 @@ def scd2_customer_history(spark, data_dir) -> DataFrame:
     return history.scd2_customer_history(read_raw(spark, data_dir, "crm_cust_info"))
 
 
+def scd2_product_history(spark, data_dir) -> DataFrame:
+    return history.scd2_product_history(_silver(spark, data_dir, "crm_prd_info"))
+
+
 def sales_with_product_version_at_order(spark, data_dir) -> DataFrame:
     fr = _frames(spark, data_dir, DEFAULT_AS_OF)
     return history.sales_with_product_version_at_order(fr.silver("crm_sales_details"),

@@ -190,3 +190,21 @@ def test_lookup_surrogate_keys_multiplies_and_keeps_misses(spark):
     out = joins.lookup_surrogate_keys(fact, [(dim, F.col("c"), F.col("cid"), ["k"])])
     got = sorted((r.o, r.k if r.k is not None else -1) for r in out.collect())
     assert got == [("o1", 10), ("o1", 11), ("o2", -1), ("o3", -1)]
+
+
+def test_product_history_follows_a_category_move(spark):
+    from strata.plans.history import scd2_product_history
+    # Made-up silver product versions: PN-1 moves from category AA_BB to CC_DD.
+    rows = [(1, "AA_BB", "PN-1", "Bike", 10, "Road", D(2020, 1, 1)),
+            (2, "AA_BB", "PN-1", "Bike", 11, "Road", D(2021, 1, 1)),
+            (3, "CC_DD", "pn-1 ", "Bike", 12, "Road", D(2022, 1, 1)),
+            (3, "CC_DD", "pn-1 ", "Bike", 12, "Road", D(2022, 1, 1)),
+            (4, "AA_BB", "PN-2", "Lamp", 5, "n/a", None)]
+    df = spark.createDataFrame(rows, "prd_id long, cat_id string, prd_key string, "
+                                     "prd_nm string, prd_cost int, prd_line string, "
+                                     "prd_start_dt date")
+    got = {r.prd_id: (r.valid_from, r.valid_to, r.is_current)
+           for r in scd2_product_history(df).collect()}
+    assert got == {1: (D(2020, 1, 1), D(2020, 12, 31), False),
+                   2: (D(2021, 1, 1), D(2021, 12, 31), False),
+                   3: (D(2022, 1, 1), None, True)}

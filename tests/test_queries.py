@@ -66,6 +66,7 @@ EQUIVALENT_SQL = {
     "check_sales_unknown_keys": checks.CHECK_SALES_UNKNOWN_KEYS_SQL,
     "agg_customer_cohorts": analytics.AGG_CUSTOMER_COHORTS_SQL,
     "agg_product_line_monthly": analytics.AGG_PRODUCT_LINE_MONTHLY_SQL,
+    "scd2_product_history": history.SCD2_PRODUCT_HISTORY_SQL,
 }
 
 # On the odd tables the checks and builds that see most of the planted
