@@ -28,177 +28,187 @@ def _frames(spark: SparkSession, data_dir: str, as_of: datetime) -> WarehouseFra
 
 # --- silver ---------------------------------------------------------------------------
 
-def silver_crm_cust_info(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def silver_crm_cust_info(spark: SparkSession, data_dir: str,
+                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return _frames(spark, data_dir, as_of).silver("crm_cust_info")
 
 
-def silver_crm_prd_info(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def silver_crm_prd_info(spark: SparkSession, data_dir: str,
+                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return _frames(spark, data_dir, as_of).silver("crm_prd_info")
 
 
-def silver_crm_sales_details(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def silver_crm_sales_details(spark: SparkSession, data_dir: str,
+                             as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return _frames(spark, data_dir, as_of).silver("crm_sales_details")
 
 
-def silver_erp_cust_az12(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def silver_erp_cust_az12(spark: SparkSession, data_dir: str,
+                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return _frames(spark, data_dir, as_of).silver("erp_cust_az12")
 
 
-def silver_erp_loc_a101(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def silver_erp_loc_a101(spark: SparkSession, data_dir: str,
+                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return _frames(spark, data_dir, as_of).silver("erp_loc_a101")
 
 
-def silver_erp_px_cat_g1v2(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def silver_erp_px_cat_g1v2(spark: SparkSession, data_dir: str,
+                           as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return _frames(spark, data_dir, as_of).silver("erp_px_cat_g1v2")
 
 
 # --- gold -----------------------------------------------------------------------------
 
-def dim_customers(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def dim_customers(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return _frames(spark, data_dir, as_of).dim_customers()
 
 
-def dim_products(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def dim_products(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return _frames(spark, data_dir, as_of).dim_products()
 
 
-def fact_sales(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def fact_sales(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return _frames(spark, data_dir, as_of).fact_sales()
 
 
 # --- checks on silver -----------------------------------------------------------------
 
-def _silver(spark, data_dir, table, as_of=DEFAULT_AS_OF) -> DataFrame:
+def _silver(spark: SparkSession, data_dir: str, table: str,
+            as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return _frames(spark, data_dir, as_of).silver(table)
 
 
-def check_customer_pk(spark, data_dir) -> DataFrame:
+def check_customer_pk(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_customer_pk(_silver(spark, data_dir, "crm_cust_info"))
 
 
-def check_customer_number_spaces(spark, data_dir) -> DataFrame:
+def check_customer_number_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_customer_number_spaces(_silver(spark, data_dir, "crm_cust_info"))
 
 
-def profile_marital_status(spark, data_dir) -> DataFrame:
+def profile_marital_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.profile_marital_status(_silver(spark, data_dir, "crm_cust_info"))
 
 
-def check_product_pk(spark, data_dir) -> DataFrame:
+def check_product_pk(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_product_pk(_silver(spark, data_dir, "crm_prd_info"))
 
 
-def check_product_name_spaces(spark, data_dir) -> DataFrame:
+def check_product_name_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_product_name_spaces(_silver(spark, data_dir, "crm_prd_info"))
 
 
-def check_product_cost(spark, data_dir) -> DataFrame:
+def check_product_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_product_cost(_silver(spark, data_dir, "crm_prd_info"))
 
 
-def profile_product_line(spark, data_dir) -> DataFrame:
+def profile_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.profile_product_line(_silver(spark, data_dir, "crm_prd_info"))
 
 
-def check_product_date_order(spark, data_dir) -> DataFrame:
+def check_product_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_product_date_order(_silver(spark, data_dir, "crm_prd_info"))
 
 
-def check_raw_due_dates(spark, data_dir) -> DataFrame:
+def check_raw_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_raw_due_dates(read_raw(spark, data_dir, "crm_sales_details"))
 
 
-def check_sales_date_order(spark, data_dir) -> DataFrame:
+def check_sales_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_sales_date_order(_silver(spark, data_dir, "crm_sales_details"))
 
 
-def check_sales_consistency(spark, data_dir) -> DataFrame:
+def check_sales_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_sales_consistency(_silver(spark, data_dir, "crm_sales_details"))
 
 
-def check_birthdate_range(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def check_birthdate_range(spark: SparkSession, data_dir: str,
+                          as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return checks.check_birthdate_range(_silver(spark, data_dir, "erp_cust_az12", as_of), as_of)
 
 
-def profile_gender(spark, data_dir) -> DataFrame:
+def profile_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.profile_gender(_silver(spark, data_dir, "erp_cust_az12"))
 
 
-def profile_country(spark, data_dir) -> DataFrame:
+def profile_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.profile_country(_silver(spark, data_dir, "erp_loc_a101"))
 
 
-def check_category_spaces(spark, data_dir) -> DataFrame:
+def check_category_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_category_spaces(_silver(spark, data_dir, "erp_px_cat_g1v2"))
 
 
-def profile_maintenance(spark, data_dir) -> DataFrame:
+def profile_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.profile_maintenance(_silver(spark, data_dir, "erp_px_cat_g1v2"))
 
 
-def check_erp_customer_id_unique(spark, data_dir) -> DataFrame:
+def check_erp_customer_id_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_erp_customer_id_unique(_silver(spark, data_dir, "erp_cust_az12"))
 
 
-def check_location_id_unique(spark, data_dir) -> DataFrame:
+def check_location_id_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_location_id_unique(_silver(spark, data_dir, "erp_loc_a101"))
 
 
 # --- checks on gold -------------------------------------------------------------------
 
-def check_customer_key_unique(spark, data_dir) -> DataFrame:
+def check_customer_key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_customer_key_unique(dim_customers(spark, data_dir))
 
 
-def check_product_key_unique(spark, data_dir) -> DataFrame:
+def check_product_key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_product_key_unique(dim_products(spark, data_dir))
 
 
-def check_product_number_current_unique(spark, data_dir) -> DataFrame:
+def check_product_number_current_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_product_number_current_unique(dim_products(spark, data_dir))
 
 
-def check_products_without_category(spark, data_dir) -> DataFrame:
+def check_products_without_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_products_without_category(dim_products(spark, data_dir))
 
 
-def check_fact_references(spark, data_dir) -> DataFrame:
+def check_fact_references(spark: SparkSession, data_dir: str) -> DataFrame:
     fr = _frames(spark, data_dir, DEFAULT_AS_OF)
     return checks.check_fact_references(fr.fact_sales(), fr.dim_customers(), fr.dim_products())
 
 
-def check_fact_row_inflation(spark, data_dir) -> DataFrame:
+def check_fact_row_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     fr = _frames(spark, data_dir, DEFAULT_AS_OF)
     return checks.check_fact_row_inflation(fr.silver("crm_sales_details"), fr.fact_sales(),
                                            fr.dim_customers(), fr.dim_products())
 
 
-def check_gender_conflicts(spark, data_dir) -> DataFrame:
+def check_gender_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     fr = _frames(spark, data_dir, DEFAULT_AS_OF)
     return checks.check_gender_conflicts(fr.silver("crm_cust_info"), fr.silver("erp_cust_az12"))
 
 
-def check_text_widths(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def check_text_widths(spark: SparkSession, data_dir: str,
+                      as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     raw = {t: read_raw(spark, data_dir, t) for t in BRONZE}
     unchecked = {t: build(raw[t], as_of, check_widths=False) for t, build in SILVER_BUILDS.items()}
     return checks.check_text_widths(raw, unchecked)
 
 
-def profile_raw_code_values(spark, data_dir) -> DataFrame:
+def profile_raw_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.profile_raw_code_values({t: read_raw(spark, data_dir, t) for t in BRONZE})
 
 
-def quarantine_invalid_sales_dates(spark, data_dir) -> DataFrame:
+def quarantine_invalid_sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.quarantine_invalid_sales_dates(read_raw(spark, data_dir, "crm_sales_details"))
 
 
-def check_sales_unknown_keys(spark, data_dir) -> DataFrame:
+def check_sales_unknown_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     fr = _frames(spark, data_dir, DEFAULT_AS_OF)
     return checks.check_sales_unknown_keys(fr.silver("crm_sales_details"), fr.dim_customers(),
                                            fr.dim_products())
 
 
-def run_quality_checks(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def run_quality_checks(spark: SparkSession, data_dir: str,
+                       as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The nineteen checks over freshly built silver and gold tables."""
     fr = _frames(spark, data_dir, as_of)
     found = checks.warehouse_checks(fr.silver, fr.raw("crm_sales_details"), fr.dim_customers(),
@@ -208,57 +218,57 @@ def run_quality_checks(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 # --- analytics ------------------------------------------------------------------------
 
-def agg_sales_monthly(spark, data_dir) -> DataFrame:
+def agg_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.agg_sales_monthly(_frames(spark, data_dir, DEFAULT_AS_OF).fact_sales())
 
 
-def agg_customer_sales(spark, data_dir) -> DataFrame:
+def agg_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     fr = _frames(spark, data_dir, DEFAULT_AS_OF)
     return analytics.agg_customer_sales(fr.fact_with(customer_cols=["customer_id"]),
                                         fr.dim_customers())
 
 
-def agg_product_sales(spark, data_dir) -> DataFrame:
+def agg_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     fr = _frames(spark, data_dir, DEFAULT_AS_OF)
     return analytics.agg_product_sales(fr.fact_with(product_cols=["product_number"]),
                                        fr.dim_products())
 
 
-def agg_sales_by_country_year(spark, data_dir) -> DataFrame:
+def agg_sales_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     fr = _frames(spark, data_dir, DEFAULT_AS_OF)
     return analytics.agg_sales_by_country_year(fr.fact_with(customer_cols=["country"]),
                                                fr.dim_customers())
 
 
-def agg_sales_by_category(spark, data_dir) -> DataFrame:
+def agg_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     fr = _frames(spark, data_dir, DEFAULT_AS_OF)
     return analytics.agg_sales_by_category(
         fr.fact_with(product_cols=["category", "subcategory"]), fr.dim_products())
 
 
-def top_products_by_revenue(spark, data_dir) -> DataFrame:
+def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     fr = _frames(spark, data_dir, DEFAULT_AS_OF)
     return analytics.top_products_by_revenue(fr.fact_with(product_cols=["product_number"]),
                                              fr.dim_products())
 
 
-def sales_running_total(spark, data_dir) -> DataFrame:
+def sales_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.sales_running_total(_frames(spark, data_dir, DEFAULT_AS_OF).fact_sales())
 
 
-def product_yoy_performance(spark, data_dir) -> DataFrame:
+def product_yoy_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     fr = _frames(spark, data_dir, DEFAULT_AS_OF)
     return analytics.product_yoy_performance(fr.fact_with(product_cols=["product_number"]),
                                              fr.dim_products())
 
 
-def agg_customer_cohorts(spark, data_dir) -> DataFrame:
+def agg_customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     fr = _frames(spark, data_dir, DEFAULT_AS_OF)
     return analytics.agg_customer_cohorts(fr.fact_with(customer_cols=["customer_id"]),
                                           fr.dim_customers())
 
 
-def agg_product_line_monthly(spark, data_dir) -> DataFrame:
+def agg_product_line_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     fr = _frames(spark, data_dir, DEFAULT_AS_OF)
     return analytics.agg_product_line_monthly(
         fr.fact_with(product_cols=["product_line", "category"]), fr.dim_products())
@@ -266,15 +276,15 @@ def agg_product_line_monthly(spark, data_dir) -> DataFrame:
 
 # --- history --------------------------------------------------------------------------
 
-def scd2_customer_history(spark, data_dir) -> DataFrame:
+def scd2_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.scd2_customer_history(read_raw(spark, data_dir, "crm_cust_info"))
 
 
-def scd2_product_history(spark, data_dir) -> DataFrame:
+def scd2_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.scd2_product_history(_silver(spark, data_dir, "crm_prd_info"))
 
 
-def sales_with_product_version_at_order(spark, data_dir) -> DataFrame:
+def sales_with_product_version_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
     fr = _frames(spark, data_dir, DEFAULT_AS_OF)
     return history.sales_with_product_version_at_order(fr.silver("crm_sales_details"),
                                                        fr.silver("crm_prd_info"))
@@ -282,40 +292,41 @@ def sales_with_product_version_at_order(spark, data_dir) -> DataFrame:
 
 # --- change feed ----------------------------------------------------------------------
 
-def merge_sales_changes(spark, data_dir) -> DataFrame:
+def merge_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.merge_sales_changes(read_raw(spark, data_dir, "crm_sales_details"),
                                     read_raw(spark, data_dir, "crm_sales_changes"))
 
 
-def incremental_sales_append(spark, data_dir, mark=feed.DEFAULT_MARK) -> DataFrame:
+def incremental_sales_append(spark: SparkSession, data_dir: str,
+                             mark: datetime = feed.DEFAULT_MARK) -> DataFrame:
     return feed.incremental_sales_append(read_raw(spark, data_dir, "crm_sales_details"),
                                          read_raw(spark, data_dir, "crm_sales_changes"), mark)
 
 
-def latest_change_per_line(spark, data_dir) -> DataFrame:
+def latest_change_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.latest_change_per_line(read_raw(spark, data_dir, "crm_sales_changes"))
 
 
-def quarantine_bad_changes(spark, data_dir) -> DataFrame:
+def quarantine_bad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.quarantine_bad_changes(read_raw(spark, data_dir, "crm_sales_changes"))
 
 
 # --- estimates ------------------------------------------------------------------------
 
-def approx_distinct_customers_monthly(spark, data_dir) -> DataFrame:
+def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_distinct_customers_monthly(_silver(spark, data_dir,
                                                                "crm_sales_details"))
 
 
-def approx_sales_quantiles(spark, data_dir) -> DataFrame:
+def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_sales_quantiles(_silver(spark, data_dir, "crm_sales_details"))
 
 
-def sales_outlier_fences(spark, data_dir) -> DataFrame:
+def sales_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.sales_outlier_fences(_silver(spark, data_dir, "crm_sales_details"))
 
 
-def approx_heavy_products(spark, data_dir) -> DataFrame:
+def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_heavy_products(_silver(spark, data_dir, "crm_sales_details"))
 
 
@@ -328,19 +339,19 @@ def new_warehouse(spark: SparkSession, prefix: str = "") -> warehouse.Warehouse:
     return warehouse.init_warehouse(spark, scratch_folder(spark, "warehouse"), prefix)
 
 
-def load_bronze(spark, data_dir) -> DataFrame:
+def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = new_warehouse(spark)
     return warehouse.load_bronze(wh, data_dir, warehouse.new_run_id())
 
 
-def load_silver(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def load_silver(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     wh = new_warehouse(spark)
     run_id = warehouse.new_run_id()
     warehouse.load_bronze(wh, data_dir, run_id)
     return warehouse.load_silver(wh, as_of, run_id)
 
 
-def load_gold(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def load_gold(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     wh = new_warehouse(spark)
     run_id = warehouse.new_run_id()
     warehouse.load_bronze(wh, data_dir, run_id)
@@ -350,18 +361,19 @@ def load_gold(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return result
 
 
-def warehouse_run(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def warehouse_run(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return warehouse.warehouse_run(new_warehouse(spark), data_dir, as_of)
 
 
-def load_log(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def load_log(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     wh = new_warehouse(spark)
     run_id = warehouse.new_run_id()
     warehouse.warehouse_run(wh, data_dir, as_of, run_id)
     return warehouse.load_log(wh, run_id)
 
 
-def publish_gold_views(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def publish_gold_views(spark: SparkSession, data_dir: str,
+                       as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     wh = new_warehouse(spark)
     run_id = warehouse.new_run_id()
     warehouse.load_bronze(wh, data_dir, run_id)
