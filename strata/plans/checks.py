@@ -176,13 +176,15 @@ def check_fact_row_inflation(sales: DataFrame, fact: DataFrame, customers: DataF
              .join(per_customer, F.col("sls_cust_id") == F.col("__cid"), "left")
              .join(per_product, text.match_key(F.col("sls_prd_key")) == F.col("__pkey"), "left"))
     fanout = F.coalesce(F.col("__mc"), F.lit(1)) * F.coalesce(F.col("__mp"), F.lit(1))
-    summary = lines.agg(F.count(F.lit(1)).alias("silver_rows"),
+    none = F.lit(None).cast("long")
+    summary = lines.agg(F.count(F.lit(1)).alias("silver_rows"), none.alias("fact_rows"),
                         F.count(F.when(fanout > 1, 1)).alias("lines_multiplied"))
-    fact_rows = fact.agg(F.count(F.lit(1)).alias("fact_rows"))
-    # Both sides are single-row aggregates; joining them on a constant key
-    # keeps the result one row.
-    out = (summary.withColumn("__one", F.lit(1))
-           .join(fact_rows.withColumn("__one", F.lit(1)), "__one"))
+    fact_rows = fact.agg(none.alias("silver_rows"), F.count(F.lit(1)).alias("fact_rows"),
+                         none.alias("lines_multiplied"))
+    # Two single-row aggregates, one value each per column: a union and a
+    # maximum per column make them one row.
+    out = summary.unionByName(fact_rows).agg(
+        *[F.max(c).alias(c) for c in ("silver_rows", "fact_rows", "lines_multiplied")])
     return out.select(
         "silver_rows", "fact_rows",
         F.greatest(F.col("fact_rows") - F.col("silver_rows"), F.lit(0)).alias("extra_rows"),
