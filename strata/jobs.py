@@ -356,9 +356,7 @@ def load_gold(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_O
     run_id = warehouse.new_run_id()
     warehouse.load_bronze(wh, data_dir, run_id)
     warehouse.load_silver(wh, as_of, run_id)
-    result = warehouse.load_gold(wh, run_id)
-    warehouse.publish_gold_views(wh)
-    return result
+    return warehouse.load_gold(wh, run_id)
 
 
 def warehouse_run(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

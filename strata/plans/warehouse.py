@@ -134,8 +134,9 @@ def read_table(wh: Warehouse, layer: str, table: str) -> DataFrame:
 
 
 def full_refresh(wh: Warehouse, layer: str, table: str, df: DataFrame,
-                 run_id: str) -> tuple[int, str]:
-    """Write ``df`` as a new version of the table, then publish it.
+                 run_id: str, publish: bool = True) -> tuple[int, str]:
+    """Write ``df`` as a new version of the table, then (unless ``publish`` is
+    false) repoint its view at it.
 
     The row count is observed during the write, so the data is read once.
     Returns (rows written, location).
@@ -145,7 +146,8 @@ def full_refresh(wh: Warehouse, layer: str, table: str, df: DataFrame,
     obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
     rows = int(obs.get["rows"])
-    publish_view(wh, layer, table, location)
+    if publish:
+        publish_view(wh, layer, table, location)
     return rows, location
 
 
@@ -199,12 +201,12 @@ def load_log(wh: Warehouse, run_id: str | None = None) -> DataFrame:
 
 
 def _timed_load(wh: Warehouse, run_id: str, layer: str, table: str, order: int,
-                build: Callable[[], DataFrame]) -> int:
+                build: Callable[[], DataFrame], publish: bool = True) -> int:
     """Build and refresh one table, logging success or failure; re-raise failures."""
     start = datetime.now()
     t0 = time.monotonic()
     try:
-        rows, location = full_refresh(wh, layer, table, build(), run_id)
+        rows, location = full_refresh(wh, layer, table, build(), run_id, publish)
     except Exception as exc:
         append_log(wh, [(run_id, layer, table, start, int(time.monotonic() - t0), "failed",
                          _error_text(exc), None, None, order)])
@@ -276,7 +278,10 @@ def load_gold(wh: Warehouse, run_id: str, skip: frozenset = frozenset()) -> Data
     """Build, store and publish both dimensions and the fact.
 
     The fact is built from the dimensions as stored by this call, so its keys
-    refer to them.  Returns (table_name, rows_written).
+    refer to them.  The three are written first and their views repointed
+    only after all three succeed, one right after another, so readers do not
+    pair a new dimension with an old fact (or the reverse) while the fact is
+    being built.  Returns (table_name, rows_written).
     """
     silver = {t: read_table(wh, "silver", t) for t in LOAD_ORDER}
     results = []
@@ -292,8 +297,9 @@ def load_gold(wh: Warehouse, run_id: str, skip: frozenset = frozenset()) -> Data
     for order, table in enumerate(GOLD_TABLES, start=1):
         if ("gold", table) in skip:
             continue
-        rows = _timed_load(wh, run_id, "gold", table, order, builders[table])
+        rows = _timed_load(wh, run_id, "gold", table, order, builders[table], publish=False)
         results.append((table, order, rows))
+    publish_gold_views(wh)
     return _result(wh, results, "rows_written").select("table_name", "rows_written")
 
 

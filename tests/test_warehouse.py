@@ -234,3 +234,32 @@ def test_csv_extracts_load_like_parquet(spark, small_dir, tmp_path):
         # An empty text field reads back as null; padding survives.
         expected = Counter(tuple(None if v == "" else v for v in r) for r in raw.collect())
         assert _table_rows(wh, "bronze", t) == expected, t
+
+
+def test_gold_views_switch_only_after_all_three_are_stored(spark, small_dir):
+    wh = _fresh(spark, "s_")
+    run_id = warehouse.new_run_id()
+    warehouse.load_bronze(wh, small_dir, run_id)
+    warehouse.load_silver(wh, warehouse.DEFAULT_AS_OF, run_id)
+    warehouse.load_gold(wh, run_id)
+    before = {t: spark.sql(f"SHOW CREATE TABLE s_gold.{t}").first()[0]
+              for t in ("dim_customers", "fact_sales")}
+    calls = []
+    original = warehouse.publish_view
+
+    def spy(w, layer, table, location, columns=None):
+        calls.append((layer, table, dict(w.locations).get(("gold", "fact_sales"))))
+        return original(w, layer, table, location, columns)
+
+    warehouse.publish_view = spy
+    try:
+        warehouse.load_gold(wh, warehouse.new_run_id())
+    finally:
+        warehouse.publish_view = original
+    gold_calls = [c for c in calls if c[0] == "gold"]
+    assert [c[1] for c in gold_calls] == ["dim_customers", "dim_products", "fact_sales"]
+    # Every view was repointed after the new fact had been stored.
+    assert len({c[2] for c in gold_calls}) == 1
+    after = {t: spark.sql(f"SHOW CREATE TABLE s_gold.{t}").first()[0]
+             for t in ("dim_customers", "fact_sales")}
+    assert all(before[t] != after[t] for t in before)
