@@ -208,3 +208,38 @@ def test_product_history_follows_a_category_move(spark):
     assert got == {1: (D(2020, 1, 1), D(2020, 12, 31), False),
                    2: (D(2021, 1, 1), D(2021, 12, 31), False),
                    3: (D(2022, 1, 1), None, True)}
+
+
+def test_hot_key_results_match_brute_force(spark):
+    import random
+    rng = random.Random(11)
+    # Made-up rows: key 7 holds a third of them, with date ties and exact copies.
+    rows = []
+    for i in range(1200):
+        k = 7 if i % 3 == 0 else rng.randrange(50)
+        d = D(2024, 1, 1 + rng.randrange(3)) if rng.random() > 0.05 else None
+        rows.append((k, f"v{rng.randrange(4)}", d))
+    rows += rows[:40]
+    df = spark.createDataFrame(rows, "k long, v string, d date").repartition(6)
+    got = sorted(tuple(r) for r in windows.latest_per_key(df, ["k"], "d").collect())
+    newest = {}
+    for k, _, d in rows:
+        if d is not None and (k not in newest or d > newest[k]):
+            newest[k] = d
+    expected = sorted(r for r in rows if newest.get(r[0]) is None or r[2] == newest[r[0]])
+    assert got == expected
+
+    # The latest change per line, with the hot line holding a third of the feed.
+    feed_rows = [(i, i % 97 if i % 3 else 0, "U" if i % 5 else "D",
+                  f"O{0 if i % 3 == 0 else i % 40}", "P", i % 9) for i in range(900)]
+    feed = _feed(spark, [(cid, h % 24, op, o, p, q) for cid, h, op, o, p, q in feed_rows])
+    latest = changes.latest_per_line(changes.valid_changes(feed), ["sls_ord_num", "sls_prd_key"],
+                                     ["sls_quantity"], count_name="n")
+    got = {(r.sls_ord_num, r.change_id, r.n) for r in latest.collect()}
+    best, counts = {}, {}
+    for cid, h, op, o, p, q in feed_rows:
+        key = (dt.datetime(2026, 1, 1, h % 24), cid)
+        if o not in best or key > best[o][0]:
+            best[o] = (key, cid)
+        counts[o] = counts.get(o, 0) + 1
+    assert got == {(o, best[o][1], counts[o]) for o in best}
