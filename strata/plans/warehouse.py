@@ -33,7 +33,6 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampNTZType,
 )
 
 from strata.plans import analytics, checks, feed, gold, history, silver
@@ -47,6 +46,7 @@ from strata.sources.schemas import (
     GOLD_TABLES,
     LOAD_LOG,
     LOAD_ORDER,
+    MARKS,
     SALES_COLUMNS,
     SILVER,
 )
@@ -85,6 +85,10 @@ class Warehouse:
     def check_history_path(self) -> str:
         return f"{self.root.rstrip('/')}/_meta/check_history"
 
+    @property
+    def marks_path(self) -> str:
+        return f"{self.root.rstrip('/')}/_meta/marks"
+
 
 # --- setup ----------------------------------------------------------------------------
 
@@ -101,6 +105,7 @@ def init_warehouse(spark: SparkSession, root: str, prefix: str = "",
     # The log tables exist from the start, so reading them never fails.
     spark.createDataFrame([], LOAD_LOG).write.mode("append").parquet(wh.log_path)
     spark.createDataFrame([], CHECK_HISTORY).write.mode("append").parquet(wh.check_history_path)
+    spark.createDataFrame([], MARKS).write.mode("append").parquet(wh.marks_path)
     wh.locations.update(logged_locations(wh))
     for (layer, table), location in wh.locations.items():
         publish_view(wh, layer, table, location)
@@ -444,15 +449,9 @@ def apply_sales_changes(wh: Warehouse, feed_df: DataFrame, run_id: str) -> DataF
         "table_name string, rows bigint")
 
 
-MARKS = StructType([StructField("name", StringType()), StructField("run_id", StringType()),
-                    StructField("mark", TimestampNTZType())])
-
-
 def stored_mark(wh: Warehouse, name: str) -> datetime | None:
     """The latest high-water mark stored under ``name`` (one value to the driver)."""
-    path = f"{wh.root.rstrip('/')}/_meta/marks"
-    wh.spark.createDataFrame([], MARKS).write.mode("append").parquet(path)
-    row = (wh.spark.read.schema(MARKS).parquet(path).filter(F.col("name") == name)
+    row = (wh.spark.read.schema(MARKS).parquet(wh.marks_path).filter(F.col("name") == name)
            .agg(F.max("mark")).first())
     return row[0] if row else None
 
@@ -477,5 +476,5 @@ def append_sales_increment(wh: Warehouse, feed_df: DataFrame, run_id: str,
     newest = feed_df.agg(F.max("change_ts")).first()[0]
     if newest is not None and newest > mark:
         wh.spark.createDataFrame([("sales_inserts", run_id, newest)], MARKS) \
-            .write.mode("append").parquet(f"{wh.root.rstrip('/')}/_meta/marks")
+            .write.mode("append").parquet(wh.marks_path)
     return new_rows

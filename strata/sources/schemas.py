@@ -134,7 +134,12 @@ CHECK_HISTORY = StructType([
     col("checked_at", TimestampNTZType()),
 ])
 
+# Stored high-water marks of incremental loads: the last change time handled.
+MARKS = StructType([
+    col("name", StringType()), col("run_id", StringType()), col("mark", TimestampNTZType()),
+])
+
 __all__ = [
     "BRONZE", "SILVER", "GOLD", "SALES_CHANGES", "SALES_COLUMNS", "LOAD_ORDER", "GOLD_TABLES",
-    "LOAD_LOG", "CHECK_HISTORY", "widths", "DoubleType",
+    "LOAD_LOG", "CHECK_HISTORY", "MARKS", "widths", "DoubleType",
 ]
