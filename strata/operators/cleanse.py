@@ -56,6 +56,19 @@ def parse_int_dates(df: DataFrame, cols: Sequence[str], on_invalid: str = "error
     return df.withColumns({c: dates.int_to_date(c, on_invalid) for c in cols})
 
 
+def repair_amount(df: DataFrame, amount: str, qty: str, price: str, out: str) -> DataFrame:
+    """Write to ``out`` the amount, replaced by quantity x |price| when it is
+    missing, not positive or inconsistent.  The inputs are left as they are,
+    so ``derive_unit_price`` can still read the original amount."""
+    return df.withColumn(out, amounts.repaired_amount(amount, qty, price))
+
+
+def derive_unit_price(df: DataFrame, amount: str, qty: str, price: str, out: str) -> DataFrame:
+    """Write to ``out`` the price, or, when it is missing or not positive, the
+    original amount divided by quantity, truncated."""
+    return df.withColumn(out, amounts.derived_unit_price(amount, qty, price))
+
+
 def repair_sales_amounts(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
     """Repair amount and unit price together, both from the original values."""
     return df.withColumns({

@@ -243,3 +243,18 @@ def test_hot_key_results_match_brute_force(spark):
             best[o] = (key, cid)
         counts[o] = counts.get(o, 0) + 1
     assert got == {(o, best[o][1], counts[o]) for o in best}
+
+
+def test_amount_and_price_repairs_read_the_original_values(spark):
+    from strata.operators import cleanse
+    df = spark.createDataFrame([(90, 3, -20), (None, 3, -20), (60, 3, None)],
+                               "s int, q int, p int")
+    both = cleanse.derive_unit_price(cleanse.repair_amount(df, "s", "q", "p", "s2"),
+                                     "s", "q", "p", "p2")
+    assert [(r.s2, r.p2) for r in both.collect()] == [(60, 30), (60, None), (60, 20)]
+    combined = cleanse.repair_sales_amounts(df, "s", "q", "p")
+    assert [(r.s, r.p) for r in combined.collect()] == [(60, 30), (60, None), (60, 20)]
+    # Feeding the repaired amount into the price rule would give other prices.
+    chained = cleanse.derive_unit_price(cleanse.repair_amount(df, "s", "q", "p", "s"),
+                                        "s", "q", "p", "p2")
+    assert [r.p2 for r in chained.collect()] == [20, 20, 20]
