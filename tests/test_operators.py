@@ -258,3 +258,19 @@ def test_amount_and_price_repairs_read_the_original_values(spark):
     chained = cleanse.derive_unit_price(cleanse.repair_amount(df, "s", "q", "p", "s"),
                                         "s", "q", "p", "p2")
     assert [r.p2 for r in chained.collect()] == [20, 20, 20]
+
+
+def test_empty_inputs(spark):
+    from strata.plans import gold
+    empty = spark.createDataFrame([], "id long, v string")
+    keyed = windows.assign_surrogate_keys(empty, "k", [F.col("id").asc()], 4)
+    assert keyed.columns == ["k", "id", "v"] and keyed.count() == 0
+    sales = spark.createDataFrame(
+        [("SO1", "PN-1", 1, None, None, None, 10, 1, 10, None)],
+        "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt date, "
+        "sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int, "
+        "dwh_create_date timestamp_ntz")
+    customers = spark.createDataFrame([], "customer_key long, customer_id long")
+    products = spark.createDataFrame([], "product_key long, product_number string")
+    fact = gold.fact_sales(sales, customers, products).collect()
+    assert len(fact) == 1 and fact[0].customer_key is None and fact[0].product_key is None
