@@ -96,12 +96,14 @@ def ingest_sales_changes(stream: DataFrame, bronze_path: str, quarantine_path: s
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        valid = batch.withColumn(ops.OP, op).filter(F.col(ops.OP).isin(*ops.VALID_OPS))
-        append_new_changes(valid, bronze_path, INGESTED)
-        invalid = batch.filter(op.isNull() | ~op.isin(*ops.VALID_OPS)).select(
-            ops.ID, ops.TS, ops.OP, reason.alias("reason"))
-        append_new_changes(invalid, quarantine_path, QUARANTINED)
-        batch.unpersist()
+        try:
+            valid = batch.withColumn(ops.OP, op).filter(F.col(ops.OP).isin(*ops.VALID_OPS))
+            append_new_changes(valid, bronze_path, INGESTED)
+            invalid = batch.filter(op.isNull() | ~op.isin(*ops.VALID_OPS)).select(
+                ops.ID, ops.TS, ops.OP, reason.alias("reason"))
+            append_new_changes(invalid, quarantine_path, QUARANTINED)
+        finally:
+            batch.unpersist()
 
     return (stream.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint_dir).queryName(name)
