@@ -49,7 +49,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and the n + 1 offsets of the texts."""
         data, offsets = utf8(texts)
-        words, first = self._words(data, offsets)
+        words, first = self.split(data, offsets)
         distinct = words.dictionary_encode()
         spelled = distinct.dictionary.to_pylist()
         if len(self.known) + len(spelled) > WORDS_KEPT:
@@ -69,7 +69,7 @@ class WordEncoder:
         return out, ends
 
     @staticmethod
-    def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    def split(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, and the n + 1 positions of each text's first word.
 
         A word starts at an ASCII white space after an ASCII letter, digit or

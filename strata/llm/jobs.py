@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import near_duplicates, packing, repeated_passages, token_files
+from strata.llm import (fingerprints, language, licences, near_duplicates, packing,
+                        repeated_passages, token_counts, token_files, web_pages)
 from strata.session import scratch_folder
 
 END_ID = 2
@@ -65,3 +66,51 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeated_passages.without_repeated_passages(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by dictionaries from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = language.is_held_out(F.col("doc_id"))
+    found = language.identify_languages(
+        docs, language.language_dictionaries(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document, and again with its second half taken from the next one."""
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.withColumn("sketch", fingerprints.sketch(F.col("text")))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) * 4
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = (fingerprints.with_next(docs, ["text", "sketch"], buckets)
+              .withColumn("n_chars", F.char_length("text").cast("long"))
+              .withColumn("edited", F.concat(
+                  F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half),
+                  F.substring("next.text", F.lit(1), half)))
+              .withColumn("edited_sketch", fingerprints.sketch(F.col("edited"))))
+    own = F.col("sketch")
+    return edited.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.to_text(own).alias("fingerprint"),
+        fingerprints.to_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        fingerprints.resemblance(own, F.col("edited_sketch")).alias("near_edited"),
+        fingerprints.resemblance(own, F.col("next.sketch")).alias("near_next"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of words and unigram tokens of every document."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"),
+                                     _vocabulary("piece_bpe_32k.model"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices found in all documents."""
+    return licences.find_licences(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return web_pages.main_texts(_table(spark, folder, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
