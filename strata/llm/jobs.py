@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (fingerprints, language, licences, near_duplicates, packing,
-                        repeated_passages, token_counts, token_files, web_pages)
+from strata.llm import (benchmark_leaks, fingerprints, language, licences, near_duplicates,
+                        packing, repeated_passages, token_counts, token_files, web_pages)
 from strata.session import scratch_folder
 
 END_ID = 2
@@ -114,3 +114,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return web_pages.main_texts(_table(spark, folder, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def benchmark_leaks_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a passage of the benchmark."""
+    return benchmark_leaks.find_leaks(_table(spark, folder, "documents"),
+                                      _table(spark, folder, "benchmark"))

@@ -227,15 +227,26 @@ def joined_spans(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[first, 0], reach[last]], 1)
 
 
-def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
+def whole_characters(text: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """Spans without the characters that they hold only a part of."""
+    inner = np.append((text & 0xC0) == 0x80, False)  # bytes within a character
+    return np.array([[start, end] for start, end in (
+        (start + int(np.argmin(inner[start:start + 4])),
+         end - int(np.argmin(inner[max(0, end - 3):end + 1][::-1]))) for start, end in spans)
+        if start < end], np.int64).reshape(-1, 2)
+
+
+def without_repeated_passages(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (),
+                              split_characters: bool = True) -> DataFrame:
     """Cut passages that occurred before: one row per document.
 
-    Columns: ``doc_id``, ``kept`` (the remaining bytes, in order; a cut may
-    split a character), ``n_bytes``, ``n_removed`` and ``n_spans``. Needs
-    ``doc_id`` (unique, not null) and ``text`` (null counts as empty); texts
-    shorter than ``length`` bytes stay whole.
+    Columns: ``doc_id``, ``kept`` (the remaining bytes, in order), ``n_bytes``,
+    ``n_removed`` and ``n_spans``, then the columns named by ``carry``. Without
+    ``split_characters``, a character stays whole if any byte of it stays, so
+    ``kept`` is text. Needs ``doc_id`` (unique, not null) and ``text`` (null
+    counts as empty); texts shorter than ``length`` bytes stay whole.
     """
-    docs, spark = documents_to_encode(docs), docs.sparkSession
+    every, docs, spark = docs, documents_to_encode(docs), docs.sparkSession
     folder = scratch_folder(spark, "passages")
     (docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
                  F.sha2("text", 256).alias("content"))
@@ -250,9 +261,9 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         copies.select("doc_id"), "doc_id", "left_anti")
     _sorted_spans(_surroundings(docs, grams, length, buckets), length) \
         .write.parquet(f"{folder}/spans")
-    whole = copies.select("doc_id", F.lit(True).alias("copy"))
+    copies = copies.select("doc_id", F.lit(True).alias("copy"))
     spans = (spark.read.parquet(f"{folder}/spans").groupBy("doc_id")
-             .agg(F.collect_list("places").alias("spans")).join(whole, "doc_id", "full_outer"))
+             .agg(F.collect_list("places").alias("spans")).join(copies, "doc_id", "full_outer"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -263,6 +274,8 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                 text = data[offsets[i]:offsets[i + 1]]
                 found = np.frombuffer(b"".join(lists or []), np.int32).reshape(-1, 2)
                 found = np.array([[0, len(text)]]) if copy else joined_spans(found)
+                if not split_characters:
+                    found = whole_characters(text, found)
                 edges = np.concatenate([[0], found.ravel(), [len(text)]]).tolist()
                 kept.append(b"".join(text[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])))
                 removed.append(len(text) - len(kept[-1]))
@@ -270,7 +283,10 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "kept": pa.array(kept, pa.binary()),
                 "n_bytes": pa.array(np.diff(offsets)), "n_removed": pa.array(removed, pa.int64()),
-                "n_spans": pa.array(counts, pa.int64())})
+                "n_spans": pa.array(counts, pa.int64()), **{c: batch[c] for c in carry}})
 
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans", "copy").mapInArrow(
-        cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    whole = every.select(F.col("doc_id").cast("long"), "text", *carry)
+    types = "".join(f", `{field.name}` {field.dataType.simpleString()}"
+                    for field in every.select(*carry).schema)
+    return whole.join(spans, "doc_id", "left").mapInArrow(
+        cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long" + types)

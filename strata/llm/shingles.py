@@ -50,11 +50,17 @@ def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((prefix[ends] - prefix[starts]) * back[starts])
 
 
-def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of all texts, and the n + 1 offsets of the texts."""
+def words(texts: pa.Array, signs: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of all texts, and the n + 1 offsets of the texts.
+
+    Without ``signs``, ASCII punctuation separates words like white space.
+    """
     data, offsets = utf8(texts)
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
     data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+    if signs:
+        blank = (data == 32) | ((data >= 9) & (data <= 13))
+    else:
+        blank = (data < 48) | ((data > 57) & (data < 97)) | ((data > 122) & (data < 128))
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.append(True, blank)[:-1] | edge[:-1]
