@@ -29,7 +29,7 @@ SIDE, ROWS = 16, 3  # tuples in either collection, minhashes in a tuple
 #: A pair is checked exactly if this share of its minhashes agree: three standard
 #: deviations below the threshold.
 LIKELY = 0.62
-CHUNK = 2000  # members of a table's bucket that are compared with each other at once
+CHUNK = 1000  # documents of either side that a task compares with each other at once
 
 _MULTIPLY = np.random.default_rng(11).integers(1, 1 << 63, 2 * SIDE * ROWS, np.uint64) | \
     np.uint64(1)
@@ -78,90 +78,84 @@ def _table_keys(distinct: DataFrame) -> DataFrame:
             .select(F.xxhash64("one", "other").alias("key"), "doc_id"))
 
 
-def _unlinked_pairs(keys: DataFrame, distinct: DataFrame, components: DataFrame) -> DataFrame:
-    """Likely pairs that share a table but are in different components so far.
+def _similar(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two sorted shingle sets overlap enough."""
+    if len(one) > len(other):
+        one, other = other, one
+    at = np.minimum(np.searchsorted(other, one), len(other) - 1)
+    both = int((other[at] == one).sum())
+    return 100 * both >= SIMILAR * (len(one) + len(other) - both)
 
-    Large buckets are compared in blocks of ``CHUNK`` members, so no task holds
-    a whole bucket. A pair is returned by the first table that it shares.
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [_similar(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair))
+                    for pair in zip(batch["one"], batch["other"])]
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(
+                pa.array(keep, pa.bool_()))
+
+    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("one")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("other")), "b")
+            .select("a", "b", "one", "other").mapInArrow(compare, "a long, b long"))
+
+
+def _further_links(stars: DataFrame, distinct: DataFrame, sets: DataFrame,
+                   components: DataFrame) -> DataFrame:
+    """Links between components among the documents that were compared with the same one.
+
+    Any two documents of a table's bucket were compared with its smallest one,
+    so they meet here. Large groups are compared in blocks of ``CHUNK`` members,
+    so no task holds a whole group.
     """
-    members = (keys.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = (stars.select("a", F.col("b").alias("doc_id"))
+               .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .withColumn("component", F.coalesce("component", "doc_id")))
-    open_keys = (members.groupBy("key")
-                 .agg(F.count("*").alias("n"), F.min("component").alias("low"),
-                      F.max("component").alias("high"))
-                 .where("n > 2 and low < high")
-                 .select("key", F.ceil(F.col("n") / CHUNK).cast("int").alias("chunks")))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
-    blocks = (members.join(open_keys, "key").withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-              .join(distinct.select("doc_id", "n_shingles", "signature"), "doc_id")
-              .select("key", F.least("own", "other").alias("low"),
-                      F.greatest("own", "other").alias("high"), "own", "doc_id", "component",
-                      "n_shingles", "signature"))
-    block = ["key", "low", "high"]
-    return (blocks.repartition(*block).sortWithinPartitions(*block)
-            .mapInPandas(_likely_pairs, "a long, b long, left long, right long, key long")
-            .where(F.col("key") == F.xxhash64("left", "right")).select("a", "b"))
-
-
-def _likely_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    groups = (members.groupBy("a").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+                                       F.max("component").alias("high"))
+              .where("low < high")
+              .select("a", F.ceil(F.col("n") / CHUNK).cast("int").alias("chunks")))
+    block = ["a", "low", "high"]
+    return (members.join(groups, "a")
+            .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+            .join(distinct.select("doc_id", "signature"), "doc_id").join(sets, "doc_id")
+            .select("a", F.least("own", "other").alias("low"),
+                    F.greatest("own", "other").alias("high"), "doc_id", "component", "signature",
+                    "hashes")
+            .repartition(*block).sortWithinPartitions(*block)
+            .mapInPandas(_linked_in_blocks, "a long, b long"))
+
+
+def _linked_in_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Compare the members of each block; blocks are sorted and may span batches."""
     rest = None
     for batch in batches:
         batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        block = batch[["key", "low", "high"]].to_numpy()
+        block = batch[["a", "low", "high"]].to_numpy()
         start = np.append(0, np.flatnonzero((block[1:] != block[:-1]).any(axis=1)) + 1)
-        yield _compare_blocks(batch[:start[-1]], start)
+        for begin, end in zip(start[:-1], start[1:]):
+            yield _linked(batch[begin:end])
         rest = batch[start[-1]:].reset_index(drop=True)
     if rest is not None:
-        yield _compare_blocks(rest, np.array([0, len(rest)]))
+        yield _linked(rest)
 
 
-def _compare_blocks(rows: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
-    doc, part, size, own, key, low, high = (
-        rows[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "own", "key", "low",
-                                     "high"))
+def _linked(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links that join the components of a block; none within a component."""
+    doc, part = rows["doc_id"].to_numpy(), rows["component"].to_numpy().copy()
     signed = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(len(rows), -1)
-    found = []
-    for start, stop in zip(bounds[:-1], bounds[1:]):
-        for i in range(start, stop - 1):
-            rest = slice(i + 1, stop)
-            near = 100 * np.minimum(size[i], size[rest]) >= \
-                SIMILAR * np.maximum(size[i], size[rest])
-            near &= part[rest] != part[i]
-            if low[i] != high[i]:
-                near &= own[rest] != own[i]
-            at = np.flatnonzero(near) + i + 1
-            at = at[(signed[at] == signed[i]).mean(1) >= LIKELY]
-            found.append(np.stack([np.full(len(at), i), at]))
-    one, other = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
-    tuples = _tuples(signed[one])
-    same = tuples == _tuples(signed[other])
-    every = np.arange(len(one))
-    return pd.DataFrame({
-        "a": np.minimum(doc[one], doc[other]), "b": np.maximum(doc[one], doc[other]),
-        "left": tuples[every, same[:, :SIDE].argmax(1)],
-        "right": tuples[every, SIDE + same[:, SIDE:].argmax(1)], "key": key[one]})
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for one, other in zip(batch["one"], batch["other"]):
-                one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
-                if len(one) > len(other):
-                    one, other = other, one
-                at = np.minimum(np.searchsorted(other, one), len(other) - 1)
-                both = int((other[at] == one).sum())
-                keep.append(100 * both >= SIMILAR * (len(one) + len(other) - both))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(
-                pa.array(keep, pa.bool_()))
-
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("one")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("other")), "b")
-            .select("a", "b", "one", "other").mapInArrow(compare, "a long, b long"))
+    sets = [np.frombuffer(x, np.uint64) for x in rows["hashes"]]
+    size, found = np.array([len(x) for x in sets]), []
+    for i in range(len(rows) - 1):
+        small, large = np.minimum(size[i], size[i + 1:]), np.maximum(size[i], size[i + 1:])
+        at = np.flatnonzero((part[i + 1:] != part[i]) & (100 * small >= SIMILAR * large)) + i + 1
+        for j in at[(signed[at] == signed[i]).mean(axis=1) >= LIKELY]:
+            if part[j] != part[i] and _similar(sets[i], sets[j]):
+                found.append((doc[i], doc[j]))
+                part[part == part[j]] = part[i]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -212,9 +206,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = store(_sets(docs.join(keys.select("doc_id").distinct(), "doc_id", "left_semi")))
     links = store(_confirmed(stars, sets))
     components = connected_components(links, store)
-    # ... then with all others of the table that this has not joined to it.
-    rest = _unlinked_pairs(keys, distinct, components).join(stars, ["a", "b"], "left_anti")
-    more = store(_confirmed(rest, sets))
+    # ... then with the others that were, unless they are joined already.
+    more = store(_further_links(stars, distinct, sets, components))
     if not more.isEmpty():
         components = connected_components(links.union(more), store)
     return (classes.join(components.withColumnRenamed("node", "class_id"), "class_id", "left")
