@@ -33,6 +33,7 @@ from strata.session import scratch_folder
 
 GRAM = 16
 BUCKET_BYTES = 12 << 20  # text whose grams meet in one task, on average
+SORTS = 4  # as many sorting tasks for each of those, as one gram brings up to 35 suffixes
 HASH_BITS = 48  # of a gram; a false match costs time only, as strings are compared later
 
 
@@ -259,7 +260,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, carry: tuple[st
     _shared_grams(docs, length, buckets).write.parquet(f"{folder}/grams")
     grams = spark.read.parquet(f"{folder}/grams").join(
         copies.select("doc_id"), "doc_id", "left_anti")
-    _sorted_spans(_surroundings(docs, grams, length, buckets), length) \
+    _sorted_spans(_surroundings(docs, grams, length, SORTS * buckets), length) \
         .write.parquet(f"{folder}/spans")
     copies = copies.select("doc_id", F.lit(True).alias("copy"))
     spans = (spark.read.parquet(f"{folder}/spans").groupBy("doc_id")

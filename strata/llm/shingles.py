@@ -32,7 +32,7 @@ def _power(base: int, count: int) -> np.ndarray:
     """base^0 ... base^(count-1) modulo 2^64, kept for later calls."""
     known = _powers.get(base)
     if known is None or len(known) < count:
-        known = np.full(1 << max(20, count.bit_length()), base, np.uint64)
+        known = np.full((1 + (count >> 20)) << 20, base, np.uint64)
         known[0] = 1
         _powers[base] = known = np.multiply.accumulate(known)
     return known[:count]
