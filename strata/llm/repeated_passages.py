@@ -27,13 +27,14 @@ from pyspark.sql import functions as F
 
 from strata.llm.columns import ranges, slices, utf8
 from strata.llm.packing import documents_to_encode
-from strata.llm.shingles import prefix_hashes, span_hashes
+from strata.llm.shingles import mix, prefix_hashes, span_hashes
 from strata.llm.suffix_sort import sort_suffixes
 from strata.session import scratch_folder
 
 GRAM = 16
 BUCKET_BYTES = 12 << 20  # text whose grams meet in one task, on average
 SORTS = 4  # as many sorting tasks for each of those, as one gram brings up to 35 suffixes
+DEALT = "part long, docs binary, places binary"
 HASH_BITS = 48  # of a gram; a false match costs time only, as strings are compared later
 
 
@@ -76,7 +77,7 @@ def selected_grams(data: np.ndarray, offsets: np.ndarray, length: int
 
 
 def _shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Positions of grams that two documents or more have: rows (doc_id, packed positions)."""
+    """Positions of grams that two documents or more have, dealt by document."""
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in slices(batches, "text"):
@@ -116,20 +117,37 @@ def _shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
         shared = np.minimum.reduceat(docs, first) < np.maximum.reduceat(docs, first)
         shared = np.repeat(shared, np.diff(np.append(first, len(docs))))
-        return _by_document(docs[shared], at[shared])
+        return _dealt(buckets, docs[shared], at[shared])
 
     return (docs.mapInArrow(select, "bucket long, docs binary, places binary, grams binary")
-            .groupBy("bucket").applyInArrow(share, "doc_id long, places binary"))
+            .groupBy("bucket").applyInArrow(share, DEALT))
 
 
-def _by_document(docs: np.ndarray, *numbers: np.ndarray) -> pa.Table:
-    """One row per document with its numbers as packed 64-bit integers, column after column."""
-    order = np.argsort(docs, kind="stable")
-    found, starts = np.unique(docs[order], return_index=True)
-    numbers = np.stack(numbers, 1)[order].astype(np.int64) if len(docs) else None
-    ends = np.append(starts[1:], len(docs))
-    return pa.table({"doc_id": pa.array(found, pa.int64()), "places": pa.array(
-        [numbers[a:b].astype(np.int32).tobytes() for a, b in zip(starts, ends)], pa.binary())})
+def _dealt(parts: int, docs: np.ndarray, *numbers: np.ndarray) -> pa.Table:
+    """Numbers that belong to documents, packed into one row for each of so many parts."""
+    part = (mix(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    found, starts = np.unique(part[order], return_index=True)
+    rows = [order[a:b] for a, b in zip(starts, np.append(starts[1:], len(order)))]
+    table = np.stack(numbers, 1).astype(np.int32)
+    return pa.table({"part": pa.array(found, pa.int64()),
+                     "docs": pa.array([_pack(docs[r]) for r in rows], pa.binary()),
+                     "places": pa.array([_pack(table[r]) for r in rows], pa.binary())})
+
+
+def _by_document(dealt: DataFrame) -> DataFrame:
+    """One row per document with all its numbers, as 32-bit integers."""
+    def gather(table: pa.Table) -> pa.Table:
+        docs = np.concatenate([_unpack(x) for x in table["docs"]])
+        places = np.concatenate([_unpack(x, np.int32) for x in table["places"]])
+        order = np.argsort(docs, kind="stable")
+        places = places.reshape(len(docs), -1)[order]
+        found, starts = np.unique(docs[order], return_index=True)
+        return pa.table({"doc_id": pa.array(found, pa.int64()), "places": pa.array(
+            [places[a:b].tobytes() for a, b in zip(starts, np.append(starts[1:], len(docs)))],
+            pa.binary())})
+
+    return dealt.groupBy("part").applyInArrow(gather, "doc_id long, places binary")
 
 
 def _surroundings(docs: DataFrame, grams: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -140,8 +158,8 @@ def _surroundings(docs: DataFrame, grams: DataFrame, length: int, buckets: int)
         for batch in slices(batches, "text"):
             data, offsets = utf8(batch["text"])
             lists = batch["places"].to_pylist()
-            places = np.frombuffer(b"".join(b"".join(x) for x in lists), np.int32).astype(np.int64)
-            which = np.repeat(np.arange(len(lists)), [sum(map(len, x)) // 4 for x in lists])
+            places = np.frombuffer(b"".join(lists), np.int32).astype(np.int64)
+            which = np.repeat(np.arange(len(lists)), [len(x) // 4 for x in lists])
             at = places + offsets[which]
             hashes = span_hashes(prefix_hashes(data), at, at + GRAM)
             starts = np.maximum(at - reach, offsets[which])
@@ -160,10 +178,8 @@ def _surroundings(docs: DataFrame, grams: DataFrame, length: int, buckets: int)
                 "bytes": pa.array([_pack(data[ranges(starts[p], (ends - starts)[p])])
                                    for p in parts], pa.binary())})
 
-    return (docs.join(grams.groupBy("doc_id").agg(F.collect_list("places").alias("places")),
-                      "doc_id")
-            .select("doc_id", "text", "places").mapInArrow(
-                cut, "bucket long, docs binary, places binary, lengths binary, bytes binary"))
+    return docs.join(grams, "doc_id").select("doc_id", "text", "places").mapInArrow(
+        cut, "bucket long, docs binary, places binary, lengths binary, bytes binary")
 
 
 def repeated_spans(text: np.ndarray, lengths: np.ndarray, docs: np.ndarray, length: int
@@ -189,7 +205,7 @@ def repeated_spans(text: np.ndarray, lengths: np.ndarray, docs: np.ndarray, leng
     return piece[begins], shift[begins], shift[ends] + length
 
 
-def _sorted_spans(surroundings: DataFrame, length: int) -> DataFrame:
+def _sorted_spans(surroundings: DataFrame, length: int, buckets: int) -> DataFrame:
     def sort(table: pa.Table) -> pa.Table:
         docs, places, lengths = (np.concatenate([_unpack(x) for x in table[c]])
                                  for c in ("docs", "places", "lengths"))
@@ -212,11 +228,11 @@ def _sorted_spans(surroundings: DataFrame, length: int) -> DataFrame:
         count = np.bincount(piece[same], minlength=len(kept))
         again = same[ranges((np.cumsum(count) - count)[which], count[which])]
         begin, end = np.repeat(begin, count[which]), np.repeat(end, count[which])
-        return _by_document(np.append(docs[copies], docs[again]),
-                            np.append(places[copies], places[again] + begin),
-                            np.append(places[copies] + lengths[copies], places[again] + end))
+        return _dealt(buckets, np.append(docs[copies], docs[again]),
+                      np.append(places[copies], places[again] + begin),
+                      np.append(places[copies] + lengths[copies], places[again] + end))
 
-    return surroundings.groupBy("bucket").applyInArrow(sort, "doc_id long, places binary")
+    return surroundings.groupBy("bucket").applyInArrow(sort, DEALT)
 
 
 def joined_spans(spans: np.ndarray) -> np.ndarray:
@@ -258,22 +274,22 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, carry: tuple[st
     copies = contents.join(contents.groupBy("content").agg(F.min("doc_id").alias("first")),
                            "content").where("doc_id > first and n_bytes >= " + str(length))
     _shared_grams(docs, length, buckets).write.parquet(f"{folder}/grams")
-    grams = spark.read.parquet(f"{folder}/grams").join(
+    grams = _by_document(spark.read.parquet(f"{folder}/grams")).join(
         copies.select("doc_id"), "doc_id", "left_anti")
-    _sorted_spans(_surroundings(docs, grams, length, SORTS * buckets), length) \
+    _sorted_spans(_surroundings(docs, grams, length, SORTS * buckets), length, buckets) \
         .write.parquet(f"{folder}/spans")
     copies = copies.select("doc_id", F.lit(True).alias("copy"))
-    spans = (spark.read.parquet(f"{folder}/spans").groupBy("doc_id")
-             .agg(F.collect_list("places").alias("spans")).join(copies, "doc_id", "full_outer"))
+    spans = (_by_document(spark.read.parquet(f"{folder}/spans"))
+             .withColumnRenamed("places", "spans").join(copies, "doc_id", "full_outer"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, offsets = utf8(batch["text"])
             kept, removed, counts = [], [], []
-            for i, (lists, copy) in enumerate(zip(batch["spans"].to_pylist(),
+            for i, (spans, copy) in enumerate(zip(batch["spans"].to_pylist(),
                                                   batch["copy"].to_pylist())):
                 text = data[offsets[i]:offsets[i + 1]]
-                found = np.frombuffer(b"".join(lists or []), np.int32).reshape(-1, 2)
+                found = np.frombuffer(spans or b"", np.int32).reshape(-1, 2)
                 found = np.array([[0, len(text)]]) if copy else joined_spans(found)
                 if not split_characters:
                     found = whole_characters(text, found)
