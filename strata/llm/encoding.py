@@ -8,6 +8,7 @@ a text are those of its words, white space included, one after the other.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -15,7 +16,13 @@ import pyarrow as pa
 
 from strata.llm.columns import ranges, utf8
 
-WORDS_KEPT = 400_000  # distinct words whose ids a worker remembers, about 80 MB
+TEXT_BYTES = 8 << 20  # best encoded at once; more text has fewer distinct words for its size
+WORDS_KEPT = 1_200_000  # distinct words whose ids a worker remembers, about 200 MB
+
+# Words that can be encoded in one text and told apart by their length: white space in front
+# and none at the end, and only letters whose lower case is as long.
+_JOINABLE = re.compile("[\\t-\\r ][\\t-\\r -~\u00c0-\u00ff]*[!-~\u00c0-\u00ff]")
+_SPACE = re.compile("[\\t-\\r ]+")
 
 
 class WordEncoder:
@@ -28,6 +35,10 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab_size()
+        suffix = self.tokenizer.model.end_of_word_suffix or ""
+        self.lengths = np.array([len((self.tokenizer.id_to_token(i) or "").removesuffix(suffix))
+                                 for i in range(self.vocabulary)], np.int64)
+        self.keeps_space = len(self.tokenizer.encode(" ", add_special_tokens=False)) > 0
         self._forget()
 
     def _forget(self) -> None:
@@ -36,15 +47,37 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
-        found, lengths = [], []
-        for start in range(0, len(words), 2000):
-            for encoding in self.tokenizer.encode_batch_fast(words[start:start + 2000],
-                                                             add_special_tokens=False):
-                found.extend(ids := encoding.ids)
-                lengths.append(len(ids))
+        joinable, single = [], []
+        for word in words:
+            (joinable if _JOINABLE.fullmatch(word) else single).append(word)
+        for start in range(0, len(joinable), 2000):
+            part = joinable[start:start + 2000]
+            if not self._learn_joined(part):
+                single += part
+        for start in range(0, len(single), 2000):
+            part = single[start:start + 2000]
+            ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(
+                part, add_special_tokens=False)]
+            self._keep(part, np.array([i for word in ids for i in word], np.uint32),
+                       np.array([len(word) for word in ids]))
+
+    def _learn_joined(self, words: list[str]) -> bool:
+        """Encode words as one text; a token stands for as many bytes as it has letters."""
+        ids = np.array(self.tokenizer.encode_batch_fast(
+            ["".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        seen = words if self.keeps_space else [_SPACE.sub("", word) for word in words]
+        ends = np.cumsum([len(word.encode()) for word in seen])
+        reached = np.cumsum(self.lengths[ids])
+        at = np.searchsorted(reached, ends)
+        if at[-1] != len(ids) - 1 or (reached[at] != ends).any():
+            return False
+        self._keep(words, ids, np.diff(at, prepend=-1))
+        return True
+
+    def _keep(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-        self.ids = np.concatenate([self.ids, np.array(found, np.uint32)])
+        self.new_lengths.append(lengths)
+        self.new_ids.append(ids)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and the n + 1 offsets of the texts."""
@@ -55,8 +88,12 @@ class WordEncoder:
         if len(self.known) + len(spelled) > WORDS_KEPT:
             self._forget()
         if new := [word for word in spelled if word not in self.known]:
+            self.new_ids, self.new_lengths = [self.ids], []
             self._learn(new)
-        at = np.fromiter((self.known[word] for word in spelled), np.int64, len(spelled))
+            self.ids = np.concatenate(self.new_ids)
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(
+                np.concatenate(self.new_lengths)))
+        at = np.fromiter(map(self.known.__getitem__, spelled), np.int64, len(spelled))
         at = at[distinct.indices.to_numpy()]
         lengths = self.starts[at + 1] - self.starts[at]
         before = np.concatenate([[0], np.cumsum(lengths)])[first]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.columns import ranges, slices
-from strata.llm.encoding import encoder
+from strata.llm.encoding import TEXT_BYTES, encoder
 
 BLOCK_TOKENS = 8 << 20  # tokens that a task packs together; bounds its memory
 
@@ -94,7 +94,7 @@ def packed_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: in
     sequence = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 36
     block: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     held = 0
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", TEXT_BYTES):
         ids, ends = encoder(tokenizer).encode(batch["text"], end_id)
         keys = batch["doc_id"]
         block.append((keys, ids, np.diff(ends)))

@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from strata.llm.columns import slices, utf8
-from strata.llm.encoding import WordEncoder
+from strata.llm.encoding import TEXT_BYTES, WordEncoder
 from strata.llm.packing import documents_to_encode
 
 WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0  # below the lowest score, for a character without a piece
 NODES_KEPT = 500_000
+WORDS_KEPT = 600_000
 
 
 class PrefixTrie:
@@ -74,6 +75,12 @@ def piece_scores(path: str) -> dict[str, float]:
     return {model.id_to_piece(i): -math.log(rank) for rank, i in enumerate(plain, 1)}
 
 
+@lru_cache(maxsize=1)
+def word_trie(path: str) -> tuple[PrefixTrie, dict[str, tuple[int, int]]]:
+    """A worker's trie, and the number of words and tokens of each piece of text it has met."""
+    return PrefixTrie(piece_scores(path)), {}
+
+
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Tokens of every whole text: ``doc_id``, ``n_words``, ``n_tokens``.
 
@@ -81,15 +88,20 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     A null, empty or blank text has no tokens.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PrefixTrie(piece_scores(vocabulary))
-        for batch in slices(batches, "text"):
+        trie, known = word_trie(vocabulary)
+        for batch in slices(batches, "text", TEXT_BYTES):
             chunks, first = WordEncoder.split(*utf8(batch["text"]))
             distinct = chunks.dictionary_encode()
             if len(trie.best) > NODES_KEPT:
                 trie.clear()
-            found = [chunk.split() for chunk in distinct.dictionary.to_pylist()]
-            each = np.array([(len(words), sum(trie.insert(WORD_START + w) for w in words))
-                             for words in found], np.int64).reshape(-1, 2)
+            spelled = distinct.dictionary.to_pylist()
+            if len(known) + len(spelled) > WORDS_KEPT:
+                known.clear()
+            for chunk in spelled:
+                if chunk not in known:
+                    found = chunk.split()
+                    known[chunk] = len(found), sum(trie.insert(WORD_START + w) for w in found)
+            each = np.array([known[chunk] for chunk in spelled], np.int64).reshape(-1, 2)
             total = np.zeros((len(chunks) + 1, 2), np.int64)
             np.cumsum(each[distinct.indices.to_numpy()], axis=0, out=total[1:])
             words, tokens = np.diff(total[first], axis=0).T

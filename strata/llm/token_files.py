@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.llm.columns import slices
-from strata.llm.encoding import encoder
+from strata.llm.encoding import TEXT_BYTES, encoder
 from strata.llm.packing import documents_to_encode
 
 BATCH_ROWS = 512
@@ -107,7 +107,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         files, root = _open(folder)
         hidden = f"{root}/.{part}-{uuid.uuid4().hex}"
         sink = writer = None
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             if writer is None:
                 files.create_dir(root)
                 sink = files.open_output_stream(hidden)
