@@ -108,14 +108,17 @@ class Passages:
         energy = np.append(0, np.cumsum(weight.astype(np.float64) ** 2))
         inside = np.append(0, np.cumsum(np.where(known, weight, 0).astype(np.float64) ** 2))
         norm, own = energy[ends] - energy[starts], inside[ends] - inside[starts]
-        likely = np.flatnonzero(own >= CLOSE ** 2 * np.maximum(norm, 1e-9))
+        # From here on only words of the benchmark matter.
+        at, weight = at[known], weight[known, None]
+        before = np.append(0, np.cumsum(known))
+        first, lengths = before[starts], before[ends] - before[starts]
+        likely = np.flatnonzero((lengths > 0) & (own >= CLOSE ** 2 * np.maximum(norm, 1e-9)))
         out = []
         for part in np.array_split(likely, 1 + len(likely) // 2000):
-            lengths = ends[part] - starts[part]
-            every = ranges(starts[part], lengths)
-            rows = self.basis[at[every]] * np.where(known, weight, 0)[every][:, None]
             if len(part):
-                sums = np.add.reduceat(rows, np.cumsum(lengths) - lengths)
+                every = ranges(first[part], lengths[part])
+                sums = np.add.reduceat(self.basis[at[every]] * weight[every],
+                                       np.cumsum(lengths[part]) - lengths[part])
                 cosine = sums @ self.latent.T / np.sqrt(norm[part])[:, None]
                 window, item = np.nonzero(cosine >= CLOSE)
                 out.append((starts[part][window], item, cosine[window, item]))

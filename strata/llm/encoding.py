@@ -17,7 +17,7 @@ import pyarrow as pa
 from strata.llm.columns import ranges, utf8
 
 TEXT_BYTES = 8 << 20  # best encoded at once; more text has fewer distinct words for its size
-WORDS_KEPT = 1_200_000  # distinct words whose ids a worker remembers, about 200 MB
+WORDS_KEPT = 600_000  # distinct words whose ids a worker remembers, about 100 MB
 
 # Words that can be encoded in one text and told apart by their length: white space in front
 # and none at the end, and only letters whose lower case is as long.
