@@ -7,40 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side with at most this many rows is broadcast to every task; a
-# larger one is joined by shuffling both sides on the key, where adaptive
-# execution splits skewed keys.  Lookups are projected to a few narrow
-# columns before the check, so this bounds the broadcast at tens of MB.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is known to be small.
-
-    ``rows`` may pass a count the caller already has; otherwise the frame is
-    counted, so call this on stored or checkpointed data.
-    """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def enrich(df: DataFrame, lookup: DataFrame, left_key: Column, right_key: Column,
-           cols: Sequence[Column], max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left-join attributes from another source.
-
-    Every left row survives; a miss gives nulls and a repeated lookup key
-    multiplies rows.  Null keys never match.  ``right_key`` and ``cols`` are
-    expressions over ``lookup``; ``left_key`` over ``df``.
-    """
-    side = lookup.select(right_key.alias("__rkey"), *cols)
-    side = broadcast_if_small(side, max_broadcast_rows)
-    return (df.join(side, left_key == F.col("__rkey"), "left").drop("__rkey"))
-
-
 def lookup_surrogate_keys(fact: DataFrame,
-                          dims: Sequence[tuple[DataFrame, Column, Column, Sequence[str]]],
-                          max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                          dims: Sequence[tuple[DataFrame, Column, Column, Sequence[str]]]
+                          ) -> DataFrame:
     """Attach dimension surrogate keys (and any other dimension columns) to
     fact rows by their natural keys.
 
@@ -48,14 +17,13 @@ def lookup_surrogate_keys(fact: DataFrame,
     natural-key expression, dimension columns to attach).  Joins are left
     outer: an unmatched row stays once with nulls, several matching dimension
     rows multiply it.  Each dimension side is projected to the key and the
-    attached columns and broadcast when its row count is within the bound;
-    otherwise both sides shuffle on the key and adaptive execution splits a
-    hot key.
+    attached columns; adaptive execution chooses the join from their actual
+    size and splits a hot key.
     """
     out = fact
     for i, (dim, fact_key, dim_key, cols) in enumerate(dims):
         key = f"__natural{i}"
-        side = broadcast_if_small(dim.select(dim_key.alias(key), *cols), max_broadcast_rows)
+        side = dim.select(dim_key.alias(key), *cols)
         out = out.join(side, fact_key == F.col(key), "left").drop(key)
     return out
 
@@ -63,23 +31,19 @@ def lookup_surrogate_keys(fact: DataFrame,
 def find_orphans(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
     """Fact rows that miss any of the given dimensions.
 
-    ``dims`` holds (dimension, fact key column, dimension key column).  Each
-    dimension is left-joined on its key and a row is an orphan when any join
-    found nothing, an OR of null tests (chained anti joins would compute AND).
-    The dimensions' columns are appended; their key columns are renamed with
-    a ``dim_`` prefix.  Each dimension is broadcast when its row count is
-    within the bound, so the fact is not shuffled for it.
+    ``dims`` holds (dimension, fact key column, dimension key column).  A row
+    is an orphan when any of its keys is unknown, an OR of tests (chained anti
+    joins would compute AND).  Only distinct keys are joined to the whole fact;
+    the dimensions' columns are then attached to the orphans, with their key
+    columns renamed with a ``dim_`` prefix.
     """
-    out = fact
-    misses = []
+    out, missing = fact, F.lit(False)
     for i, (dim, fact_key, dim_key) in enumerate(dims):
-        marker = f"__found{i}"
-        renamed = broadcast_if_small(
-            dim.select(*[F.col(c).alias(f"dim_{c}" if c == dim_key else c)
-                         for c in dim.columns]).withColumn(marker, F.lit(True)))
-        out = out.join(renamed, out[fact_key] == renamed[f"dim_{dim_key}"], "left")
-        misses.append(F.col(marker).isNull())
-    cond = misses[0]
-    for m in misses[1:]:
-        cond = cond | m
-    return out.filter(cond).drop(*[f"__found{i}" for i in range(len(dims))])
+        known = dim.select(F.col(dim_key).alias(f"__key{i}")).distinct()
+        out = out.join(known, F.col(fact_key) == F.col(f"__key{i}"), "left")
+        missing = missing | F.col(f"__key{i}").isNull()
+    out = out.filter(missing).select(*fact.columns)
+    for dim, fact_key, dim_key in dims:
+        side = dim.withColumnRenamed(dim_key, f"dim_{dim_key}")
+        out = out.join(side, F.col(fact_key) == F.col(f"dim_{dim_key}"), "left")
+    return out

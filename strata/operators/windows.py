@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import checkpoint_root
+
 from strata.functions.text import ColumnOrName, _c
 
 
@@ -51,8 +53,9 @@ def assign_surrogate_keys(df: DataFrame, key_name: str, order_by: Sequence[Colum
 
     Equivalent to ``row_number()`` over a window with no partitioning, which
     Spark runs in a single task.  Instead the rows are range-partitioned on
-    the ordering (plus a random tie-breaker, so a run of equal values, even
-    a third of the table, spreads over several partitions), sorted within
+    the ordering (plus a hash of the row, so that a run of equal values, even
+    a third of the table, spreads over several partitions, and a task that
+    runs again deals its rows as before), sorted within
     partitions, and materialised with a reliable checkpoint so that partition
     contents are fixed.  The row count of each partition, one number per
     partition and so bounded by the partition count, is collected; their
@@ -63,18 +66,18 @@ def assign_surrogate_keys(df: DataFrame, key_name: str, order_by: Sequence[Colum
     Rows tied on the whole ordering are interchangeable only when they are
     identical, so callers should order by every output column.
     """
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
     order = list(order_by) + [F.col("__tiebreak")]
-    ranged = (df.withColumn("__tiebreak", F.rand(7))
-              .repartitionByRange(parts, *order)
+    parts = [num_partitions] if num_partitions else []  # else by size, chosen at run time
+    ranged = (df.withColumn("__tiebreak", F.xxhash64(*df.columns))
+              .repartitionByRange(*parts, *order)
               .sortWithinPartitions(*order)
               .withColumn("__part", F.spark_partition_id())
               .withColumn("__pos", F.monotonically_increasing_id())
               .drop("__tiebreak"))
     ranged = ranged.checkpoint(eager=True)
     sizes = dict(ranged.groupBy("__part").agg(F.count(F.lit(1))).collect())
-    width = max([parts, *[p + 1 for p in sizes]])
+    width = max(sizes, default=0) + 1
     offsets, total = [], 0
     for part in range(width):
         offsets.append(total)

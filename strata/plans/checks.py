@@ -166,12 +166,10 @@ def check_fact_row_inflation(sales: DataFrame, fact: DataFrame, customers: DataF
     rows, at least 1) fact rows, so the lines multiplied are counted from the
     per-key row counts of the two dimensions, without numbering the lines.
     """
-    per_customer = joins.broadcast_if_small(
-        customers.groupBy(F.col("customer_id").alias("__cid")).agg(
-            F.count(F.lit(1)).alias("__mc")).checkpoint(eager=True))
-    per_product = joins.broadcast_if_small(
-        products.groupBy(text.match_key("product_number").alias("__pkey")).agg(
-            F.count(F.lit(1)).alias("__mp")).checkpoint(eager=True))
+    per_customer = customers.groupBy(F.col("customer_id").alias("__cid")).agg(
+        F.count(F.lit(1)).alias("__mc"))
+    per_product = products.groupBy(text.match_key("product_number").alias("__pkey")).agg(
+        F.count(F.lit(1)).alias("__mp"))
     lines = (sales.select("sls_cust_id", "sls_prd_key")
              .join(per_customer, F.col("sls_cust_id") == F.col("__cid"), "left")
              .join(per_product, text.match_key(F.col("sls_prd_key")) == F.col("__pkey"), "left"))
@@ -187,7 +185,7 @@ def check_fact_row_inflation(sales: DataFrame, fact: DataFrame, customers: DataF
         *[F.max(c).alias(c) for c in ("silver_rows", "fact_rows", "lines_multiplied")])
     return out.select(
         "silver_rows", "fact_rows",
-        F.greatest(F.col("fact_rows") - F.col("silver_rows"), F.lit(0)).alias("extra_rows"),
+        (F.col("fact_rows") - F.col("silver_rows")).alias("extra_rows"),  # negative: lost rows
         "lines_multiplied")
 
 
@@ -214,11 +212,10 @@ def check_sales_unknown_keys(sales: DataFrame, customers: DataFrame,
     The dimensions are reduced to their distinct natural keys, so the lookups
     never multiply lines; a line with both problems counts under both.
     """
-    cust = joins.broadcast_if_small(customers.select(F.col("customer_id").alias("__c"))
-                                    .distinct().withColumn("__has_c", F.lit(True)))
-    prod = joins.broadcast_if_small(products.select(text.match_key("product_number")
-                                                    .alias("__p")).distinct()
-                                    .withColumn("__has_p", F.lit(True)))
+    cust = (customers.select(F.col("customer_id").alias("__c")).distinct()
+            .withColumn("__has_c", F.lit(True)))
+    prod = (products.select(text.match_key("product_number").alias("__p")).distinct()
+            .withColumn("__has_p", F.lit(True)))
     lines = (sales.select("sls_cust_id", "sls_prd_key")
              .join(cust, F.col("sls_cust_id") == F.col("__c"), "left")
              .join(prod, text.match_key(F.col("sls_prd_key")) == F.col("__p"), "left"))

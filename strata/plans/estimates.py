@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators import joins
 from strata.plans.silver import SILVER_CTES
 
 # Size of the distinct-count sketch: 2^14 buckets, a relative standard error
@@ -64,7 +63,6 @@ def sales_outlier_fences(sales: DataFrame, factor: float = FENCE_FACTOR) -> Data
                       (F.col("__q")[1] + factor * (F.col("__q")[1] - F.col("__q")[0]))
                       .alias("upper_fence"))
               .checkpoint(eager=True))
-    fences = joins.broadcast_if_small(fences)
     flagged = rows.join(fences, F.col("sls_prd_key") == F.col("__pk"), "inner").filter(
         (F.col("sls_sales") < F.col("lower_fence")) | (F.col("sls_sales") > F.col("upper_fence")))
     return flagged.select("sls_ord_num", "sls_prd_key", "sls_sales", "lower_fence", "upper_fence")

@@ -68,12 +68,10 @@ def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame
 def product_rows(prd: DataFrame, cat: DataFrame) -> DataFrame:
     """Current product versions with their category attributes.
 
-    The category list is a small lookup table; it is broadcast after its
-    size is checked.
+    Categories are matched by id; an unknown one gives nulls.
     """
     current = cleanse.current_versions(prd, "prd_end_dt")
-    cats = joins.broadcast_if_small(
-        cat.select(text.match_key("id").alias("__cat_key"), "cat", "subcat", "maintenance"))
+    cats = cat.select(text.match_key("id").alias("__cat_key"), "cat", "subcat", "maintenance")
     joined = current.join(cats, text.match_key(F.col("cat_id")) == F.col("__cat_key"), "left")
     return joined.select(
         F.col("prd_id").alias("product_id"),
@@ -130,7 +128,7 @@ def with_dimension(fact: DataFrame, dim: DataFrame, key: str, cols: Sequence[str
     fact already carries them.  A null or unknown key gives nulls."""
     if all(c in fact.columns for c in cols):
         return fact
-    side = joins.broadcast_if_small(dim.select(F.col(key).alias("__dim_key"), *cols))
+    side = dim.select(F.col(key).alias("__dim_key"), *cols)
     return fact.join(side, fact[key] == F.col("__dim_key"), "left").drop("__dim_key")
 
 

@@ -23,7 +23,7 @@ import time
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,6 @@ from pyspark.sql.types import (
 )
 
 from strata.plans import analytics, checks, feed, gold, history, silver
-from strata.plans.frames import DEFAULT_AS_OF
 from strata.plans.silver import SILVER_BUILDS
 from strata.sources.extracts import enforce_widths, raw_path, read_extract
 from strata.sources.schemas import (
@@ -186,11 +185,21 @@ def current_locations(wh: Warehouse) -> dict[tuple[str, str], str]:
     return dict(wh.locations)
 
 
-def logged_locations(wh: Warehouse) -> dict[tuple[str, str], str]:
+def logged_locations(wh: Warehouse, run_id: str | None = None) -> dict[tuple[str, str], str]:
     """(layer, table) -> location of the latest successful load, read from
-    the stored log.  One row per table reaches the driver: a small, bounded
-    result."""
+    the stored log, or of the latest one of a run.  The three core gold tables
+    count only together: the fact's keys refer to the dimensions of its own
+    run, so a run that stored some of them changes none.  One row per table
+    reaches the driver: a small, bounded result."""
     log = read_log(wh).filter(F.col("status") == "success")
+    if run_id is not None:
+        log = log.filter(F.col("run_id") == run_id)
+    else:
+        core = (F.col("layer") == "gold") & F.col("table_name").isin(*GOLD_TABLES)
+        whole = (log.filter(core).groupBy("run_id")
+                 .agg(F.max("start_time").alias("t"), F.countDistinct("table_name").alias("n"))
+                 .filter(F.col("n") == len(GOLD_TABLES)).orderBy(F.desc("t")).first())
+        log = log.filter(~core | (F.col("run_id") == (whole["run_id"] if whole else "")))
     latest = log.groupBy("layer", "table_name").agg(
         F.max(F.struct("start_time", "location")).alias("l"))
     return {(r["layer"], r["table_name"]): r["l"]["location"] for r in latest.collect()}
@@ -206,9 +215,11 @@ def load_log(wh: Warehouse, run_id: str | None = None) -> DataFrame:
 
 
 def _timed_load(wh: Warehouse, run_id: str, layer: str, table: str, order: int,
-                build: Callable[[], DataFrame], publish: bool = True) -> int:
-    """Build and refresh one table, logging success or failure; re-raise failures."""
-    start = datetime.now()
+                build: Callable[[], DataFrame], publish: bool = True,
+                locations: dict | None = None) -> int:
+    """Build and refresh one table, logging success or failure; re-raise failures.
+    The new location goes to ``locations``, by default the warehouse's current ones."""
+    start = _now()
     t0 = time.monotonic()
     try:
         rows, location = full_refresh(wh, layer, table, build(), run_id, publish)
@@ -218,7 +229,7 @@ def _timed_load(wh: Warehouse, run_id: str, layer: str, table: str, order: int,
         raise
     append_log(wh, [(run_id, layer, table, start, int(time.monotonic() - t0), "success",
                      None, rows, location, order)])
-    wh.locations[(layer, table)] = location
+    (wh.locations if locations is None else locations)[(layer, table)] = location
     return rows
 
 
@@ -290,20 +301,25 @@ def load_gold(wh: Warehouse, run_id: str, skip: frozenset = frozenset()) -> Data
     """
     silver = {t: read_table(wh, "silver", t) for t in LOAD_ORDER}
     results = []
+    stored = {("gold", t): wh.locations[("gold", t)] for t in GOLD_TABLES
+              if ("gold", t) in skip}
+    read = wh.spark.read.parquet
     builders = {
         "dim_customers": lambda: gold.dim_customers(
             silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
         "dim_products": lambda: gold.dim_products(
             silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
         "fact_sales": lambda: gold.fact_sales(
-            silver["crm_sales_details"], read_table(wh, "gold", "dim_customers"),
-            read_table(wh, "gold", "dim_products")),
+            silver["crm_sales_details"], read(stored[("gold", "dim_customers")]),
+            read(stored[("gold", "dim_products")])),
     }
     for order, table in enumerate(GOLD_TABLES, start=1):
         if ("gold", table) in skip:
             continue
-        rows = _timed_load(wh, run_id, "gold", table, order, builders[table], publish=False)
+        rows = _timed_load(wh, run_id, "gold", table, order, builders[table], publish=False,
+                           locations=stored)
         results.append((table, order, rows))
+    wh.locations.update(stored)
     publish_gold_views(wh)
     return _result(wh, results, "rows_written").select("table_name", "rows_written")
 
@@ -335,7 +351,7 @@ def check_warehouse(wh: Warehouse, run_id: str, as_of: datetime) -> DataFrame:
     """Run the quality checks after a load and append them to the check history."""
     results = checks.run_quality_checks(stored_checks(wh, as_of))
     stamped = results.select(F.lit(run_id).alias("run_id"), "check_name", "kind", "rows",
-                             "passed", F.lit(datetime.now()).cast("timestamp_ntz")
+                             "passed", F.lit(_now()).cast("timestamp_ntz")
                              .alias("checked_at"))
     stamped.write.mode("append").parquet(wh.check_history_path)
     history = wh.spark.read.schema(CHECK_HISTORY).parquet(wh.check_history_path)
@@ -345,8 +361,13 @@ def check_warehouse(wh: Warehouse, run_id: str, as_of: datetime) -> DataFrame:
 
 # --- whole runs -----------------------------------------------------------------------
 
+def _now() -> datetime:
+    """The time in UTC, as the load log and load stamps record it."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def new_run_id() -> str:
-    return datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    return _now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
 def _run_summary(wh: Warehouse, run_id: str) -> DataFrame:
@@ -358,12 +379,13 @@ def _run_summary(wh: Warehouse, run_id: str) -> DataFrame:
 
 
 def warehouse_run(wh: Warehouse, sources: Mapping[str, str] | str,
-                  as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None,
+                  as_of: datetime | None = None, run_id: str | None = None,
                   fmt: str = "parquet", skip: frozenset = frozenset()) -> DataFrame:
     """Load bronze, silver and gold in dependency order, then run and store the
     quality checks.  Stops at the first error (logged, then raised).
-    Returns one row per stored table: (layer, table_name, rows)."""
-    run_id = run_id or new_run_id()
+    ``as_of``, the load stamp, is now unless given.  Returns one row per stored
+    table: (layer, table_name, rows)."""
+    run_id, as_of = run_id or new_run_id(), as_of or _now()
     load_bronze(wh, sources, run_id, fmt, skip)
     load_silver(wh, as_of, run_id, skip)
     load_gold(wh, run_id, skip)
@@ -373,10 +395,11 @@ def warehouse_run(wh: Warehouse, sources: Mapping[str, str] | str,
 
 
 def resume_warehouse_run(wh: Warehouse, run_id: str, sources: Mapping[str, str] | str,
-                         as_of: datetime = DEFAULT_AS_OF, fmt: str = "parquet") -> DataFrame:
+                         as_of: datetime, fmt: str = "parquet") -> DataFrame:
     """Finish a stopped run: keep the tables it loaded before its first
-    failure, rebuild that table and every later one, log under the same run
-    id, then run the checks."""
+    failure, rebuild that table and every later one from them, log under the
+    same run id, then run the checks.  ``as_of`` is the stopped run's.  Loads
+    of other runs in between have no effect on the result."""
     done = {(r["layer"], r["table_name"]) for r in
             read_log(wh).filter((F.col("run_id") == run_id) & (F.col("status") == "success"))
             .select("layer", "table_name").collect()}
@@ -385,6 +408,8 @@ def resume_warehouse_run(wh: Warehouse, run_id: str, sources: Mapping[str, str]
         if step not in done:
             break
         keep.add(step)
+    own = logged_locations(wh, run_id)
+    wh.locations.update({step: own[step] for step in keep})
     return warehouse_run(wh, sources, as_of, run_id, fmt, frozenset(keep))
 
 

@@ -182,6 +182,8 @@ def merge_change_stream(stream: DataFrame, applied_dir: str, checkpoint_dir: str
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{applied_dir}/batch_id={batch_id}")
 
+    # An empty first entry: the log can be read before any change has arrived.
+    write_batch(stream.sparkSession.createDataFrame([], applied.schema), -1)
     return (applied.writeStream.outputMode("update").foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint_dir).queryName(name)
             .trigger(availableNow=True).start())
@@ -189,9 +191,7 @@ def merge_change_stream(stream: DataFrame, applied_dir: str, checkpoint_dir: str
 
 def merged_target(spark: SparkSession, base: DataFrame, applied_dir: str) -> DataFrame:
     """The stored sales table with every applied change: the latest applied
-    change of each line wins (a delete removes the line)."""
-    try:
-        applied = spark.read.parquet(applied_dir).drop("batch_id")
-    except Exception:
-        return base
+    change of each line wins (a delete removes the line).  Fails if the log
+    that ``merge_change_stream`` keeps can't be read."""
+    applied = spark.read.parquet(applied_dir).drop("batch_id")
     return ops.merge_changes(base, applied, LINE_KEY)

@@ -98,14 +98,6 @@ def test_find_orphans_is_an_or_of_misses(spark):
                    ((True, None), (True, None))]
 
 
-def test_broadcast_if_small_checks_size(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    # A side within the bound gets the broadcast hint; a larger one is unchanged.
-    assert joins.broadcast_if_small(small, 50) is not small
-    assert joins.broadcast_if_small(big, 50) is big
-
-
 def _feed(spark, rows):
     # Made-up change rows for the test: (id, ts, op, order, product, qty).
     return spark.createDataFrame(

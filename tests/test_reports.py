@@ -8,6 +8,7 @@ import tempfile
 from sqlcheck import duck
 from strata import jobs
 from strata.plans import checks, warehouse
+from strata.plans.frames import DEFAULT_AS_OF
 from strata.sources.extracts import read_raw
 from strata.sources.schemas import BRONZE, GOLD, SILVER, widths
 
@@ -40,7 +41,7 @@ def test_text_widths_brute_force(spark, small_dir):
     got = {(r.layer, r.table_name, r.column_name): (r.width, r.over_width, r.max_length)
            for r in jobs.check_text_widths(spark, src).collect()}
     expected = {}
-    unchecked = {t: b(read_raw(spark, src, t), warehouse.DEFAULT_AS_OF, check_widths=False)
+    unchecked = {t: b(read_raw(spark, src, t), DEFAULT_AS_OF, check_widths=False)
                  for t, b in warehouse.SILVER_BUILDS.items()}
     for layer, schemas, frames in (("bronze", BRONZE, {t: read_raw(spark, src, t)
                                                         for t in BRONZE}),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sqlcheck import assert_same_rows
 from strata.plans import gold, silver, warehouse
+from strata.plans.frames import DEFAULT_AS_OF
 from strata.sources.extracts import raw_path
 from strata.sources.schemas import LOAD_ORDER
 
@@ -27,7 +28,7 @@ def _table_rows(wh, layer, table):
 def test_run_stores_fifteen_tables_matching_the_builds(spark, small_dir):
     wh = _fresh(spark)
     summary = {(r.layer, r.table_name): r.rows
-               for r in warehouse.warehouse_run(wh, small_dir).collect()}
+               for r in warehouse.warehouse_run(wh, small_dir, DEFAULT_AS_OF).collect()}
     assert len(summary) == 15
     for layer, table in warehouse.RUN_ORDER:
         assert warehouse.read_table(wh, layer, table).count() == summary[(layer, table)]
@@ -57,9 +58,9 @@ def test_declared_tables_are_empty_and_typed(spark):
 
 def test_rerun_is_idempotent(spark, small_dir):
     wh = _fresh(spark)
-    first = sorted(tuple(r) for r in warehouse.warehouse_run(wh, small_dir).collect())
+    first = sorted(tuple(r) for r in warehouse.warehouse_run(wh, small_dir, DEFAULT_AS_OF).collect())
     tables = {step: _table_rows(wh, *step) for step in warehouse.RUN_ORDER}
-    second = sorted(tuple(r) for r in warehouse.warehouse_run(wh, small_dir).collect())
+    second = sorted(tuple(r) for r in warehouse.warehouse_run(wh, small_dir, DEFAULT_AS_OF).collect())
     assert first == second
     for step in warehouse.RUN_ORDER:
         assert _table_rows(wh, *step) == tables[step], step
@@ -102,10 +103,14 @@ def test_resume_redoes_only_unfinished_tables(spark, small_dir):
     sources = {t: raw_path(small_dir, t) for t in LOAD_ORDER}
     sources["erp_loc_a101"] = os.path.join(wh.root, "not-arrived.parquet")
     with pytest.raises(Exception):
-        warehouse.warehouse_run(wh, sources, run_id=run_id)
+        warehouse.warehouse_run(wh, sources, DEFAULT_AS_OF, run_id)
     kept = warehouse.current_locations(wh)[("bronze", "crm_cust_info")]
+    # Another run loads other customers before this one is taken up again.
+    warehouse._timed_load(wh, "other", "bronze", "crm_cust_info", 1,
+                          lambda: spark.read.parquet(kept).limit(3))
     summary = {(r.layer, r.table_name): r.rows
-               for r in warehouse.resume_warehouse_run(wh, run_id, small_dir).collect()}
+               for r in warehouse.resume_warehouse_run(wh, run_id, small_dir,
+                                                        DEFAULT_AS_OF).collect()}
     assert len(summary) == 15
     assert warehouse.current_locations(wh)[("bronze", "crm_cust_info")] == kept
     loads = warehouse.load_log(wh, run_id).filter(F.col("status") == "success")
@@ -114,7 +119,7 @@ def test_resume_redoes_only_unfinished_tables(spark, small_dir):
     assert all(n == 1 for n in per_table.values()) and len(per_table) == 15
     fresh = _fresh(spark, "u_")
     expected = {(r.layer, r.table_name): r.rows
-                for r in warehouse.warehouse_run(fresh, small_dir).collect()}
+                for r in warehouse.warehouse_run(fresh, small_dir, DEFAULT_AS_OF).collect()}
     assert summary == expected
 
 
@@ -177,7 +182,7 @@ def test_stored_aggregates_and_history(spark, small_dir):
     from strata.plans import analytics, history
     wh = _fresh(spark, "g_")
     run_id = warehouse.new_run_id()
-    warehouse.warehouse_run(wh, small_dir, run_id=run_id)
+    warehouse.warehouse_run(wh, small_dir, DEFAULT_AS_OF, run_id)
     result = {r.table_name: r.rows for r in warehouse.load_aggregates(wh, run_id).collect()}
     fact = warehouse.read_table(wh, "gold", "fact_sales")
     assert result["agg_sales_monthly"] == analytics.agg_sales_monthly(fact).count()
@@ -203,9 +208,9 @@ def test_lenient_silver_sales_quarantines_invalid_dates(spark, small_dir, tmp_pa
     run_id = warehouse.new_run_id()
     warehouse.load_bronze(wh, src, run_id)
     with pytest.raises(Exception):
-        warehouse.load_silver(wh, warehouse.DEFAULT_AS_OF, run_id)
+        warehouse.load_silver(wh, DEFAULT_AS_OF, run_id)
     out = {r.table_name: r.rows for r in
-           warehouse.load_silver_sales_quarantining_dates(wh, warehouse.DEFAULT_AS_OF, run_id)
+           warehouse.load_silver_sales_quarantining_dates(wh, DEFAULT_AS_OF, run_id)
            .collect()}
     assert out["quarantine_sales_dates"] == 1
     q = warehouse.read_table(wh, "silver", "quarantine_sales_dates").first()
@@ -240,7 +245,7 @@ def test_gold_views_switch_only_after_all_three_are_stored(spark, small_dir):
     wh = _fresh(spark, "s_")
     run_id = warehouse.new_run_id()
     warehouse.load_bronze(wh, small_dir, run_id)
-    warehouse.load_silver(wh, warehouse.DEFAULT_AS_OF, run_id)
+    warehouse.load_silver(wh, DEFAULT_AS_OF, run_id)
     warehouse.load_gold(wh, run_id)
     before = {t: spark.sql(f"SHOW CREATE TABLE s_gold.{t}").first()[0]
               for t in ("dim_customers", "fact_sales")}
@@ -263,3 +268,18 @@ def test_gold_views_switch_only_after_all_three_are_stored(spark, small_dir):
     after = {t: spark.sql(f"SHOW CREATE TABLE s_gold.{t}").first()[0]
              for t in ("dim_customers", "fact_sales")}
     assert all(before[t] != after[t] for t in before)
+
+
+def test_failed_fact_leaves_the_old_dimensions_and_fact_together(spark, small_dir, monkeypatch):
+    wh = _fresh(spark, "f_")
+    warehouse.warehouse_run(wh, small_dir, DEFAULT_AS_OF)
+    before = dict(wh.locations)
+
+    def fail(*args):
+        raise RuntimeError("no fact")
+
+    monkeypatch.setattr(gold, "fact_sales", fail)
+    with pytest.raises(RuntimeError):
+        warehouse.load_gold(wh, warehouse.new_run_id())
+    assert wh.locations == before
+    assert warehouse.init_warehouse(spark, wh.root, "f_").locations == before
