@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.columns import ranges, slices
+from strata.llm.columns import distinct, ranges, slices
 from strata.llm.packing import documents_to_encode
 from strata.llm.shingles import words
 
 COUNTERS = 1 << 16  # document frequencies are kept by word hash; words may share a counter
 RANK = 256  # dimensions of the latent space at most
 STEP = 16  # words between the starts of two windows; a window has two steps
+BLOCKS = 256  # windows projected at once
 CLOSE = 0.35  # cosine from which a window is compared word by word
 SIMILAR, SURE = 0.6, 0.85  # share of a passage's words in common, in order
 ANSWER = 0.5  # share of the answer's words that must be among them
@@ -35,7 +36,7 @@ def word_weights(docs: DataFrame) -> np.ndarray:
         for batch in slices(batches, "text"):
             hashes, offsets = words(batch["text"], signs=False)
             which = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-            total += np.bincount(np.unique(which * COUNTERS + _counter(hashes)) % COUNTERS,
+            total += np.bincount(distinct(which * COUNTERS + _counter(hashes)) % COUNTERS,
                                  minlength=COUNTERS)
             n += len(batch)
         used = np.flatnonzero(total)
@@ -85,7 +86,9 @@ class Passages:
                 return rows.T @ (rows @ basis)
 
             basis = np.linalg.qr(each.map(multiply).treeReduce(np.add))[0]
-        self.basis = basis
+        # Weighted vectors of the words; the last row stands for words the benchmark lacks.
+        self.vectors = np.append(basis * self.weights[_counter(self.vocabulary), None],
+                                 np.zeros((1, rank), np.float32), axis=0)
         self.latent = np.concatenate([self.rows(np.array([i])) @ basis
                                       for i in range(len(self.ids))])
 
@@ -101,29 +104,38 @@ class Passages:
             np.repeat(offsets[:-1], blocks)
         if not len(starts):
             return starts, starts, np.zeros(0)
-        ends = np.minimum(starts + 2 * STEP, np.repeat(offsets[1:], blocks))
-        weight = self.weights[_counter(hashes)]
+        stops = np.repeat(offsets[1:], blocks)
+        ends = np.minimum(starts + 2 * STEP, stops)
+        weight = self.weights[_counter(hashes)].astype(np.float64)
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        known = self.vocabulary[at] == hashes
-        energy = np.append(0, np.cumsum(weight.astype(np.float64) ** 2))
-        inside = np.append(0, np.cumsum(np.where(known, weight, 0).astype(np.float64) ** 2))
+        at[self.vocabulary[at] != hashes] = len(self.vocabulary)
+        energy = np.append(0, np.cumsum(weight ** 2))
+        inside = np.append(0, np.cumsum(np.where(at < len(self.vocabulary), weight, 0) ** 2))
         norm, own = energy[ends] - energy[starts], inside[ends] - inside[starts]
-        # From here on only words of the benchmark matter.
-        at, weight = at[known], weight[known, None]
-        before = np.append(0, np.cumsum(known))
-        first, lengths = before[starts], before[ends] - before[starts]
-        likely = np.flatnonzero((lengths > 0) & (own >= CLOSE ** 2 * np.maximum(norm, 1e-9)))
+        likely = (own > 0) & (own >= CLOSE ** 2 * norm)
         out = []
-        for part in np.array_split(likely, 1 + len(likely) // 2000):
+        for a in range(0, len(starts), BLOCKS):
+            part = np.flatnonzero(likely[a:a + BLOCKS])
             if len(part):
-                every = ranges(first[part], lengths[part])
-                sums = np.add.reduceat(self.basis[at[every]] * weight[every],
-                                       np.cumsum(lengths[part]) - lengths[part])
-                cosine = sums @ self.latent.T / np.sqrt(norm[part])[:, None]
+                # A window is its own step and the next one, unless its text ends before that.
+                steps = self._steps(at, starts[a:a + BLOCKS + 1], stops[a:a + BLOCKS + 1])
+                both = starts[a + part] + STEP < stops[a + part]
+                sums = steps[part]
+                sums[both] += steps[part[both] + 1]
+                cosine = sums @ self.latent.T / np.sqrt(norm[a + part])[:, None]
                 window, item = np.nonzero(cosine >= CLOSE)
-                out.append((starts[part][window], item, cosine[window, item]))
+                out.append((starts[a + part[window]], item, cosine[window, item]))
         return tuple(np.concatenate(x) for x in zip(*out)) if out else (starts[:0],) * 3
 
+    def _steps(self, at: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Sum of the word vectors of each step; few steps at once, so that they stay in cache."""
+        total = np.zeros((len(starts), self.vectors.shape[1]), np.float32)
+        for place in range(STEP):
+            word = at[np.minimum(starts + place, len(at) - 1)]
+            word[starts + place >= stops] = len(self.vocabulary)
+            total += self.vectors[word]
+        return total
+
     def common(self, item: int, text: np.ndarray) -> tuple[float, bool]:
         """Longest common subsequence as a share of the passage, and whether it has the answer."""
         passage, place = self.words[item], {}
