@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from strata.llm.columns import ranges, utf8
+from strata.llm.columns import distinct, ranges, utf8
 
 WIDTH = 5
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
@@ -86,4 +86,4 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """Each text's distinct shingle hashes, ascending."""
     hashes, offsets = shingles(texts)
-    return [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+    return [distinct(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
