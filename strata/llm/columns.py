@@ -20,7 +20,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
-           size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+           size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a text column holds about ``size`` bytes at most (one text at least)."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)

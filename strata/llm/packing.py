@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.columns import ranges, slices
-from strata.llm.encoding import TEXT_BYTES, encoder
+from strata.llm.encoding import encoder
 
-BLOCK_TOKENS = 8 << 20  # tokens that a task packs together; bounds its memory
+TEXT_BYTES = 4 << 20  # text encoded at once
+BLOCK_TOKENS = 4 << 20  # tokens that a task packs together; bounds its memory
 
 PACKED = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),

@@ -46,6 +46,13 @@ def _unpack(data: pa.Scalar, kind: type = np.int64) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(data.as_buffer()), kind)
 
 
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """All parts as one array; empties the list, so that they are not held twice."""
+    whole = np.concatenate(parts)
+    parts.clear()
+    return whole
+
+
 def selected_grams(data: np.ndarray, offsets: np.ndarray, length: int
                    ) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the grams that the strings of ``length`` bytes select.
@@ -79,21 +86,23 @@ def selected_grams(data: np.ndarray, offsets: np.ndarray, length: int
 def _shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """Positions of grams that two documents or more have, dealt by document."""
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size = ([], [], []), 0
         for batch in slices(batches, "text"):
             data, offsets = utf8(batch["text"])
             at, hashes = selected_grams(data, offsets, length)
             which = np.searchsorted(offsets, at, "right") - 1
-            held.append((batch["doc_id"].to_numpy()[which], at - offsets[which], hashes))
+            for column, part in zip(held, (batch["doc_id"].to_numpy()[which],
+                                           (at - offsets[which]).astype(np.int32), hashes)):
+                column.append(part)
             size += len(at)
             if size > 2 << 20:
                 yield deal(held)
-                held, size = [], 0
+                size = 0
         if size:
             yield deal(held)
 
-    def deal(held: list) -> pa.RecordBatch:
-        docs, at, hashes = (np.concatenate(x) for x in zip(*held))
+    def deal(held: tuple[list, list, list]) -> pa.RecordBatch:
+        docs, at, hashes = map(_joined, held)
         bucket = (hashes % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         found, starts = np.unique(bucket[order], return_index=True)
@@ -102,7 +111,8 @@ def _shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         return pa.record_batch({
             "bucket": pa.array(found, pa.int64()),
             "docs": pa.array([_pack(np.diff(docs[p], prepend=0)) for p in parts], pa.binary()),
-            "places": pa.array([_pack(np.diff(at[p], prepend=0)) for p in parts], pa.binary()),
+            "places": pa.array([_pack(np.diff(at[p].astype(np.int64), prepend=0))
+                                for p in parts], pa.binary()),
             "grams": pa.array([short[p].tobytes() for p in parts], pa.binary())})
 
     def share(table: pa.Table) -> pa.Table:
