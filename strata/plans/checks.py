@@ -191,11 +191,17 @@ def check_fact_row_inflation(sales: DataFrame, fact: DataFrame, customers: DataF
 
 def check_gender_conflicts(cust: DataFrame, demo: DataFrame) -> DataFrame:
     """Matched (CRM gender, ERP gender) pairs with their count and the
-    dimension's resolution; ERP gender is null for customers with no match."""
-    erp = demo.select(text.match_key("cid").alias("__key"), F.col("gen").alias("erp_gender"))
-    pairs = cust.select(F.col("cst_gender").alias("crm_gender"), "cst_key").join(
-        erp, text.match_key(F.col("cst_key")) == F.col("__key"), "left")
-    counted = pairs.groupBy("crm_gender", "erp_gender").agg(F.count(F.lit(1)).alias("pairs"))
+    dimension's resolution; ERP gender is null for customers with no match.
+
+    Rows are counted per key before the join, so repeated keys on both sides
+    are multiplied as numbers, not as rows."""
+    crm = cust.groupBy(text.match_key("cst_key").alias("__crm"),
+                       F.col("cst_gender").alias("crm_gender")).agg(F.count(F.lit(1)).alias("__n"))
+    erp = demo.groupBy(text.match_key("cid").alias("__erp"),
+                       F.col("gen").alias("erp_gender")).agg(F.count(F.lit(1)).alias("__m"))
+    counted = (crm.join(erp, F.col("__crm") == F.col("__erp"), "left")
+               .groupBy("crm_gender", "erp_gender")
+               .agg(F.sum(F.col("__n") * F.coalesce("__m", F.lit(1))).alias("pairs")))
     return counted.withColumn("resolved", text.prefer_first(["crm_gender", "erp_gender"]))
 
 

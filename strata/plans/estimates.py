@@ -7,7 +7,7 @@ shuffle and a hot product or month adds no skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.plans.silver import SILVER_CTES
@@ -49,20 +49,31 @@ def sales_outlier_fences(sales: DataFrame, factor: float = FENCE_FACTOR) -> Data
     """Lines whose amount lies outside their product's interquartile fences.
 
     Quartiles are exact, interpolated linearly at position p(n-1) of the
-    sorted amounts; Spark's ``percentile`` keeps a count per distinct value,
-    merged across tasks, so a product with a tenth of the lines is summarised
-    where its rows are.  The fence table, one row per product, is
-    materialised and broadcast when small.
+    sorted amounts.  They are found in the running row counts of each product's
+    distinct amounts, a window that can spill, so a product with a tenth of the
+    lines needs no more memory than others.  The fence table has one row per
+    product.
     """
     rows = sales.filter(F.col("sls_sales").isNotNull() & F.col("sls_prd_key").isNotNull())
-    quart = F.percentile(F.col("sls_sales"), [0.25, 0.75])
-    fences = (rows.groupBy(F.col("sls_prd_key").alias("__pk")).agg(quart.alias("__q"))
+    product = Window.partitionBy("__pk")
+    counts = (rows.groupBy(F.col("sls_prd_key").alias("__pk"), F.col("sls_sales").alias("__v"))
+              .agg(F.count(F.lit(1)).alias("__n"))
+              .withColumn("__upto", F.sum("__n").over(product.orderBy("__v")))
+              .withColumn("__last", F.sum("__n").over(product) - 1))
+
+    def quartile(share: float) -> Column:
+        at = F.col("__last") * share
+        low, high = (F.min(F.when(F.col("__upto") > edge, F.col("__v")))
+                     for edge in (F.floor(at), F.ceil(at)))
+        part = F.max(at - F.floor(at))
+        return low * (1 - part) + high * part
+
+    fences = (counts.groupBy("__pk").agg(quartile(0.25).alias("__q1"), quartile(0.75).alias("__q3"))
               .select("__pk",
-                      (F.col("__q")[0] - factor * (F.col("__q")[1] - F.col("__q")[0]))
+                      (F.col("__q1") - factor * (F.col("__q3") - F.col("__q1")))
                       .alias("lower_fence"),
-                      (F.col("__q")[1] + factor * (F.col("__q")[1] - F.col("__q")[0]))
-                      .alias("upper_fence"))
-              .checkpoint(eager=True))
+                      (F.col("__q3") + factor * (F.col("__q3") - F.col("__q1")))
+                      .alias("upper_fence")))
     flagged = rows.join(fences, F.col("sls_prd_key") == F.col("__pk"), "inner").filter(
         (F.col("sls_sales") < F.col("lower_fence")) | (F.col("sls_sales") > F.col("upper_fence")))
     return flagged.select("sls_ord_num", "sls_prd_key", "sls_sales", "lower_fence", "upper_fence")

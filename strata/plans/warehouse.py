@@ -111,12 +111,14 @@ def init_warehouse(spark: SparkSession, root: str, prefix: str = "",
     return wh
 
 
-def declare_tables(wh: Warehouse, layer: str, run_id: str = "declare") -> None:
-    """Give every table of a layer an empty, typed version if it has none."""
+def declare_tables(wh: Warehouse, layer: str, run_id: str = "declare",
+                   recreate: bool = False) -> None:
+    """Give every table of a layer an empty, typed version if it has none, or
+    with ``recreate`` in any case; earlier versions stay in storage."""
     schemas = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}[layer]
     existing = current_locations(wh)
     for order, (table, schema) in enumerate(schemas.items(), start=1):
-        if (layer, table) not in existing:
+        if recreate or (layer, table) not in existing:
             _timed_load(wh, run_id, layer, table, order,
                         lambda s=schema: wh.spark.createDataFrame([], s))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from strata.sources.schemas import BRONZE, SALES_CHANGES, widths
 
@@ -12,18 +12,30 @@ from strata.sources.schemas import BRONZE, SALES_CHANGES, widths
 def bind_by_position(df: DataFrame, schema: StructType) -> DataFrame:
     """Give a frame the declared names and types, column by column in order.
 
-    Extracts bind by position, not by header name.  Casts are ANSI casts, so
-    a value that does not convert fails the job instead of turning null.
+    Extracts bind by position, not by header name.  A value that does not
+    convert fails the job instead of turning null, whether or not the session
+    is in ANSI mode.
     """
     if len(df.columns) != len(schema.fields):
         raise ValueError(
             f"extract has {len(df.columns)} columns, the declared schema {len(schema.fields)}")
     return df.select([
-        F.col(f"`{src}`").cast(field.dataType).alias(field.name, metadata=field.metadata)
-        for src, field in zip(df.columns, schema.fields)
+        _converted(src, field).alias(field.name, metadata=field.metadata)
+        for src, field in zip(df.schema.fields, schema.fields)
     ])
 
 
+def _converted(source: StructField, target: StructField) -> Column:
+    value = F.col(f"`{source.name}`")
+    if source.dataType == target.dataType:
+        return value
+    message = F.concat(F.lit(f"{target.name}: not a {target.dataType.simpleString()}: "),
+                       value.cast("string"))
+    converted = value.try_cast(target.dataType)
+    return F.when(value.isNotNull() & converted.isNull(), F.raise_error(message)).otherwise(
+        converted)
+
+
 def width_guard(column: Column, name: str, width: int, table: str) -> Column:
     """The column itself, or a job failure when a value is longer than ``width``."""
     message = F.concat(
