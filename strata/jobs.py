@@ -389,6 +389,12 @@ def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_heavy_products(_silver(spark, data_dir, "crm_sales_details"))
 
 
+def reconcile_sales_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps from the raw sales total to the fact's total."""
+    fr = _frames(spark, data_dir, DEFAULT_AS_OF)
+    return checks.reconcile_sales_total(fr.raw("crm_sales_details"), fr.fact_sales())
+
+
 # --- stored warehouse -----------------------------------------------------------------
 # Each of these builds a new warehouse in its own folder under the session's
 # checkpoint directory and reports what it stored.
@@ -443,3 +449,13 @@ def publish_gold_views(spark: SparkSession, data_dir: str,
     warehouse.load_silver(wh, as_of, run_id)
     warehouse.load_gold(wh, run_id)
     return warehouse.publish_gold_views(wh)
+
+
+def declare_tables(spark: SparkSession, data_dir: str, layer: str = "silver",
+                   as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Fill a warehouse, recreate one layer's tables without rows, and describe
+    every bronze and silver column."""
+    wh = new_warehouse(spark)
+    warehouse.warehouse_run(wh, data_dir, as_of)
+    warehouse.declare_tables(wh, layer, recreate=True)
+    return warehouse.describe_tables(wh)

@@ -12,10 +12,10 @@ from collections.abc import Callable, Mapping
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import dates, text
+from strata.functions import amounts, dates, text
 from strata.operators import joins, quality
 from strata.plans.gold import CUSTOMER_COLUMNS, FACT_COLUMNS, GOLD_CTES, PRODUCT_COLUMNS
 from strata.plans.silver import AS_OF_SQL, SILVER_CTES
@@ -205,6 +205,45 @@ def check_gender_conflicts(cust: DataFrame, demo: DataFrame) -> DataFrame:
     return counted.withColumn("resolved", text.prefer_first(["crm_gender", "erp_gender"]))
 
 
+# Steps from the raw sales total to the fact's, in report order.
+TOTAL_COMPONENTS = ("raw total", "missing amount", "non-positive amount", "inconsistent amount",
+                    "clean total", "repeated dimension rows", "fact total")
+
+
+def reconcile_sales_total(bronze_sales: DataFrame, fact: DataFrame) -> DataFrame:
+    """How the raw sales total becomes the fact's: one row per component.
+
+    Repaired lines are split by what was wrong with the raw amount, with the
+    amount that the repair added; dimension rows with the same key add the rest.
+    Either table is scanned once and aggregated before anything is shuffled.
+    """
+    raw = F.col("sls_sales").cast("long")
+    clean = amounts.repaired_amount("sls_sales", "sls_quantity", "sls_price").cast("long")
+    added = F.coalesce(clean, F.lit(0)) - F.coalesce(raw, F.lit(0))
+    changed = ~raw.eqNullSafe(clean)
+    always = F.lit(True)
+    parts = [(1, always, raw, 1), (2, changed & raw.isNull(), added, 1),
+             (3, changed & (raw <= 0), added, 1), (4, changed & (raw > 0), added, 1),
+             (5, always, clean, 1), (6, always, clean, -1)]
+    # The sixth component is the fact's total less the clean one: both add to its row.
+    both = _totals(bronze_sales, parts).unionByName(
+        _totals(fact, [(n, always, F.col("sales").cast("long"), 1) for n in (6, 7)]))
+    names = F.array(*map(F.lit, TOTAL_COMPONENTS))
+    return (both.groupBy("position").agg(F.sum("lines").alias("lines"),
+                                         F.sum("amount").alias("amount"))
+            .select("position", F.element_at(names, F.col("position")).alias("component"),
+                    "lines", "amount"))
+
+
+def _totals(df: DataFrame, parts: list[tuple[int, Column, Column, int]]) -> DataFrame:
+    """A row (position, lines, amount) for each (position, condition, amount, sign)."""
+    sums = df.agg(*[F.struct(
+        F.lit(position).alias("position"), (sign * F.count(F.when(where, 1))).alias("lines"),
+        (sign * F.coalesce(F.sum(F.when(where, amount)), F.lit(0))).alias("amount"))
+        .alias(f"__t{i}") for i, (position, where, amount, sign) in enumerate(parts)])
+    return sums.select(F.explode(F.array(*sums.columns)).alias("t")).select("t.*")
+
+
 # Reasons a sales line finds no dimension row, in report order.
 UNKNOWN_KEY_REASONS = ("null customer id", "unknown customer id", "null product number",
                        "unknown product number")

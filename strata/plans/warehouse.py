@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -48,6 +48,7 @@ from strata.sources.schemas import (
     MARKS,
     SALES_COLUMNS,
     SILVER,
+    widths,
 )
 
 LAYERS = ("bronze", "silver", "gold")
@@ -123,6 +124,21 @@ def declare_tables(wh: Warehouse, layer: str, run_id: str = "declare",
                         lambda s=schema: wh.spark.createDataFrame([], s))
 
 
+def describe_tables(wh: Warehouse, layers: Sequence[str] = ("bronze", "silver")) -> DataFrame:
+    """Every column of the layers' stored tables: its place, type and declared
+    text width, with the table's row count."""
+    found = []
+    for layer in layers:
+        for table, schema in {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}[layer].items():
+            stored, limits = read_table(wh, layer, table), widths(schema)
+            rows = stored.count()
+            found += [(layer, table, i, f.name, f.dataType.simpleString(), limits.get(f.name), rows)
+                      for i, f in enumerate(stored.schema.fields, start=1)]
+    return wh.spark.createDataFrame(
+        found, "layer string, table_name string, position int, column_name string, "
+               "data_type string, width int, table_rows bigint")
+
+
 def publish_view(wh: Warehouse, layer: str, table: str, location: str,
                  columns: list[str] | None = None) -> None:
     """Point a layer's view at a stored version, in one catalog change."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from strata import jobs
 from strata.plans import analytics, checks, estimates
 from strata.sources.extracts import bind_by_position
 from strata.sources.schemas import BRONZE
@@ -40,6 +41,19 @@ def test_gender_pairs_multiply_repeated_keys(spark):
                      ("n/a", None, 1)}
 
 
+def test_total_is_reconciled_by_what_was_repaired(spark):
+    raw = spark.createDataFrame(
+        [(10, 2, 5), (None, 2, 4), (-6, 3, 2), (0, None, 2), (9, 2, 4), (None, None, 1)],
+        "sls_sales int, sls_quantity int, sls_price int")  # clean: 10, 8, 6, null, 8, null
+    fact = spark.createDataFrame([(10,), (10,), (8,), (6,), (None,), (8,), (None,)], "sales int")
+    assert rows(checks.reconcile_sales_total(raw, fact)) == [
+        (1, "raw total", 6, 13), (2, "missing amount", 1, 8), (3, "non-positive amount", 2, 12),
+        (4, "inconsistent amount", 1, -1), (5, "clean total", 6, 32),
+        (6, "repeated dimension rows", 1, 10), (7, "fact total", 7, 42)]
+    none = checks.reconcile_sales_total(raw.limit(0), fact.limit(0))
+    assert {(r["lines"], r["amount"]) for r in none.collect()} == {(0, 0)}
+
+
 def test_fences_of_interpolated_quartiles(spark):
     sales = spark.createDataFrame(
         [("O", "P", amount) for amount in (1, 2, 3, 4, 5, 100)] + [("O", "Q", 7), ("O", "Q", None)],
@@ -71,3 +85,13 @@ def test_values_that_do_not_convert_fail_in_any_mode(spark, ansi):
             bind_by_position(bad, schema).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_recreated_layer_is_empty_and_the_rest_is_kept(spark, small_dir):
+    found = jobs.declare_tables(spark, small_dir).collect()
+    counts = {(r["layer"], r["table_name"]): r["table_rows"] for r in found}
+    assert len(counts) == 12
+    assert all((n == 0) == (layer == "silver") for (layer, _), n in counts.items())
+    widths = {(r["layer"], r["column_name"]): r["width"] for r in found}
+    assert widths["bronze", "prd_nm"] == 255 and widths["silver", "prd_nm"] == 50
+    assert widths["silver", "prd_cost"] is None
