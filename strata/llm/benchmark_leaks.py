@@ -1,9 +1,10 @@
 """Benchmark passages inside training documents, also when reworded.
 
-Latent semantic retrieval: the benchmark's TF-IDF passages are reduced by a
-distributed randomised SVD, every window of every document is projected into
-that space, and windows close to a passage by cosine are compared with it word
-by word. A leak needs a long common subsequence, and unless that is nearly the
+Latent semantic retrieval: the benchmark's TF-IDF passages are reduced by
+randomised SVDs, every window of every document is projected into their spaces,
+and windows close to a passage by cosine are compared with it word by word. A
+space has as many dimensions as passages, so cosines are those of the full
+vectors however large the benchmark is. A leak needs a long common subsequence, and unless that is nearly the
 whole passage, also the passage's answer.
 """
 
@@ -21,7 +22,7 @@ from strata.llm.packing import documents_to_encode
 from strata.llm.shingles import words
 
 COUNTERS = 1 << 16  # document frequencies are kept by word hash; words may share a counter
-RANK = 256  # dimensions of the latent space at most
+RANK = 256  # passages that share a latent space, and its dimensions, at most
 STEP = 16  # words between the starts of two windows; a window has two steps
 BLOCKS = 256  # windows projected at once
 CLOSE = 0.35  # cosine from which a window is compared word by word
@@ -55,7 +56,7 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
 
 
 class Passages:
-    """Benchmark passages with their latent vectors; small enough for every task."""
+    """Up to ``RANK`` benchmark passages with their latent vectors."""
 
     def __init__(self, items: list[tuple[int, str, str]], weights: np.ndarray):
         self.ids = [item for item, _, _ in items]
@@ -65,45 +66,39 @@ class Passages:
         answers, ends = words(pa.array([answer for _, _, answer in items], pa.string()), False)
         self.answers = [set(answers[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])]
         self.vocabulary = np.unique(hashes)
+        self._fit()
 
-    def rows(self, part: np.ndarray) -> np.ndarray:
-        """Unit TF-IDF vectors of some passages, over the benchmark's own words."""
-        out = np.zeros((len(part), len(self.vocabulary)), np.float32)
-        for row, i in zip(out, part):
-            np.add.at(row, np.searchsorted(self.vocabulary, self.words[i]),
-                      self.weights[_counter(self.words[i])])
+    def _rows(self) -> np.ndarray:
+        """Unit TF-IDF vectors of the passages, over their own words."""
+        out = np.zeros((len(self.ids), len(self.vocabulary)), np.float32)
+        for row, found in zip(out, self.words):
+            np.add.at(row, np.searchsorted(self.vocabulary, found), self.weights[_counter(found)])
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
-    def fit(self, spark, parts: int) -> None:
-        """Randomised SVD: the passages' dominant directions from sums over their parts."""
-        rank = min(RANK, len(self.ids), len(self.vocabulary))
+    def _fit(self) -> None:
+        """Randomised SVD that keeps every direction of the passages."""
+        rows, rank = self._rows(), min(len(self.ids), len(self.vocabulary))
         basis = np.random.default_rng(5).standard_normal(
             (len(self.vocabulary), rank)).astype(np.float32)
-        each = spark.sparkContext.parallelize(range(parts), parts)
         for _ in range(3):  # power iterations
-            def multiply(part: int, basis: np.ndarray = basis) -> np.ndarray:
-                rows = self.rows(np.arange(part, len(self.ids), parts))
-                return rows.T @ (rows @ basis)
-
-            basis = np.linalg.qr(each.map(multiply).treeReduce(np.add))[0]
-        # Weighted vectors of the words; the last row stands for words the benchmark lacks.
+            basis = np.linalg.qr(rows.T @ (rows @ basis))[0]
+        # Weighted vectors of the words; the last row stands for words the passages lack.
         self.vectors = np.append(basis * self.weights[_counter(self.vocabulary), None],
                                  np.zeros((1, rank), np.float32), axis=0)
-        self.latent = np.concatenate([self.rows(np.array([i])) @ basis
-                                      for i in range(len(self.ids))])
+        self.latent = rows @ basis
 
     def candidates(self, hashes: np.ndarray, offsets: np.ndarray
                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, passage and cosine of windows of the given texts that are close to one.
 
         The cosine can't exceed the share of a window's weight that lies in
-        words of the benchmark, so only windows with enough of it are projected.
+        words of the passages, so only windows with enough of it are projected.
         """
         blocks = -(-np.diff(offsets) // STEP)
         starts = ranges(np.zeros(len(blocks), np.int64), blocks) * STEP + \
             np.repeat(offsets[:-1], blocks)
-        if not len(starts):
-            return starts, starts, np.zeros(0)
+        if not len(starts) or not len(self.vocabulary):
+            return starts[:0], starts[:0], np.zeros(0)
         stops = np.repeat(offsets[1:], blocks)
         ends = np.minimum(starts + 2 * STEP, stops)
         weight = self.weights[_counter(hashes)].astype(np.float64)
@@ -172,28 +167,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     columns = "doc_id long, item_id long, common double, cosine double"
     if not items:
         return spark.createDataFrame([], columns)
-    passages = Passages(items, word_weights(docs))
-    passages.fit(spark, parts=1 + len(items) // 500)
-    shared = spark.sparkContext.broadcast(passages)
+    weights = word_weights(docs)
+    parts = [items[i:i + RANK] for i in range(0, len(items), RANK)]
+    shared = spark.sparkContext.broadcast(
+        spark.sparkContext.parallelize(parts, len(parts))
+        .map(lambda part: Passages(part, weights)).collect())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = shared.value
         for batch in slices(batches, "text"):
             hashes, offsets = words(batch["text"], signs=False)
-            ids, best = batch["doc_id"].to_pylist(), {}
-            starts, found, cosines = passages.candidates(hashes, offsets)
-            which = np.searchsorted(offsets, starts, "right") - 1
-            for start, item, cosine, doc in zip(starts.tolist(), found.tolist(), cosines.tolist(),
-                                                which.tolist()):
-                reach = len(passages.words[item]) * 5 // 4
-                text = hashes[max(offsets[doc], start + STEP - reach):
-                              min(offsets[doc + 1], start + STEP + reach)]
-                common, answered = passages.common(item, text)
-                if common >= SURE or (common >= SIMILAR and answered):
-                    best[doc, item] = max(best.get((doc, item), (0, 0)), (common, cosine))
-            rows = [(ids[doc], passages.ids[item], *value) for (doc, item), value in best.items()]
-            yield pa.record_batch([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(
-                (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
-                names=["doc_id", "item_id", "common", "cosine"])
+            for passages in shared.value:
+                yield compare(passages, batch["doc_id"].to_pylist(), hashes, offsets)
+
+    def compare(passages: Passages, ids: list[int], hashes: np.ndarray,
+                offsets: np.ndarray) -> pa.RecordBatch:
+        best = {}
+        starts, found, cosines = passages.candidates(hashes, offsets)
+        which = np.searchsorted(offsets, starts, "right") - 1
+        for start, item, cosine, doc in zip(starts.tolist(), found.tolist(), cosines.tolist(),
+                                            which.tolist()):
+            reach = len(passages.words[item]) * 5 // 4
+            text = hashes[max(offsets[doc], start + STEP - reach):
+                          min(offsets[doc + 1], start + STEP + reach)]
+            common, answered = passages.common(item, text)
+            if common >= SURE or (common >= SIMILAR and answered):
+                best[doc, item] = max(best.get((doc, item), (0, 0)), (common, cosine))
+        rows = [(ids[doc], passages.ids[item], *value) for (doc, item), value in best.items()]
+        return pa.record_batch([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(
+            (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
+            names=["doc_id", "item_id", "common", "cosine"])
 
     return docs.mapInArrow(search, columns)
