@@ -26,9 +26,9 @@ from strata.session import scratch_folder
 
 SIMILAR = 75  # percent of the union that the intersection must reach
 SIDE, ROWS = 16, 3  # tuples in either collection, minhashes in a tuple
-#: A pair is checked exactly if this share of its minhashes agree: three standard
-#: deviations below the threshold.
-LIKELY = 0.62
+#: A pair is checked exactly if this share of its minhashes agree. That is more than five
+#: standard deviations below the threshold, so next to no link is lost here.
+LIKELY = 0.5
 CHUNK = 1000  # documents of either side that a task compares with each other at once
 
 _MULTIPLY = np.random.default_rng(11).integers(1, 1 << 63, 2 * SIDE * ROWS, np.uint64) | \
