@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (benchmark_leaks, fingerprints, language, licences, near_duplicates,
-                        packing, repeated_passages, token_counts, token_files, web_pages)
+                        packing, quality_rules, repeated_passages, token_counts, token_files,
+                        web_pages)
 from strata.session import scratch_folder
 
 END_ID = 2
@@ -120,3 +121,8 @@ def benchmark_leaks_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a passage of the benchmark."""
     return benchmark_leaks.find_leaks(_table(spark, folder, "documents"),
                                       _table(spark, folder, "benchmark"))
+
+
+def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge all documents by what is usual for their language and source."""
+    return quality_rules.apply_rules(_table(spark, folder, "documents"))
