@@ -18,31 +18,42 @@ from strata.session import scratch_folder
 END_ID = 2
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose ``doc_id`` isn't among ``ids``.
+
+    The ids are stored first: knowing their size, Spark shuffles the texts only
+    where the ids are too many to be sent to every task.
+    """
+    stored = scratch_folder(docs.sparkSession, "ids")
+    ids.select("doc_id").write.parquet(stored)
+    return docs.join(docs.sparkSession.read.parquet(stored), "doc_id", "left_anti")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told."""
-    found = language.identify_languages(docs, language.language_dictionaries(docs))
-    return docs.join(found.where("rejected").select("doc_id"), "doc_id", "left_anti")
+    return language.in_known_languages(docs, language.language_dictionaries(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    found = near_duplicates.near_duplicates(docs)
-    return docs.join(found.where("kept").select("doc_id"), "doc_id", "left_semi")
+    return without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; a document may end up empty."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = repeated_passages.without_repeated_passages(docs, carry=others, split_characters=False)
+    own = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("own")
+    cut = repeated_passages.without_repeated_passages(
+        docs.select("doc_id", "text", own), carry=("own",), split_characters=False)
     text = F.col("kept").cast("string")
-    return cut.withColumns({"text": text, "n_chars": F.char_length(text).cast("long")}).select(
-        *docs.columns)
+    new = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return cut.select(*((new[c] if c in new else F.col(f"own.`{c}`")).alias(c)
+                        for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark passage."""
     leaks = benchmark_leaks.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    return without(docs, leaks.select("doc_id").distinct())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -87,6 +87,14 @@ class LanguageEncoder:
         return best, 1 - sizes[best] / second if second else 1.0, len(data)
 
 
+def _judged(batch: pa.RecordBatch, encoder: LanguageEncoder, narrow: float, enough: int) -> tuple:
+    """Language, margin and rejection of each text. A margin counts only if there was a choice."""
+    lang, score, size = zip(*map(encoder.predict, batch["text"].to_pylist()))
+    choice = len(encoder.encoders) > 1
+    return lang, score, [not n or (choice and n >= enough and s <= narrow)
+                         for s, n in zip(score, size)]
+
+
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes],
                        narrow: float = 0.005, enough: int = 200) -> DataFrame:
     """Language of every whole text: ``doc_id``, ``lang_pred``, ``score``, ``rejected``.
@@ -94,13 +102,13 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes],
     ``score`` is the margin of the best language, 0 to 1. A text is rejected if
     it has no letters, or if it has ``enough`` bytes of them and still no
     language wins by more than the share ``narrow``; less text than that can't
-    be held against a document. A null text has no letters.
+    be held against a document, nor can a lack of languages to compare. A null
+    text has no letters.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = LanguageEncoder(dictionaries)
         for batch in slices(batches, "text"):
-            lang, score, size = zip(*map(encoder.predict, batch["text"].to_pylist()))
-            rejected = [not n or (n >= enough and s <= narrow) for s, n in zip(score, size)]
+            lang, score, rejected = _judged(batch, encoder, narrow, enough)
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": pa.array(lang),
                                    "score": pa.array(score), "rejected": pa.array(rejected)})
 
@@ -108,6 +116,21 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes],
         predict, "doc_id long, lang_pred string, score double, rejected boolean")
 
 
+def in_known_languages(docs: DataFrame, dictionaries: dict[str, bytes],
+                       narrow: float = 0.005, enough: int = 200) -> DataFrame:
+    """The documents that ``identify_languages`` doesn't reject, with all their columns.
+
+    Rows are filtered as they are read, so no text is shuffled.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = LanguageEncoder(dictionaries)
+        for batch in slices(batches, "text"):
+            rejected = _judged(batch, encoder, narrow, enough)[2]
+            yield batch.filter(pa.array([not r for r in rejected]))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A fixed quarter of all documents that no language model learns from."""
     return F.crc32(doc_id.cast("string")) % 4 == 2
