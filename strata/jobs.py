@@ -10,11 +10,21 @@ the same tables; pass the real run time in production.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import analytics, checks, estimates, feed, history, warehouse
+from strata.plans import (
+    analytics,
+    checks,
+    estimates,
+    feed,
+    gold,
+    history,
+    registry,
+    upkeep,
+    warehouse,
+)
 from strata.plans.frames import DEFAULT_AS_OF, WarehouseFrames
 from strata.plans.silver import SILVER_BUILDS
 from strata.session import scratch_folder
@@ -459,3 +469,48 @@ def declare_tables(spark: SparkSession, data_dir: str, layer: str = "silver",
     warehouse.warehouse_run(wh, data_dir, as_of)
     warehouse.declare_tables(wh, layer, recreate=True)
     return warehouse.describe_tables(wh)
+
+
+# --- upkeep of a stored warehouse -----------------------------------------------------
+# These load a warehouse of their own first, in databases named trial_*.
+
+def _loaded_warehouse(spark: SparkSession, data_dir: str, as_of: datetime) -> warehouse.Warehouse:
+    """A warehouse after a whole run, with its aggregates and customer history stored."""
+    wh, run_id = new_warehouse(spark, "trial_"), warehouse.new_run_id()
+    warehouse.warehouse_run(wh, data_dir, as_of, run_id)
+    warehouse.load_aggregates(wh, run_id)
+    warehouse.load_customer_history(wh, run_id)
+    return wh
+
+
+def refresh_warehouse_from_changes(spark: SparkSession, data_dir: str,
+                                   as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The sales fact after the change feed has passed through a loaded warehouse."""
+    wh = _loaded_warehouse(spark, data_dir, as_of)
+    upkeep.refresh_from_changes(wh, read_raw(spark, data_dir, "crm_sales_changes"), as_of)
+    named = gold.with_natural_keys(*(warehouse.read_table(wh, "gold", t) for t in
+                                     ("fact_sales", "dim_customers", "dim_products")))
+    return named.select("order_number", "product_number", "customer_id", "order_date",
+                        "shipping_date", "due_date", "sales", "quantity", "price")
+
+
+def scd1_customer_dimension(spark: SparkSession, data_dir: str,
+                            first_until: date = date(2020, 12, 31),
+                            as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The customer registry after two loads: customers created up to a date, then all."""
+    wh, run_id = new_warehouse(spark, "trial_"), warehouse.new_run_id()
+    people = read_raw(spark, data_dir, "crm_cust_info")
+    others = [SILVER_BUILDS[t](read_raw(spark, data_dir, t), as_of)
+              for t in ("erp_cust_az12", "erp_loc_a101")]
+    for load, part in enumerate((people.where(people.cst_create_date <= first_until), people), 1):
+        clean = SILVER_BUILDS["crm_cust_info"](part, as_of)
+        registry.load_registry(wh, gold.customer_rows(clean, *others), load, run_id)
+    return warehouse.read_table(wh, "gold", registry.TABLE)
+
+
+def erase_customers(spark: SparkSession, data_dir: str, who: str = "abs(cst_id) % 10 = 7",
+                    as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Erase the customers that a condition on ``cst_id`` names from a loaded warehouse."""
+    wh = _loaded_warehouse(spark, data_dir, as_of)
+    ids = warehouse.read_table(wh, "bronze", "crm_cust_info").where(who)
+    return upkeep.erase_customers(wh, ids, as_of)

@@ -118,6 +118,13 @@ def fact_lines(sales: DataFrame, customers: DataFrame, products: DataFrame,
         *customer_cols, *product_cols)
 
 
+def with_natural_keys(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The fact with the customer id and product number that its surrogate keys name."""
+    named = with_dimension(with_dimension(fact, customers, "customer_key", ["customer_id"]),
+                           products, "product_key", ["product_number"])
+    return named.select("order_number", "product_number", "customer_id", *FACT_COLUMNS[3:])
+
+
 def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sales fact: every silver sales line with both surrogate keys."""
     return fact_lines(sales, customers, products)

@@ -4,6 +4,7 @@ Layout under the warehouse root::
 
     <root>/<layer>/<table>/v=<run id>-<stamp>/   one folder per table load
     <root>/_meta/load_log/                       append-only load log
+    <root>/_meta/switches/                       tables that were replaced together
     <root>/_meta/check_history/                  append-only check results
 
 A full refresh writes a new version folder and only then repoints the
@@ -13,19 +14,23 @@ a missing table.  The load log row written after each success is the durable
 record of the current version: a new session re-registers the views from it,
 and a resumed run reads from it which tables its run already finished.
 
-Old versions are kept; removing them is a retention decision for the
-operator, not something a load does.
+Tables that refer to each other (the gold dimensions and the fact) are stored
+first and then replaced together, by one row of the switches table. Until it
+is written, every reader and every new session sees the old ones.
+
+A load keeps old versions; ``strata.plans.upkeep`` removes those that nobody
+needs.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
@@ -48,6 +53,7 @@ from strata.sources.schemas import (
     MARKS,
     SALES_COLUMNS,
     SILVER,
+    SWITCHES,
     widths,
 )
 
@@ -56,6 +62,13 @@ LAYERS = ("bronze", "silver", "gold")
 RUN_ORDER = tuple([("bronze", t) for t in LOAD_ORDER] + [("silver", t) for t in LOAD_ORDER]
                   + [("gold", t) for t in GOLD_TABLES])
 
+# The silver tables that each gold table is built from.
+GOLD_SOURCES = {
+    "dim_customers": ("crm_cust_info", "erp_cust_az12", "erp_loc_a101"),
+    "dim_products": ("crm_prd_info", "erp_px_cat_g1v2"),
+    "fact_sales": LOAD_ORDER,
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -67,6 +80,8 @@ class Warehouse:
     # (layer, table) -> current location, as recorded in the load log; kept
     # here so that reading a table within a run needs no log scan.
     locations: dict = field(default_factory=dict, compare=False, repr=False)
+    # The versions that this handle wrote; no others may be deleted through it.
+    written: set = field(default_factory=set, compare=False, repr=False)
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -81,6 +96,10 @@ class Warehouse:
     def log_path(self) -> str:
         return f"{self.root.rstrip('/')}/_meta/load_log"
 
+    @property
+    def switches_path(self) -> str:
+        return f"{self.root.rstrip('/')}/_meta/switches"
+
     @property
     def check_history_path(self) -> str:
         return f"{self.root.rstrip('/')}/_meta/check_history"
@@ -104,6 +123,7 @@ def init_warehouse(spark: SparkSession, root: str, prefix: str = "",
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {wh.database(layer)}")
     # The log tables exist from the start, so reading them never fails.
     spark.createDataFrame([], LOAD_LOG).write.mode("append").parquet(wh.log_path)
+    spark.createDataFrame([], SWITCHES).write.mode("append").parquet(wh.switches_path)
     spark.createDataFrame([], CHECK_HISTORY).write.mode("append").parquet(wh.check_history_path)
     spark.createDataFrame([], MARKS).write.mode("append").parquet(wh.marks_path)
     wh.locations.update(logged_locations(wh))
@@ -117,11 +137,12 @@ def declare_tables(wh: Warehouse, layer: str, run_id: str = "declare",
     """Give every table of a layer an empty, typed version if it has none, or
     with ``recreate`` in any case; earlier versions stay in storage."""
     schemas = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}[layer]
-    existing = current_locations(wh)
+    existing, stored = current_locations(wh), {}
     for order, (table, schema) in enumerate(schemas.items(), start=1):
         if recreate or (layer, table) not in existing:
             _timed_load(wh, run_id, layer, table, order,
-                        lambda s=schema: wh.spark.createDataFrame([], s))
+                        lambda s=schema: wh.spark.createDataFrame([], s), stored)
+    switch(wh, run_id, stored)
 
 
 def describe_tables(wh: Warehouse, layers: Sequence[str] = ("bronze", "silver")) -> DataFrame:
@@ -167,6 +188,7 @@ def full_refresh(wh: Warehouse, layer: str, table: str, df: DataFrame,
     location = wh.version_path(layer, table, version)
     obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
+    wh.written.add(location)
     rows = int(obs.get["rows"])
     if publish:
         publish_view(wh, layer, table, location)
@@ -203,26 +225,50 @@ def current_locations(wh: Warehouse) -> dict[tuple[str, str], str]:
     return dict(wh.locations)
 
 
-def logged_locations(wh: Warehouse, run_id: str | None = None) -> dict[tuple[str, str], str]:
-    """(layer, table) -> location of the latest successful load, read from
-    the stored log, or of the latest one of a run.  The three core gold tables
-    count only together: the fact's keys refer to the dimensions of its own
-    run, so a run that stored some of them changes none.  One row per table
-    reaches the driver: a small, bounded result."""
-    log = read_log(wh).filter(F.col("status") == "success")
-    if run_id is not None:
-        log = log.filter(F.col("run_id") == run_id)
-    else:
-        core = (F.col("layer") == "gold") & F.col("table_name").isin(*GOLD_TABLES)
-        whole = (log.filter(core).groupBy("run_id")
-                 .agg(F.max("start_time").alias("t"), F.countDistinct("table_name").alias("n"))
-                 .filter(F.col("n") == len(GOLD_TABLES)).orderBy(F.desc("t")).first())
-        log = log.filter(~core | (F.col("run_id") == (whole["run_id"] if whole else "")))
-    latest = log.groupBy("layer", "table_name").agg(
-        F.max(F.struct("start_time", "location")).alias("l"))
+def logged_locations(wh: Warehouse) -> dict[tuple[str, str], str]:
+    """(layer, table) -> current location, read from storage: that of the
+    latest load or, for tables that are replaced together, of the latest
+    switch.  One row per table reaches the driver: a small, bounded result."""
+    alone = (read_log(wh).filter((F.col("status") == "success") & ~F.col("together"))
+             .select("layer", "table_name", F.col("start_time").alias("at"), "location"))
+    joint = (wh.spark.read.schema(SWITCHES).parquet(wh.switches_path)
+             .select("switched_at", F.explode("tables").alias("name", "location"))
+             .select(F.split_part("name", F.lit("."), F.lit(1)).alias("layer"),
+                     F.split_part("name", F.lit("."), F.lit(2)).alias("table_name"),
+                     F.col("switched_at").alias("at"), "location"))
+    latest = alone.unionByName(joint).groupBy("layer", "table_name").agg(
+        F.max(F.struct("at", "location")).alias("l"))
     return {(r["layer"], r["table_name"]): r["l"]["location"] for r in latest.collect()}
 
 
+def run_loads(wh: Warehouse, run_id: str) -> dict[tuple[str, str], Row]:
+    """(layer, table) -> log row of the tables that a run has stored.  A run id
+    may have been used before: only loads since its last start count."""
+    log = [r for r in read_log(wh).filter(F.col("run_id") == run_id).orderBy("start_time")
+           .collect()]  # a few rows per table
+    start = max((r["start_time"] for r in log if (r["layer"], r["table_name"]) == RUN_ORDER[0]),
+                default=None)
+    return {(r["layer"], r["table_name"]): r for r in log
+            if r["status"] == "success" and (start is None or r["start_time"] >= start)}
+
+
+def switch(wh: Warehouse, run_id: str, tables: Mapping[tuple[str, str], str]) -> None:
+    """Make stored versions the current ones, all at once: one file with one row."""
+    if not tables:
+        return
+    named = {f"{layer}.{table}": location for (layer, table), location in tables.items()}
+    wh.spark.createDataFrame([(run_id, _now(), named)], SWITCHES).coalesce(1) \
+        .write.mode("append").parquet(wh.switches_path)
+    wh.locations.update(tables)
+    for (layer, table), location in tables.items():
+        publish_view(wh, layer, table, location, _columns(layer, table))
+
+
+def _columns(layer: str, table: str) -> list[str] | None:
+    """The declared columns of a core gold table, which its view lists."""
+    return GOLD[table].fieldNames() if layer == "gold" and table in GOLD else None
+
+
 def load_log(wh: Warehouse, run_id: str | None = None) -> DataFrame:
     """The load log (optionally of one run) in its reporting columns."""
     log = read_log(wh)
@@ -233,21 +279,26 @@ def load_log(wh: Warehouse, run_id: str | None = None) -> DataFrame:
 
 
 def _timed_load(wh: Warehouse, run_id: str, layer: str, table: str, order: int,
-                build: Callable[[], DataFrame], publish: bool = True,
-                locations: dict | None = None) -> int:
-    """Build and refresh one table, logging success or failure; re-raise failures.
-    The new location goes to ``locations``, by default the warehouse's current ones."""
+                build: Callable[[], DataFrame], together: dict | None = None,
+                as_of: datetime | None = None, inputs: Sequence[str] = ()) -> int:
+    """Build and store one table, logging success or failure; re-raise failures.
+    The table is current at once, unless its location is collected in
+    ``together`` for a later ``switch``.  ``inputs`` are the versions it was built from."""
     start = _now()
     t0 = time.monotonic()
+    joint = together is not None
+
+    def log(status: str, error: str | None, rows: int | None, location: str | None) -> None:
+        append_log(wh, [(run_id, layer, table, start, int(time.monotonic() - t0), status, error,
+                         rows, location, order, as_of, joint, list(inputs))])
+
     try:
-        rows, location = full_refresh(wh, layer, table, build(), run_id, publish)
+        rows, location = full_refresh(wh, layer, table, build(), run_id, publish=not joint)
     except Exception as exc:
-        append_log(wh, [(run_id, layer, table, start, int(time.monotonic() - t0), "failed",
-                         _error_text(exc), None, None, order)])
+        log("failed", _error_text(exc), None, None)
         raise
-    append_log(wh, [(run_id, layer, table, start, int(time.monotonic() - t0), "success",
-                     None, rows, location, order)])
-    (wh.locations if locations is None else locations)[(layer, table)] = location
+    log("success", None, rows, location)
+    (together if joint else wh.locations)[(layer, table)] = location
     return rows
 
 
@@ -276,7 +327,8 @@ def bronze_source(spark: SparkSession, sources: Mapping[str, str] | str, table:
 
 
 def load_bronze(wh: Warehouse, sources: Mapping[str, str] | str, run_id: str,
-                fmt: str = "parquet", skip: frozenset = frozenset()) -> DataFrame:
+                fmt: str = "parquet", skip: Collection = (),
+                as_of: datetime | None = None) -> DataFrame:
     """Refresh the six bronze tables from the raw extracts, in load order.
 
     Stops at the first failing table and raises; every load is logged.
@@ -287,13 +339,13 @@ def load_bronze(wh: Warehouse, sources: Mapping[str, str] | str, run_id: str,
         if ("bronze", table) in skip:
             continue
         rows = _timed_load(wh, run_id, "bronze", table, order,
-                           lambda t=table: bronze_source(wh.spark, sources, t, fmt))
+                           lambda t=table: bronze_source(wh.spark, sources, t, fmt), as_of=as_of)
         results.append((table, order, rows))
     return _result(wh, results, "rows_loaded")
 
 
 def load_silver(wh: Warehouse, as_of: datetime, run_id: str,
-                skip: frozenset = frozenset()) -> DataFrame:
+                skip: Collection = ()) -> DataFrame:
     """Rebuild each silver table from its own current bronze table, in load
     order, stamping rows with ``as_of``.  Returns (table_name, load_order,
     rows_written)."""
@@ -303,24 +355,26 @@ def load_silver(wh: Warehouse, as_of: datetime, run_id: str,
             continue
         build = SILVER_BUILDS[table]
         rows = _timed_load(wh, run_id, "silver", table, order,
-                           lambda t=table, b=build: b(read_table(wh, "bronze", t), as_of))
+                           lambda t=table, b=build: b(read_table(wh, "bronze", t), as_of),
+                           as_of=as_of)
         results.append((table, order, rows))
     return _result(wh, results, "rows_written")
 
 
-def load_gold(wh: Warehouse, run_id: str, skip: frozenset = frozenset()) -> DataFrame:
+def load_gold(wh: Warehouse, run_id: str, stored: Mapping[tuple[str, str], str] | None = None,
+              as_of: datetime | None = None) -> DataFrame:
     """Build, store and publish both dimensions and the fact.
 
     The fact is built from the dimensions as stored by this call, so its keys
     refer to them.  The three are written first and their views repointed
     only after all three succeed, one right after another, so readers do not
     pair a new dimension with an old fact (or the reverse) while the fact is
-    being built.  Returns (table_name, rows_written).
+    being built.  ``stored`` holds the gold tables that the run has already.
+    Returns (table_name, rows_written).
     """
     silver = {t: read_table(wh, "silver", t) for t in LOAD_ORDER}
     results = []
-    stored = {("gold", t): wh.locations[("gold", t)] for t in GOLD_TABLES
-              if ("gold", t) in skip}
+    stored = dict(stored or {})
     read = wh.spark.read.parquet
     builders = {
         "dim_customers": lambda: gold.dim_customers(
@@ -332,13 +386,12 @@ def load_gold(wh: Warehouse, run_id: str, skip: frozenset = frozenset()) -> Data
             read(stored[("gold", "dim_products")])),
     }
     for order, table in enumerate(GOLD_TABLES, start=1):
-        if ("gold", table) in skip:
+        if ("gold", table) in stored:
             continue
-        rows = _timed_load(wh, run_id, "gold", table, order, builders[table], publish=False,
-                           locations=stored)
+        rows = _timed_load(wh, run_id, "gold", table, order, builders[table], stored, as_of,
+                           [wh.locations[("silver", t)] for t in GOLD_SOURCES[table]])
         results.append((table, order, rows))
-    wh.locations.update(stored)
-    publish_gold_views(wh)
+    switch(wh, run_id, stored)
     return _result(wh, results, "rows_written").select("table_name", "rows_written")
 
 
@@ -348,8 +401,7 @@ def publish_gold_views(wh: Warehouse) -> DataFrame:
     locations = current_locations(wh)
     rows = []
     for table in GOLD_TABLES:
-        columns = [f.name for f in GOLD[table].fields]
-        publish_view(wh, "gold", table, locations[("gold", table)], columns)
+        publish_view(wh, "gold", table, locations[("gold", table)], _columns("gold", table))
         schema = wh.spark.table(wh.view_name("gold", table)).schema
         rows += [(wh.view_name("gold", table), i, f.name, f.dataType.simpleString())
                  for i, f in enumerate(schema.fields, start=1)]
@@ -389,46 +441,45 @@ def new_run_id() -> str:
 
 
 def _run_summary(wh: Warehouse, run_id: str) -> DataFrame:
-    """(layer, table_name, rows) of the run's successful loads, latest per table."""
-    log = read_log(wh).filter((F.col("run_id") == run_id) & (F.col("status") == "success"))
-    return (log.groupBy("layer", "table_name")
-            .agg(F.max(F.struct("start_time", "row_count")).alias("l"))
-            .select("layer", "table_name", F.col("l.row_count").alias("rows")))
+    """(layer, table_name, rows) of the fifteen tables that the run has stored."""
+    loads = run_loads(wh, run_id)
+    return wh.spark.createDataFrame(
+        [(*step, loads[step]["row_count"]) for step in RUN_ORDER if step in loads],
+        "layer string, table_name string, rows bigint")
 
 
 def warehouse_run(wh: Warehouse, sources: Mapping[str, str] | str,
                   as_of: datetime | None = None, run_id: str | None = None,
-                  fmt: str = "parquet", skip: frozenset = frozenset()) -> DataFrame:
+                  fmt: str = "parquet",
+                  done: Mapping[tuple[str, str], str] | None = None) -> DataFrame:
     """Load bronze, silver and gold in dependency order, then run and store the
     quality checks.  Stops at the first error (logged, then raised).
-    ``as_of``, the load stamp, is now unless given.  Returns one row per stored
-    table: (layer, table_name, rows)."""
-    run_id, as_of = run_id or new_run_id(), as_of or _now()
-    load_bronze(wh, sources, run_id, fmt, skip)
-    load_silver(wh, as_of, run_id, skip)
-    load_gold(wh, run_id, skip)
-    publish_gold_views(wh)
+    ``as_of``, the load stamp, is now unless given; ``done`` holds the tables
+    that the run has already.  Returns one row per stored table:
+    (layer, table_name, rows)."""
+    run_id, as_of, done = run_id or new_run_id(), as_of or _now(), done or {}
+    load_bronze(wh, sources, run_id, fmt, done, as_of)
+    load_silver(wh, as_of, run_id, done)
+    load_gold(wh, run_id, {step: at for step, at in done.items() if step[0] == "gold"}, as_of)
     check_warehouse(wh, run_id, as_of)
     return _run_summary(wh, run_id)
 
 
 def resume_warehouse_run(wh: Warehouse, run_id: str, sources: Mapping[str, str] | str,
-                         as_of: datetime, fmt: str = "parquet") -> DataFrame:
+                         as_of: datetime | None = None, fmt: str = "parquet") -> DataFrame:
     """Finish a stopped run: keep the tables it loaded before its first
     failure, rebuild that table and every later one from them, log under the
-    same run id, then run the checks.  ``as_of`` is the stopped run's.  Loads
-    of other runs in between have no effect on the result."""
-    done = {(r["layer"], r["table_name"]) for r in
-            read_log(wh).filter((F.col("run_id") == run_id) & (F.col("status") == "success"))
-            .select("layer", "table_name").collect()}
-    keep = set()
+    same run id, then run the checks.  ``as_of`` is the stopped run's, taken
+    from its log unless given.  Loads of other runs in between have no effect
+    on the result."""
+    loads, done = run_loads(wh, run_id), {}
     for step in RUN_ORDER:
-        if step not in done:
+        if step not in loads:
             break
-        keep.add(step)
-    own = logged_locations(wh, run_id)
-    wh.locations.update({step: own[step] for step in keep})
-    return warehouse_run(wh, sources, as_of, run_id, fmt, frozenset(keep))
+        done[step] = loads[step]["location"]
+        as_of = as_of or loads[step]["as_of"]
+    wh.locations.update({step: at for step, at in done.items() if step[0] != "gold"})
+    return warehouse_run(wh, sources, as_of, run_id, fmt, done)
 
 
 # --- stored steps around the core loads -----------------------------------------------

@@ -7,12 +7,14 @@ under ``width``; loads fail when a value is longer.  Ids are 64-bit.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -126,6 +128,16 @@ LOAD_LOG = StructType([
     col("start_time", TimestampNTZType()), col("seconds", LongType()),
     col("status", StringType()), col("error", StringType()), col("row_count", LongType()),
     col("location", StringType()), col("load_order", IntegerType()),
+    # The run's time; whether the table waits for others to be replaced with
+    # it; and the stored versions it was built from.
+    col("as_of", TimestampNTZType()), col("together", BooleanType()),
+    col("inputs", ArrayType(StringType())),
+])
+
+# Tables replaced together: one row names all of them, as layer.table, with their new versions.
+SWITCHES = StructType([
+    col("run_id", StringType()), col("switched_at", TimestampNTZType()),
+    col("tables", MapType(StringType(), StringType())),
 ])
 
 CHECK_HISTORY = StructType([
@@ -141,5 +153,5 @@ MARKS = StructType([
 
 __all__ = [
     "BRONZE", "SILVER", "GOLD", "SALES_CHANGES", "SALES_COLUMNS", "LOAD_ORDER", "GOLD_TABLES",
-    "LOAD_LOG", "CHECK_HISTORY", "MARKS", "widths", "DoubleType",
+    "LOAD_LOG", "SWITCHES", "CHECK_HISTORY", "MARKS", "widths", "DoubleType",
 ]
