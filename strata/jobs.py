@@ -10,7 +10,7 @@ the same tables; pass the real run time in production.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,7 @@ from strata.plans import (
     feed,
     gold,
     history,
+    insight,
     registry,
     upkeep,
     warehouse,
@@ -405,6 +406,27 @@ def reconcile_sales_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.reconcile_sales_total(fr.raw("crm_sales_details"), fr.fact_sales())
 
 
+# --- customers and products -----------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, data_dir: str,
+                             min_orders: int = 10) -> DataFrame:
+    """Products that customers buy in the same order."""
+    return insight.products_bought_together(_silver(spark, data_dir, "crm_sales_details"),
+                                            min_orders)
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str,
+                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Customers scored by recency, frequency and amount of their orders."""
+    return insight.customer_rfm_scores(_silver(spark, data_dir, "crm_sales_details"), as_of)
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str,
+                            cutoff: date = date(2025, 10, 1)) -> DataFrame:
+    """Units of each product expected in the three months after a date."""
+    return insight.forecast_product_demand(_silver(spark, data_dir, "crm_sales_details"), cutoff)
+
+
 # --- stored warehouse -----------------------------------------------------------------
 # Each of these builds a new warehouse in its own folder under the session's
 # checkpoint directory and reports what it stored.
@@ -514,3 +536,17 @@ def erase_customers(spark: SparkSession, data_dir: str, who: str = "abs(cst_id)
     wh = _loaded_warehouse(spark, data_dir, as_of)
     ids = warehouse.read_table(wh, "bronze", "crm_cust_info").where(who)
     return upkeep.erase_customers(wh, ids, as_of)
+
+
+def check_dimension_freshness(spark: SparkSession, data_dir: str,
+                              as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Which gold tables hold rows from before ``as_of``, after a day on which silver was
+    refreshed in two steps and gold was only rebuilt between them."""
+    wh, run_id = new_warehouse(spark, "trial_"), warehouse.new_run_id()
+    warehouse.warehouse_run(wh, data_dir, as_of - timedelta(days=1))
+    steps = [warehouse.GOLD_SOURCES[t] for t in ("dim_customers", "dim_products")]
+    for tables, then_gold in zip(steps, (True, False)):
+        warehouse.load_silver(wh, as_of, run_id, [("silver", t) for t in BRONZE if t not in tables])
+        if then_gold:
+            warehouse.load_gold(wh, run_id, as_of=as_of)
+    return upkeep.dimension_freshness(wh, as_of)

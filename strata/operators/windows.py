@@ -38,13 +38,37 @@ def derive_validity_end(df: DataFrame, partition_by: Sequence[ColumnOrName],
     return df.withColumn(out_col, F.date_sub(F.lead(F.col(start_col)).over(w), 1))
 
 
-def next_greater_date(df: DataFrame, partition_by: Sequence[str], date_col: str,
-                      out_col: str) -> DataFrame:
-    """For each row, the smallest date of its partition strictly greater than
-    its own (null if none); rows on the same date share the answer."""
-    w = (Window.partitionBy(*partition_by).orderBy(F.col(date_col))
-         .rangeBetween(1, Window.unboundedFollowing))
-    return df.withColumn(out_col, F.min(date_col).over(w))
+def derive_validity_end_by_date(df: DataFrame, key: Column, rest: Sequence[str],
+                                start_col: str, out_col: str) -> DataFrame:
+    """``derive_validity_end`` ordered by start date, null first, then ``rest``, for
+    keys that may hold a large share of the rows, such as a null one.
+
+    Each start date of a key is a group of its own. Its last row is followed by the
+    key's next date, found among the distinct dates only.
+    """
+    keyed = df.withColumn("__key", key)
+    days = keyed.select("__key", F.col(start_col).alias("__day")).distinct().withColumn(
+        "__next", F.lead("__day").over(Window.partitionBy("__key").orderBy(
+            F.col("__day").asc_nulls_first()))).withColumnRenamed("__key", "__of")
+    within = Window.partitionBy("__key", start_col).orderBy(
+        *(F.col(c).asc_nulls_first() for c in rest))
+    last = F.lead(F.lit(True)).over(within).isNull()
+    joined = keyed.withColumn("__last", last).join(
+        days, F.col("__key").eqNullSafe(F.col("__of"))
+        & F.col(start_col).eqNullSafe(F.col("__day")))
+    end = F.date_sub(F.when(F.col("__last"), F.col("__next")).otherwise(F.col(start_col)), 1)
+    return joined.select(*df.columns, end.alias(out_col))
+
+
+def count_smaller(df: DataFrame, value: str, name: str) -> DataFrame:
+    """The distinct non-null values of a column, each with the number of rows below it.
+
+    The rows are numbered in order over many tasks; a value's first number tells
+    how many come before.
+    """
+    ordered = assign_surrogate_keys(df.select(value).where(F.col(value).isNotNull()), "__number",
+                                    [F.col(value).asc()])
+    return ordered.groupBy(value).agg((F.min("__number") - 1).alias(name))
 
 
 def assign_surrogate_keys(df: DataFrame, key_name: str, order_by: Sequence[Column],

@@ -66,10 +66,8 @@ def silver_crm_prd_info(bronze: DataFrame, as_of: datetime,
     """Products: rebuild each version's end date from the next version's
     start (per raw key, before splitting), split the key into category id and
     product number, default a missing cost to 0, decode the line."""
-    dated = windows.derive_validity_end(
-        bronze, [text.match_key("prd_key")],
-        [F.col(c).asc_nulls_first() for c in PRODUCT_VERSION_ORDER],
-        "prd_start_dt", "__end")
+    dated = windows.derive_validity_end_by_date(
+        bronze, text.match_key("prd_key"), PRODUCT_VERSION_ORDER[1:], "prd_start_dt", "__end")
     split = cleanse.split_composite_key(dated, "prd_key", "cat_id")
     out = split.select(
         "prd_id", "cat_id", "prd_key", "prd_nm",
