@@ -33,7 +33,7 @@ from strata.session import scratch_folder
 
 GRAM = 16
 BUCKET_BYTES = 12 << 20  # text whose grams meet in one task, on average
-SORTS = 4  # as many sorting tasks for each of those, as one gram brings up to 35 suffixes
+SORTS = 12  # as many groups to sort for each of those, as one gram brings up to 35 suffixes
 DEALT = "part long, docs binary, places binary"
 HASH_BITS = 48  # of a gram; a false match costs time only, as strings are compared later
 
@@ -217,6 +217,7 @@ def repeated_spans(text: np.ndarray, lengths: np.ndarray, docs: np.ndarray, leng
 
 def _sorted_spans(surroundings: DataFrame, length: int, buckets: int) -> DataFrame:
     def sort(table: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # what the group before this one took
         docs, places, lengths = (np.concatenate([_unpack(x) for x in table[c]])
                                  for c in ("docs", "places", "lengths"))
         text = np.concatenate([_unpack(x, np.uint8) for x in table["bytes"]])
