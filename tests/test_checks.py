@@ -95,3 +95,33 @@ def test_recreated_layer_is_empty_and_the_rest_is_kept(spark, small_dir):
     widths = {(r["layer"], r["column_name"]): r["width"] for r in found}
     assert widths["bronze", "prd_nm"] == 255 and widths["silver", "prd_nm"] == 50
     assert widths["silver", "prd_cost"] is None
+
+
+def test_date_faults_are_reported(spark):
+    products = spark.sql("""SELECT * FROM VALUES (1L, DATE'2020-05-01', DATE'2020-04-30'),
+        (2L, DATE'2020-05-01', DATE'2020-05-01'), (3L, DATE'2020-05-01', NULL)
+        AS t(prd_id, prd_start_dt, prd_end_dt)""")
+    assert [r["prd_id"] for r in checks.check_product_date_order(products).collect()] == [1]
+    sales = spark.sql("""SELECT * FROM VALUES
+        ('A', DATE'2020-05-02', DATE'2020-05-01', DATE'2020-05-09'),
+        ('B', DATE'2020-05-02', DATE'2020-05-03', DATE'2020-05-01'),
+        ('C', DATE'2020-05-02', DATE'2020-05-02', DATE'2020-05-02'),
+        ('D', NULL, DATE'2020-05-02', DATE'2020-05-02')
+        AS t(sls_ord_num, sls_order_dt, sls_ship_dt, sls_due_dt)""")
+    found = checks.check_sales_date_order(sales).collect()
+    assert sorted(r["sls_ord_num"] for r in found) == ["A", "B"]
+
+
+def test_repeated_and_missing_dimension_rows_show_in_the_customer_rows(spark):
+    from strata.plans import gold
+    people = spark.sql("""SELECT 1L AS cst_id, 'CX1' AS cst_key, 'Ann' AS cst_firstname,
+        'Lee' AS cst_lastname, 'Single' AS cst_marital_status, 'n/a' AS cst_gender,
+        DATE'2020-01-01' AS cst_create_date
+        UNION ALL SELECT 2L, 'CX2', 'Bo', 'Ray', 'n/a', 'Male', NULL""")
+    erp = spark.sql("""SELECT * FROM VALUES ('CX1', DATE'1990-01-01', 'Female'),
+        ('cx1 ', DATE'1991-01-01', 'Male'), ('CX2', NULL, 'Female') AS t(cid, bdate, gen)""")
+    places = spark.sql("SELECT 'CX1' AS cid, 'France' AS cntry")
+    found = {(r["customer_id"], r["gender"], str(r["birthdate"]), r["country"])
+             for r in gold.customer_rows(people, erp, places).collect()}
+    assert found == {(1, "Female", "1990-01-01", "France"), (1, "Male", "1991-01-01", "France"),
+                     (2, "Male", "None", None)}
