@@ -99,8 +99,8 @@ def fact_lines(sales: DataFrame, customers: DataFrame, products: DataFrame,
     """Sales lines with the dimensions' surrogate keys and, optionally, any
     dimension attributes the caller wants carried along in the same join.
 
-    Each dimension side is broadcast when its row count is small, otherwise
-    joined by shuffle (adaptive execution splits a hot customer or product).
+    Adaptive execution chooses each join from the dimension's measured size and
+    splits a hot customer or product.
     Several matching dimension rows multiply a line; no match keeps it once
     with a null key.
     """
