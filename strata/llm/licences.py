@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,18 @@ _BSD_CLAUSES = (" 1. Redistributions of source code must retain the above copyri
 _GNU = ("This program is free software: you can redistribute it and/or modify it under the terms "
         "of the GNU {} as published by the Free Software Foundation, either version {} of the "
         "License, or (at your option) any later version.")
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+#: Words and word pairs that tell a licence from its relatives: its kind and its version.
+TELLING = ("^(nc|sa|nd|noncommercial|sharealike|noderivatives|noderivs|lesser|library|affero"
+           "|version [0-9]|[0-9] [0-9])$")
 
 #: Notices that texts carry, by SPDX identifier; public wording of the licences.
 TEMPLATES = [
@@ -39,6 +52,8 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not "
                    "use this file except in compliance with the License. You may obtain a copy of "
                    "the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", _GNU.format("General Public License", "2")),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", _GNU.format("General Public License", "3")),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
@@ -61,11 +76,11 @@ TEMPLATES = [
                      "from this software without specific prior written permission."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
                 "v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International "
-                  "License."),
+    *(notice for kind, title in _CREATIVE_COMMONS.items()
+      for version, ported in (("4.0", "International"), ("3.0", "Unported")) for notice in (
+          (f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}."),
+          (f"CC-{kind}-{version}", "This work is licensed under a Creative Commons "
+                                   f"{title} {version} {ported} License."))),
 ]
 
 
@@ -78,19 +93,27 @@ def _bigrams(text: str) -> list[str]:
     return sorted(set(_pairs(text)))
 
 
+def _telling(text: str) -> str:
+    parts = {*_pairs(text), *(word for pair in _pairs(text) for word in pair.split())}
+    return ",".join(sorted(part for part in parts if re.match(TELLING, part)))
+
+
 def normalised(text: Column) -> Column:
     """Lower-case ASCII words and numbers with one space before, between and after them."""
     return F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), "[^a-z0-9]+", " ")
 
 
-def _must_have(bigrams: list[str], common: dict[str, int], least: float) -> list[str]:
+def _must_have(bigrams: list[str], common: dict[str, int], least: float,
+               chosen: Collection[str] = ()) -> list[str]:
     """Bigrams of which every text similar to the template has at least one.
 
     A Dice coefficient of t takes t / (2 - t) of the template's bigrams, so a
-    text may lack the others but no more. The longest and rarest are chosen.
+    text may lack the others but no more. Those ``chosen`` for other templates come
+    first, then the rarest and longest.
     """
     needed = math.ceil(least / (2 - least) * len(bigrams) - 1e-9)
-    return sorted(bigrams, key=lambda b: (common[b], -len(b), b))[:len(bigrams) - needed + 1]
+    return sorted(bigrams, key=lambda b: (
+        b not in chosen, common[b], -len(b), b))[:len(bigrams) - needed + 1]
 
 
 def _runs(text: Column, anchors: dict[str, set[tuple[int, int]]]) -> Column:
@@ -131,8 +154,9 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
 
     One row per document and licence, with its best match; a document without
     a notice, or with a null text, has none. A passage names the licence it
-    resembles most, and none if it is part of a longer notice of another one. A template is compared only with
-    passages whose number of bigrams allows a coefficient of ``least``.
+    resembles most, and none if it is part of a longer notice of another one. Kind and
+    version must be the template's own, however similar the rest is. A template is compared
+    only with passages whose number of bigrams allows a coefficient of ``least``.
     """
     pairs = [(name, _bigrams(text)) for name, text in templates or TEMPLATES]
     common: dict[str, int] = {}
@@ -141,7 +165,7 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     anchors: dict[str, set[tuple[int, int]]] = {}
     for (_, text), (_, bigrams) in zip(templates or TEMPLATES, pairs):
         places = _pairs(text)
-        for bigram in _must_have(bigrams, common, least):
+        for bigram in _must_have(bigrams, common, least, anchors):
             anchors.setdefault(bigram, set()).add((places.index(bigram), len(places) + 1))
     keys = sorted(anchors)
     whole = normalised(F.col("text"))
@@ -158,7 +182,8 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
                  F.slice("words", F.lit(2), F.size("words") - 1),
                  lambda a, b: F.concat_ws(" ", a, b)))))
     known = F.array(*(F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, bigrams))
-                               .alias("bigrams")) for name, bigrams in pairs))
+                               .alias("bigrams"), F.lit(_telling(text)).alias("telling"))
+                      for (name, bigrams), (_, text) in zip(pairs, templates or TEMPLATES)))
     size, bound = F.size("bigrams"), least / (2 - least)
     fitting = F.filter(known, lambda t: (F.size(t["bigrams"]) >= size * bound)
                        & (size >= F.size(t["bigrams"]) * bound))
@@ -166,6 +191,9 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     dice = 2 * F.size(F.array_intersect("bigrams", template)) / (size + F.size(template))
     matches = (found.withColumn("template", F.explode(fitting))
                .withColumn("dice", dice).where(F.col("dice") >= least)
+               .where(F.array_join(F.array_sort(F.array_distinct(F.filter(
+                   F.concat("words", "bigrams"), lambda part: part.rlike(TELLING)))), ",")
+                      == F.col("template.telling"))
                .groupBy("doc_id", "notice").agg(F.max_by(F.struct(
                    F.col("template.licence").alias("licence"), "dice", "notice",
                    F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("plain")),
