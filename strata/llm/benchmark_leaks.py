@@ -5,7 +5,8 @@ randomised SVDs, every window of every document is projected into their spaces,
 and windows close to a passage by cosine are compared with it word by word. A
 space has as many dimensions as passages, so cosines are those of the full
 vectors however large the benchmark is. A leak needs a long common subsequence, and unless that is nearly the
-whole passage, also the passage's answer.
+whole passage, also the passage's answer. Long passages are searched by their parts
+and compared as a whole; a short one must occur word for word.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from strata.llm.packing import documents_to_encode
 from strata.llm.shingles import words
 
 COUNTERS = 1 << 16  # document frequencies are kept by word hash; words may share a counter
-RANK = 256  # passages that share a latent space, and its dimensions, at most
+RANK = 256  # parts of passages from which a latent space is full; it has as many dimensions
+PART = 64  # words of a passage that are searched as one, at most
+SHORT = 12  # words below which a passage must occur word for word; a window holds it whole
 STEP = 16  # words between the starts of two windows; a window has two steps
 BLOCKS = 256  # windows projected at once
 CLOSE = 0.35  # cosine from which a window is compared word by word
@@ -56,7 +59,7 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
 
 
 class Passages:
-    """Up to ``RANK`` benchmark passages with their latent vectors."""
+    """Some benchmark passages with the latent vectors of their parts."""
 
     def __init__(self, items: list[tuple[int, str, str]], weights: np.ndarray):
         self.ids = [item for item, _, _ in items]
@@ -66,18 +69,29 @@ class Passages:
         answers, ends = words(pa.array([answer for _, _, answer in items], pa.string()), False)
         self.answers = [set(answers[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])]
         self.vocabulary = np.unique(hashes)
+        # Passage, first word and end of each part.
+        self.parts = [(item, len(found) * i // n, len(found) * (i + 1) // n)
+                      for item, found in enumerate(self.words)
+                      for n in [max(1, -(-len(found) // PART))] for i in range(n)]
         self._fit()
 
     def _rows(self) -> np.ndarray:
-        """Unit TF-IDF vectors of the passages, over their own words."""
-        out = np.zeros((len(self.ids), len(self.vocabulary)), np.float32)
-        for row, found in zip(out, self.words):
+        """Unit TF-IDF vectors of the parts, over the passages' words."""
+        out = np.zeros((len(self.parts), len(self.vocabulary)), np.float32)
+        for row, (item, start, end) in zip(out, self.parts):
+            found = self.words[item][start:end]
             np.add.at(row, np.searchsorted(self.vocabulary, found), self.weights[_counter(found)])
-        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+        norms = np.linalg.norm(out, axis=1)
+        # A window that holds a short passage reaches the passage's own length along it.
+        short = np.array([len(self.words[item]) < SHORT for item, _, _ in self.parts])
+        self.whole = np.where(short, norms * 0.999, np.inf)
+        self.least = min((float((self.weights[_counter(found)].astype(np.float64) ** 2).sum())
+                          for found in self.words if len(found) < SHORT), default=np.inf) * 0.999
+        return out / np.maximum(norms[:, None], 1e-9)
 
     def _fit(self) -> None:
         """Randomised SVD that keeps every direction of the passages."""
-        rows, rank = self._rows(), min(len(self.ids), len(self.vocabulary))
+        rows, rank = self._rows(), min(len(self.parts), len(self.vocabulary))
         basis = np.random.default_rng(5).standard_normal(
             (len(self.vocabulary), rank)).astype(np.float32)
         for _ in range(3):  # power iterations
@@ -89,10 +103,11 @@ class Passages:
 
     def candidates(self, hashes: np.ndarray, offsets: np.ndarray
                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, passage and cosine of windows of the given texts that are close to one.
+        """Start, part and cosine of windows of the given texts that are close to a part.
 
         The cosine can't exceed the share of a window's weight that lies in
-        words of the passages, so only windows with enough of it are projected.
+        words of the passages, so only windows with enough of it are projected. A
+        window that may hold a short passage counts as close whatever else it has.
         """
         blocks = -(-np.diff(offsets) // STEP)
         starts = ranges(np.zeros(len(blocks), np.int64), blocks) * STEP + \
@@ -107,7 +122,7 @@ class Passages:
         energy = np.append(0, np.cumsum(weight ** 2))
         inside = np.append(0, np.cumsum(np.where(at < len(self.vocabulary), weight, 0) ** 2))
         norm, own = energy[ends] - energy[starts], inside[ends] - inside[starts]
-        likely = (own > 0) & (own >= CLOSE ** 2 * norm)
+        likely = ((own > 0) & (own >= CLOSE ** 2 * norm)) | (own >= self.least)
         out = []
         for a in range(0, len(starts), BLOCKS):
             part = np.flatnonzero(likely[a:a + BLOCKS])
@@ -117,8 +132,9 @@ class Passages:
                 both = starts[a + part] + STEP < stops[a + part]
                 sums = steps[part]
                 sums[both] += steps[part[both] + 1]
-                cosine = sums @ self.latent.T / np.sqrt(norm[a + part])[:, None]
-                window, item = np.nonzero(cosine >= CLOSE)
+                along = sums @ self.latent.T
+                cosine = along / np.sqrt(np.maximum(norm[a + part], 1e-9))[:, None]
+                window, item = np.nonzero((cosine >= CLOSE) | (along >= self.whole))
                 out.append((starts[a + part[window]], item, cosine[window, item]))
         return tuple(np.concatenate(x) for x in zip(*out)) if out else (starts[:0],) * 3
 
@@ -134,6 +150,10 @@ class Passages:
     def common(self, item: int, text: np.ndarray) -> tuple[float, bool]:
         """Longest common subsequence as a share of the passage, and whether it has the answer."""
         passage, place = self.words[item], {}
+        if len(passage) < SHORT:
+            runs = np.lib.stride_tricks.sliding_window_view(text, min(len(passage), len(text)))
+            found = len(text) >= len(passage) and bool((runs == passage).all(axis=1).any())
+            return float(found), found
         for i, word in enumerate(passage.tolist()):
             place[word] = place.get(word, 0) | 1 << i
         full = state = (1 << len(passage)) - 1
@@ -168,7 +188,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not items:
         return spark.createDataFrame([], columns)
     weights = word_weights(docs)
-    parts = [items[i:i + RANK] for i in range(0, len(items), RANK)]
+    parts, room = [], 0
+    for item in items:
+        size = len(item[1].split()) // PART + 1
+        if size > room:
+            parts.append([])
+            room = RANK
+        parts[-1].append(item)
+        room -= size
     shared = spark.sparkContext.broadcast(
         spark.sparkContext.parallelize(parts, len(parts))
         .map(lambda part: Passages(part, weights)).collect())
@@ -184,11 +211,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         best = {}
         starts, found, cosines = passages.candidates(hashes, offsets)
         which = np.searchsorted(offsets, starts, "right") - 1
-        for start, item, cosine, doc in zip(starts.tolist(), found.tolist(), cosines.tolist(),
+        for start, part, cosine, doc in zip(starts.tolist(), found.tolist(), cosines.tolist(),
                                             which.tolist()):
-            reach = len(passages.words[item]) * 5 // 4
-            text = hashes[max(offsets[doc], start + STEP - reach):
-                          min(offsets[doc + 1], start + STEP + reach)]
+            item, first, end = passages.parts[part]
+            size = len(passages.words[item])
+            if end - first < size and (doc, item) in best:
+                continue  # another part has led to the passage
+            before = max(end * 5 // 4, STEP)
+            after = max((size - first) * 5 // 4, STEP)
+            text = hashes[max(offsets[doc], start + STEP - before):
+                          min(offsets[doc + 1], start + STEP + after)]
             common, answered = passages.common(item, text)
             if common >= SURE or (common >= SIMILAR and answered):
                 best[doc, item] = max(best.get((doc, item), (0, 0)), (common, cosine))
