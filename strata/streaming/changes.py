@@ -14,11 +14,15 @@ neither loses nor repeats a change, and no job drops a change for being late:
 * ``merge_change_stream``: keeps the latest change per sales line in the
   streaming state store and appends each batch's updated lines to an
   applied-changes log; ``merged_target`` applies that log to the stored
-  sales table, giving the same table as the batch merge.
+  sales table, giving the same table as the batch merge.  From time to time
+  the log is folded into a new version of the stored table
+  (``compact_changes``), so that readers merge only what came since.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,6 +41,9 @@ QUARANTINED = StructType([f for f in SALES_CHANGES.fields if f.name in (ops.ID,
                          + [StructField("reason", StringType()),
                             StructField(CHANGE_DATE, DateType())])
 
+# Versions of the stored target: where each lies and the last batch it contains.
+VERSIONS = "folded bigint, location string"
+
 
 def change_stream(spark: SparkSession, source_dir: str,
                   max_files_per_trigger: int = 1) -> DataFrame:
@@ -164,14 +171,17 @@ def read_daily_totals(spark: SparkSession, results_dir: str) -> DataFrame:
 
 
 def merge_change_stream(stream: DataFrame, applied_dir: str, checkpoint_dir: str,
-                        name: str = "merge_sales_changes") -> StreamingQuery:
+                        name: str = "merge_sales_changes", target_dir: str | None = None,
+                        compact_every: int = 100) -> StreamingQuery:
     """Start applying the feed line by line.
 
     The state store holds, per sales line, the latest valid change so far by
     (change time, change id), so an older change arriving late never
     replaces a newer one.  Each batch appends the lines it changed, with
     their current latest change, to ``applied_dir/batch_id=n`` (a replay
-    overwrites the same folder).
+    overwrites the same folder).  With ``target_dir``, made by
+    ``store_target``, every ``compact_every``-th batch also folds the log into
+    a new version of the target.
     """
     valid = ops.valid_changes(stream)
     latest = valid.groupBy(*LINE_KEY).agg(
@@ -181,6 +191,8 @@ def merge_change_stream(stream: DataFrame, applied_dir: str, checkpoint_dir: str
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{applied_dir}/batch_id={batch_id}")
+        if target_dir and (batch_id + 1) % compact_every == 0:
+            compact_changes(batch.sparkSession, target_dir, applied_dir, batch_id)
 
     # An empty first entry: the log can be read before any change has arrived.
     write_batch(stream.sparkSession.createDataFrame([], applied.schema), -1)
@@ -195,3 +207,56 @@ def merged_target(spark: SparkSession, base: DataFrame, applied_dir: str) -> Dat
     that ``merge_change_stream`` keeps can't be read."""
     applied = spark.read.parquet(applied_dir).drop("batch_id")
     return ops.merge_changes(base, applied, LINE_KEY)
+
+
+def _store_version(table: DataFrame, target_dir: str, folded: int) -> None:
+    """Write a version, then name it: readers see it only once it is whole."""
+    location = f"{target_dir}/data/{uuid.uuid4().hex}"
+    table.write.parquet(location)
+    (table.sparkSession.createDataFrame([(folded, location)], VERSIONS).coalesce(1)
+     .write.mode("append").parquet(f"{target_dir}/versions"))
+
+
+def _newest_version(spark: SparkSession, target_dir: str) -> tuple[int, DataFrame]:
+    folded, location = (spark.read.schema(VERSIONS).parquet(f"{target_dir}/versions")
+                        .agg(F.max(F.struct("folded", "location"))).first()[0])
+    return folded, spark.read.parquet(location)
+
+
+def store_target(base: DataFrame, target_dir: str) -> None:
+    """Store the table that a change stream is merged into, before its first batch."""
+    _store_version(base, target_dir, -1)
+
+
+def stored_target(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The newest stored version, without the changes logged since."""
+    return _newest_version(spark, target_dir)[1]
+
+
+def current_target(spark: SparkSession, target_dir: str, applied_dir: str) -> DataFrame:
+    """The newest stored version with every change logged since."""
+    folded, base = _newest_version(spark, target_dir)
+    logged = spark.read.parquet(applied_dir).filter(F.col("batch_id") > folded)
+    return ops.merge_changes(base, logged.drop("batch_id"), LINE_KEY)
+
+
+def compact_changes(spark: SparkSession, target_dir: str, applied_dir: str,
+                    upto: int | None = None) -> int:
+    """Fold the log up to batch ``upto`` into a new version; returns the last batch folded.
+
+    Without ``upto`` the whole log is folded, which needs a stopped stream, as
+    its newest batch may still be incomplete.  An entry holds the latest change
+    of its line, so a batch that is replayed after it was folded changes
+    nothing, nor does a late, older change.  If the work stops halfway, the
+    version is never named and the old one stays.  Log entries and older
+    versions are left in place for those who still read them.
+    """
+    folded, base = _newest_version(spark, target_dir)
+    log = spark.read.parquet(applied_dir)
+    if upto is None:
+        upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None or upto <= folded:
+        return folded
+    part = log.filter((F.col("batch_id") > folded) & (F.col("batch_id") <= upto))
+    _store_version(ops.merge_changes(base, part.drop("batch_id"), LINE_KEY), target_dir, upto)
+    return upto

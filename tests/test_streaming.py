@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from strata.operators import changes as ops
 from strata.sources.schemas import SALES_CHANGES
 from strata.streaming import changes as streams
@@ -67,13 +70,18 @@ def test_daily_totals_count_late_rows_once(spark, tmp_path):
                    dt.date(2026, 1, 13): (1, 1, 0, 30)}
 
 
-def test_stream_merge_equals_batch_merge(spark, tmp_path):
-    src, applied, ckpt = (str(tmp_path / x) for x in ("src", "applied", "ckpt"))
-    base = spark.createDataFrame(
+def _base(spark):
+    return spark.createDataFrame(
         [("O1", "PN-1", 7, 20251201, 20251205, 20251210, 5, 1, 5),
+         ("O3", "PN-1", 7, 20251201, 20251205, 20251210, 5, 1, 5),
          ("O9", "PN-1", 7, 20251201, 20251205, 20251210, 5, 1, 5)],
         "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt int, "
         "sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int")
+
+
+def test_stream_merge_equals_batch_merge(spark, tmp_path):
+    src, applied, ckpt = (str(tmp_path / x) for x in ("src", "applied", "ckpt"))
+    base = _base(spark)
     for part in (FILES[:2], FILES[2:]):
         _write(spark, src, part)
         streams.merge_change_stream(streams.change_stream(spark, src), applied,
@@ -85,3 +93,43 @@ def test_stream_merge_equals_batch_merge(spark, tmp_path):
     # The late, older update of O1 did not undo the newer one.
     o1 = [r for r in streamed.collect() if r.sls_ord_num == "O1"]
     assert len(o1) == 1 and o1[0].sls_quantity == 2
+
+
+def test_compacted_target_equals_batch_merge(spark, tmp_path, monkeypatch):
+    src, applied, ckpt, target = (str(tmp_path / x) for x in ("src", "applied", "ckpt", "target"))
+
+    def run(files):
+        _write(spark, src, files)
+        streams.merge_change_stream(streams.change_stream(spark, src), applied, ckpt,
+                                    target_dir=target, compact_every=2).awaitTermination()
+
+    def rows(table):
+        return sorted(map(tuple, table.collect()))
+
+    def merged(files):
+        feed = spark.createDataFrame([row for file in files for row in file], SALES_CHANGES)
+        return rows(ops.merge_changes(_base(spark), feed, streams.LINE_KEY))
+
+    streams.store_target(_base(spark), target)
+    run(FILES[:3])
+    assert rows(streams.stored_target(spark, target)) == merged(FILES[:2])
+    assert rows(streams.current_target(spark, target, applied)) == merged(FILES[:3])
+
+    # The version is written but the work stops before it is named; the batch runs again.
+    store = streams._store_version
+
+    def stop(table, target_dir, folded):
+        table.write.parquet(f"{target_dir}/data/unnamed")
+        raise OSError("stopped")
+
+    monkeypatch.setattr(streams, "_store_version", stop)
+    with pytest.raises(StreamingQueryException):
+        run(FILES[3:])
+    assert rows(streams.stored_target(spark, target)) == merged(FILES[:2])
+    monkeypatch.setattr(streams, "_store_version", store)
+    run([])
+    assert rows(streams.stored_target(spark, target)) == merged(FILES[:4])
+    assert streams.compact_changes(spark, target, applied) == 4
+    assert streams.compact_changes(spark, target, applied) == 4
+    assert rows(streams.stored_target(spark, target)) == merged(FILES)
+    assert rows(streams.current_target(spark, target, applied)) == merged(FILES)
