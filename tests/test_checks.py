@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from strata import jobs
-from strata.plans import analytics, checks, estimates
+from strata.plans import analytics, checks, estimates, gold
 from strata.sources.extracts import bind_by_position
 from strata.sources.schemas import BRONZE
 
@@ -113,7 +116,6 @@ def test_date_faults_are_reported(spark):
 
 
 def test_repeated_and_missing_dimension_rows_show_in_the_customer_rows(spark):
-    from strata.plans import gold
     people = spark.sql("""SELECT 1L AS cst_id, 'CX1' AS cst_key, 'Ann' AS cst_firstname,
         'Lee' AS cst_lastname, 'Single' AS cst_marital_status, 'n/a' AS cst_gender,
         DATE'2020-01-01' AS cst_create_date
@@ -125,3 +127,78 @@ def test_repeated_and_missing_dimension_rows_show_in_the_customer_rows(spark):
              for r in gold.customer_rows(people, erp, places).collect()}
     assert found == {(1, "Female", "1990-01-01", "France"), (1, "Male", "1991-01-01", "France"),
                      (2, "Male", "None", None)}
+
+
+def test_customer_faults_are_reported(spark):
+    customers = spark.createDataFrame(
+        [(1, "C1"), (1, "C1 "), (2, " C2"), (3, None), (None, "C4")], "cst_id long, cst_key string")
+    assert rows(checks.check_customer_pk(customers)) == [(1, 2), (None, 1)]
+    assert rows(checks.check_customer_number_spaces(customers)) == [(" C2",), ("C1 ",)]
+
+
+@pytest.mark.parametrize("profile, column", [
+    (checks.profile_marital_status, "cst_marital_status"), (checks.profile_product_line, "prd_line"),
+    (checks.profile_gender, "gen"), (checks.profile_country, "cntry"),
+    (checks.profile_maintenance, "maintenance")])
+def test_profiles_list_each_value_once_null_included(spark, profile, column):
+    table = spark.createDataFrame([("b",), (None,), ("a",), ("b",), ("a ",), (None,), ("",)],
+                                  f"{column} string")
+    found = [tuple(row) for row in profile(table).collect()]
+    assert len(found) == 5 and set(found) == {(None,), ("",), ("a",), ("a ",), ("b",)}
+    if profile is checks.profile_country:
+        assert found == [(None,), ("",), ("a",), ("a ",), ("b",)]
+
+
+def test_raw_due_dates_out_of_range_are_reported(spark):
+    due = [20200131, 0, -5, 2020013, 202001310, 18991231, 19000101, 20500101, 20500102, None]
+    sales = spark.createDataFrame([(day,) for day in due], "sls_due_dt int")
+    assert rows(checks.check_raw_due_dates(sales)) == [
+        (-5,), (18991231,), (2020013,), (202001310,), (20500102,), (None,)]
+
+
+def test_inconsistent_amounts_are_reported_once_in_order(spark):
+    sales = spark.createDataFrame(
+        [(10, 2, 5), (9, 2, 5), (9, 2, 5), (None, 1, 1), (1, None, 1), (1, 1, None), (0, 0, 3),
+         (4, -2, -2)], "sls_sales int, sls_quantity int, sls_price int")
+    assert [tuple(row) for row in checks.check_sales_consistency(sales).collect()] == [
+        (None, 1, 1), (0, 0, 3), (1, None, 1), (1, 1, None), (4, -2, -2), (9, 2, 5)]
+
+
+def test_impossible_birthdates_are_reported_once(spark):
+    people = spark.sql("""SELECT * FROM VALUES (DATE'1923-12-31'), (DATE'1923-12-31'),
+        (DATE'1924-01-01'), (DATE'2026-06-30'), (DATE'2026-07-01'), (NULL) AS t(bdate)""")
+    found = checks.check_birthdate_range(people, dt.datetime(2026, 6, 30, 12))
+    assert rows(found) == [(dt.date(1923, 12, 31),), (dt.date(2026, 7, 1),)]
+
+
+def test_padded_categories_are_reported(spark):
+    categories = spark.createDataFrame(
+        [("A", "Bikes", "Road", "Yes"), ("B", " Bikes", "Road", "Yes"), ("C", "Bikes", "Road ", None),
+         ("D", None, "Road", "No "), ("E", None, None, None)],
+        "id string, cat string, subcat string, maintenance string")
+    assert [row[0] for row in rows(checks.check_category_spaces(categories))] == ["B", "C", "D"]
+
+
+def test_products_of_unknown_categories_are_kept_and_lines_without_one_reported(spark):
+    versions = spark.sql("""SELECT * FROM VALUES
+        (1L, 'P2', 'Bell', 'AC_BE', 3, 'Road', DATE'2020-01-01', CAST(NULL AS DATE)),
+        (2L, 'P1', 'Frame', 'XX_XX', 9, 'n/a', DATE'2021-01-01', NULL),
+        (3L, 'P1', 'Frame', 'AC_BE', 8, 'n/a', DATE'2020-01-01', DATE'2020-12-31')
+        AS t(prd_id, prd_key, prd_nm, cat_id, prd_cost, prd_line, prd_start_dt, prd_end_dt)""")
+    categories = spark.sql("SELECT 'ac_be ' id, 'Accessories' cat, 'Bells' subcat, 'No' maintenance")
+    products = gold.dim_products(versions, categories).cache()
+    assert {(r["product_key"], r["product_number"], r["product_id"], r["category"], r["maintenance"])
+            for r in products.collect()} == {(1, "P1", 2, None, None),
+                                             (2, "P2", 1, "Accessories", "No")}
+    customers = spark.sql(f"SELECT 7L AS customer_key, {_nulls(checks.CUSTOMER_COLUMNS)}")
+    fact = spark.sql("SELECT * FROM VALUES ('A', 1L, 7L), ('B', 2L, 8L), ('C', 3L, 7L), ('D', NULL, 7L)"
+                     " AS t(order_number, product_key, customer_key)")
+    for column in set(checks.FACT_COLUMNS) - set(fact.columns):
+        fact = fact.withColumn(column, F.lit(0))
+    found = checks.check_fact_references(fact, customers, products).collect()
+    assert {(r["order_number"], r["dim_customer_key"], r["dim_product_key"]) for r in found} == {
+        ("B", None, 2), ("C", 7, None), ("D", 7, None)}
+
+
+def _nulls(columns) -> str:
+    return ", ".join(f"CAST(NULL AS STRING) AS {column}" for column in columns)

@@ -21,25 +21,6 @@ EQUIVALENT_SQL = {
     "dim_customers": WITH_SILVER + gold.DIM_CUSTOMERS_SQL,
     "dim_products": WITH_SILVER + gold.DIM_PRODUCTS_SQL,
     "fact_sales": f"WITH {gold.GOLD_CTES}\nSELECT * FROM fact_sales",
-    "check_customer_pk": checks.CHECK_CUSTOMER_PK_SQL,
-    "check_customer_number_spaces": checks.CHECK_CUSTOMER_NUMBER_SPACES_SQL,
-    "profile_marital_status": checks.PROFILE_MARITAL_STATUS_SQL,
-    "check_product_pk": checks.CHECK_PRODUCT_PK_SQL,
-    "check_product_name_spaces": checks.CHECK_PRODUCT_NAME_SPACES_SQL,
-    "check_product_cost": checks.CHECK_PRODUCT_COST_SQL,
-    "profile_product_line": checks.PROFILE_PRODUCT_LINE_SQL,
-    "check_product_date_order": checks.CHECK_PRODUCT_DATE_ORDER_SQL,
-    "check_raw_due_dates": checks.CHECK_RAW_DUE_DATES_SQL,
-    "check_sales_date_order": checks.CHECK_SALES_DATE_ORDER_SQL,
-    "check_sales_consistency": checks.CHECK_SALES_CONSISTENCY_SQL,
-    "check_birthdate_range": checks.CHECK_BIRTHDATE_RANGE_SQL,
-    "profile_gender": checks.PROFILE_GENDER_SQL,
-    "profile_country": checks.PROFILE_COUNTRY_SQL,
-    "check_category_spaces": checks.CHECK_CATEGORY_SPACES_SQL,
-    "profile_maintenance": checks.PROFILE_MAINTENANCE_SQL,
-    "check_customer_key_unique": checks.CHECK_CUSTOMER_KEY_UNIQUE_SQL,
-    "check_product_key_unique": checks.CHECK_PRODUCT_KEY_UNIQUE_SQL,
-    "check_fact_references": checks.CHECK_FACT_REFERENCES_SQL,
     "check_erp_customer_id_unique": checks.CHECK_ERP_CUSTOMER_ID_UNIQUE_SQL,
     "check_location_id_unique": checks.CHECK_LOCATION_ID_UNIQUE_SQL,
     "check_product_number_current_unique": checks.CHECK_PRODUCT_NUMBER_CURRENT_UNIQUE_SQL,
@@ -73,7 +54,7 @@ EQUIVALENT_SQL = {
 # oddities are compared too.
 ODD = ("silver_crm_cust_info", "silver_crm_prd_info", "silver_crm_sales_details",
        "silver_erp_cust_az12", "silver_erp_loc_a101", "dim_customers", "dim_products",
-       "fact_sales", "check_customer_pk", "check_fact_references", "check_fact_row_inflation",
+       "fact_sales", "check_fact_row_inflation",
        "agg_product_sales", "scd2_customer_history", "sales_with_product_version_at_order",
        "merge_sales_changes", "incremental_sales_append", "latest_change_per_line",
        "quarantine_bad_changes", "sales_outlier_fences", "check_sales_unknown_keys",
