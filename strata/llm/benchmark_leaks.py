@@ -1,33 +1,39 @@
 """Benchmark passages inside training documents, also when reworded.
 
-Latent semantic retrieval: the benchmark's TF-IDF passages are reduced by
-randomised SVDs, every window of every document is projected into their spaces,
-and windows close to a passage by cosine are compared with it word by word. A
-space has as many dimensions as passages, so cosines are those of the full
-vectors however large the benchmark is. A leak needs a long common subsequence, and unless that is nearly the
-whole passage, also the passage's answer. Long passages are searched by their parts
-and compared as a whole; a short one must occur word for word.
+Latent semantic retrieval: a randomised SVD of the TF-IDF vectors of the whole
+benchmark, computed in tasks, gives a latent space of few dimensions. Every window
+of every document is projected into it, and windows near a passage are compared with
+that passage: first by the cosine of their full vectors, then word by word. A leak
+needs a long common subsequence, and unless that is nearly the whole passage, also
+the passage's answer. Long passages are searched by their parts and compared as a
+whole; a short one must occur word for word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.columns import distinct, ranges, slices
 from strata.llm.packing import documents_to_encode
 from strata.llm.shingles import words
+from strata.session import scratch_folder
 
 COUNTERS = 1 << 16  # document frequencies are kept by word hash; words may share a counter
-RANK = 256  # parts of passages from which a latent space is full; it has as many dimensions
+RANK = 128  # dimensions of the latent space
+SPARE = 10  # further directions that the SVD follows, so that those kept are accurate
+PASSES = 2  # times that the SVD reads the benchmark
+BLOCK_BYTES = 1 << 23  # text of passages that a task searches for at once
 PART = 64  # words of a passage that are searched as one, at most
 SHORT = 12  # words below which a passage must occur word for word; a window holds it whole
 STEP = 16  # words between the starts of two windows; a window has two steps
 BLOCKS = 256  # windows projected at once
+NEAR = 0.22  # cosine estimated in the latent space from which full vectors are compared
 CLOSE = 0.35  # cosine from which a window is compared word by word
 SIMILAR, SURE = 0.6, 0.85  # share of a passage's words in common, in order
 ANSWER = 0.5  # share of the answer's words that must be among them
@@ -58,10 +64,86 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(COUNTERS)).astype(np.int64)
 
 
+def _parts(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Passage, first word and end of each part of passages of so many words."""
+    count = np.maximum(1, -(-sizes // PART))
+    item = np.repeat(np.arange(len(sizes)), count)
+    place = ranges(np.zeros(len(sizes), np.int64), count)
+    return item, sizes[item] * place // count[item], sizes[item] * (place + 1) // count[item]
+
+
+def _unit_vectors(terms: np.ndarray, sizes: np.ndarray, weights: np.ndarray
+                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """TF-IDF vectors of length one of parts with so many of the ``terms`` each.
+
+    Returns part, term and value of every entry, and the vectors' former lengths.
+    """
+    keys, count = np.unique(np.repeat(np.arange(len(sizes)), sizes) * len(weights) + terms,
+                            return_counts=True)
+    part, term = keys // len(weights), keys % len(weights)
+    value = count * weights[term].astype(np.float64)
+    norms = np.sqrt(np.bincount(part, value ** 2, len(sizes)))
+    return part, term, value / np.maximum(norms, 1e-9)[part], norms
+
+
+def latent_space(passages: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """Randomised SVD of all passages: the main directions among the counters, a column each.
+
+    Tasks multiply their own passages; the driver only holds the sums, which
+    have COUNTERS rows however large the benchmark is.
+    """
+    spark = passages.sparkSession
+    basis = np.random.default_rng(5).standard_normal((COUNTERS, RANK + SPARE)).astype(np.float32)
+    for _ in range(PASSES):
+        shared = spark.sparkContext.broadcast(basis)
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((COUNTERS, RANK + SPARE), np.float32)
+            for batch in slices(batches, "text"):
+                hashes, offsets = words(batch["text"], signs=False)
+                _, starts, ends = _parts(np.diff(offsets))
+                part, term, value, _ = _unit_vectors(_counter(hashes), ends - starts, weights)
+                value = value.astype(np.float32)[:, None]
+                rows = np.zeros((len(starts), RANK + SPARE), np.float32)
+                np.add.at(rows, part, value * shared.value[term])
+                np.add.at(total, term, value * rows[part])
+            used = np.flatnonzero(total.any(axis=1))
+            yield pa.record_batch({"range": pa.array(used >> 10), "counter": pa.array(used),
+                                   "row": pa.array([x.tobytes() for x in total[used]],
+                                                   pa.binary())})
+
+        def add(table: pa.Table) -> pa.Table:
+            used, at = np.unique(table["counter"].to_numpy(), return_inverse=True)
+            total = np.zeros((len(used), RANK + SPARE), np.float32)
+            np.add.at(total, at, _matrix(table))
+            return pa.table({"counter": pa.array(used), "row": pa.array(
+                [x.tobytes() for x in total], pa.binary())})
+
+        sums = (passages.mapInArrow(multiply, "range long, counter long, row binary")
+                .groupBy("range").applyInArrow(add, "counter long, row binary").toArrow())
+        shared.unpersist()
+        used, product = sums["counter"].to_numpy(), _matrix(sums)
+        last = basis[used]
+        axes = np.linalg.qr(product)[0]
+        basis = np.zeros((COUNTERS, RANK + SPARE), np.float32)
+        basis[used, :axes.shape[1]] = axes  # fewer where few words are used
+    # ``last`` spans the space; its main directions are those of the small matrix within it.
+    values, turn = np.linalg.eigh((last.T @ product).astype(np.float64))
+    kept = [i for i in np.argsort(-values)[:RANK] if values[i] > 1e-5 * values.max()]
+    space = np.zeros((COUNTERS, len(kept)), np.float32)
+    space[used] = last @ turn[:, kept]
+    return space
+
+
+def _matrix(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["row"].to_pylist()), np.float32).reshape(
+        -1, RANK + SPARE)
+
+
 class Passages:
     """Some benchmark passages with the latent vectors of their parts."""
 
-    def __init__(self, items: list[tuple[int, str, str]], weights: np.ndarray):
+    def __init__(self, items: list[tuple[int, str, str]], weights: np.ndarray, space: np.ndarray):
         self.ids = [item for item, _, _ in items]
         self.weights = weights
         hashes, offsets = words(pa.array([text for _, text, _ in items], pa.string()), False)
@@ -69,43 +151,35 @@ class Passages:
         answers, ends = words(pa.array([answer for _, _, answer in items], pa.string()), False)
         self.answers = [set(answers[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])]
         self.vocabulary = np.unique(hashes)
-        # Passage, first word and end of each part.
-        self.parts = [(item, len(found) * i // n, len(found) * (i + 1) // n)
-                      for item, found in enumerate(self.words)
-                      for n in [max(1, -(-len(found) // PART))] for i in range(n)]
-        self._fit()
-
-    def _rows(self) -> np.ndarray:
-        """Unit TF-IDF vectors of the parts, over the passages' words."""
-        out = np.zeros((len(self.parts), len(self.vocabulary)), np.float32)
-        for row, (item, start, end) in zip(out, self.parts):
-            found = self.words[item][start:end]
-            np.add.at(row, np.searchsorted(self.vocabulary, found), self.weights[_counter(found)])
-        norms = np.linalg.norm(out, axis=1)
+        item, starts, stops = _parts(np.diff(offsets))
+        self.parts = list(zip(item.tolist(), starts.tolist(), stops.tolist()))
+        # Weighted vectors of the words; the last row stands for words the passages lack.
+        weight = np.append(weights[_counter(self.vocabulary)], np.float32(0))
+        self.vectors = np.append(space[_counter(self.vocabulary)],
+                                 np.zeros((1, space.shape[1]), np.float32), axis=0)
+        part, term, value, norms = _unit_vectors(
+            np.searchsorted(self.vocabulary, hashes), stops - starts, weight)
+        self.entries, self.values = part * len(weight) + term, value * weight[term]
+        latent = np.zeros((len(starts), space.shape[1]), np.float32)
+        for a in range(0, len(part), 1 << 16):
+            some = slice(a, a + (1 << 16))
+            np.add.at(latent, part[some],
+                      value[some, None].astype(np.float32) * self.vectors[term[some]])
+        # The space holds only a share of each passage; products are scaled to make up for it.
+        self.latent = latent / np.maximum((latent ** 2).sum(axis=1), 1e-9)[:, None]
+        self.vectors *= weight[:, None]
         # A window that holds a short passage reaches the passage's own length along it.
-        short = np.array([len(self.words[item]) < SHORT for item, _, _ in self.parts])
-        self.whole = np.where(short, norms * 0.999, np.inf)
-        self.least = min((float((self.weights[_counter(found)].astype(np.float64) ** 2).sum())
+        self.short = np.flatnonzero(np.diff(offsets)[item] < SHORT)
+        self.whole = np.full(len(norms), np.inf)
+        self.whole[self.short] = norms[self.short] * 0.999
+        self.least = min((float((weights[_counter(found)].astype(np.float64) ** 2).sum())
                           for found in self.words if len(found) < SHORT), default=np.inf) * 0.999
-        return out / np.maximum(norms[:, None], 1e-9)
-
-    def _fit(self) -> None:
-        """Randomised SVD that keeps every direction of the passages."""
-        rows, rank = self._rows(), min(len(self.parts), len(self.vocabulary))
-        basis = np.random.default_rng(5).standard_normal(
-            (len(self.vocabulary), rank)).astype(np.float32)
-        for _ in range(3):  # power iterations
-            basis = np.linalg.qr(rows.T @ (rows @ basis))[0]
-        # Weighted vectors of the words; the last row stands for words the passages lack.
-        self.vectors = np.append(basis * self.weights[_counter(self.vocabulary), None],
-                                 np.zeros((1, rank), np.float32), axis=0)
-        self.latent = rows @ basis
 
     def candidates(self, hashes: np.ndarray, offsets: np.ndarray
                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, part and cosine of windows of the given texts that are close to a part.
 
-        The cosine can't exceed the share of a window's weight that lies in
+        Pairs are found in the latent space and confirmed on full vectors. The cosine can't exceed the share of a window's weight that lies in
         words of the passages, so only windows with enough of it are projected. A
         window that may hold a short passage counts as close whatever else it has.
         """
@@ -133,11 +207,30 @@ class Passages:
                 sums = steps[part]
                 sums[both] += steps[part[both] + 1]
                 along = sums @ self.latent.T
-                cosine = along / np.sqrt(np.maximum(norm[a + part], 1e-9))[:, None]
-                window, item = np.nonzero((cosine >= CLOSE) | (along >= self.whole))
-                out.append((starts[a + part[window]], item, cosine[window, item]))
+                length = np.sqrt(np.maximum(norm[a + part], 1e-9))
+                near = (NEAR * length[:, None]).astype(np.float32)
+                hits = along >= near
+                hits[:, self.short] |= along[:, self.short] >= self.whole[self.short] - near
+                window, item = np.nonzero(hits)
+                first = starts[a + part[window]]
+                exact = self._along(at, first, ends[a + part[window]], item)
+                cosine = exact / length[window]
+                close = (cosine >= CLOSE) | (exact >= self.whole[item])
+                out.append((first[close], item[close], cosine[close]))
         return tuple(np.concatenate(x) for x in zip(*out)) if out else (starts[:0],) * 3
 
+    def _along(self, at: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+               parts: np.ndarray) -> np.ndarray:
+        """Length of each window's full vector along that of a part."""
+        total = np.zeros(len(starts))
+        for place in range(2 * STEP):
+            word = at[np.minimum(starts + place, len(at) - 1)]
+            key = parts * len(self.vectors) + word
+            entry = np.minimum(np.searchsorted(self.entries, key), len(self.entries) - 1)
+            total += np.where((self.entries[entry] == key) & (starts + place < ends),
+                              self.values[entry], 0)
+        return total
+
     def _steps(self, at: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """Sum of the word vectors of each step; few steps at once, so that they stay in cache."""
         total = np.zeros((len(starts), self.vectors.shape[1]), np.float32)
@@ -178,33 +271,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``doc_id`` and ``text``, and ``item_id`` and ``text`` of the benchmark; its
     answers are in the column ``answer``, or else the last sentence counts as
     one. Null and blank texts match nothing; repeated items are reported each.
-    The benchmark is held in memory by every task, the documents never are.
+    A large benchmark is searched in blocks, so that tasks and driver hold one
+    block at a time; each block reads the documents once.
     """
     docs, spark = documents_to_encode(docs), docs.sparkSession
-    answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
-    items = [(r[0], r[1], last_sentence(r[1]) if r[2] is None else r[2]) for r in benchmark.select(
-        F.col("item_id").cast("long"), "text", answer).where("text rlike '[^\\\\s]'").collect()]
+    answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
+    benchmark = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string")
+                                 .alias("answer")).where("text rlike '[^\\\\s]'")
     columns = "doc_id long, item_id long, common double, cosine double"
-    if not items:
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0]
+    if not size:
         return spark.createDataFrame([], columns)
-    weights = word_weights(docs)
-    parts, room = [], 0
-    for item in items:
-        size = len(item[1].split()) // PART + 1
-        if size > room:
-            parts.append([])
-            room = RANK
-        parts[-1].append(item)
-        room -= size
-    shared = spark.sparkContext.broadcast(
-        spark.sparkContext.parallelize(parts, len(parts))
-        .map(lambda part: Passages(part, weights)).collect())
+    weights, folder = word_weights(docs), scratch_folder(spark, "leaks")
+    space, blocks = latent_space(benchmark, weights), 1 + size // BLOCK_BYTES
+    for block in range(blocks):
+        items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        items = [(item, text, last_sentence(text) if answer is None else answer)
+                 for item, text, answer in items.collect()]  # about BLOCK_BYTES
+        shared = spark.sparkContext.broadcast(Passages(items, weights, space))
+        docs.mapInArrow(_search(shared), columns).write.parquet(f"{folder}/{block}")
+        shared.unpersist()
+    return spark.read.schema(columns).parquet(*(f"{folder}/{block}" for block in range(blocks)))
+
 
+def _search(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for tasks that compares documents with the shared passages."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             hashes, offsets = words(batch["text"], signs=False)
-            for passages in shared.value:
-                yield compare(passages, batch["doc_id"].to_pylist(), hashes, offsets)
+            yield compare(shared.value, batch["doc_id"].to_pylist(), hashes, offsets)
 
     def compare(passages: Passages, ids: list[int], hashes: np.ndarray,
                 offsets: np.ndarray) -> pa.RecordBatch:
@@ -229,4 +324,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
             names=["doc_id", "item_id", "common", "cosine"])
 
-    return docs.mapInArrow(search, columns)
+    return search
