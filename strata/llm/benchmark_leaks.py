@@ -179,9 +179,10 @@ class Passages:
                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, part and cosine of windows of the given texts that are close to a part.
 
-        Pairs are found in the latent space and confirmed on full vectors. The cosine can't exceed the share of a window's weight that lies in
-        words of the passages, so only windows with enough of it are projected. A
-        window that may hold a short passage counts as close whatever else it has.
+        Pairs are found in the latent space and confirmed on full vectors. The
+        cosine can't exceed the share of a window's weight that lies in words of
+        the passages, so only windows with enough of it are projected. A window
+        that may hold a short passage counts as close whatever else it has.
         """
         blocks = -(-np.diff(offsets) // STEP)
         starts = ranges(np.zeros(len(blocks), np.int64), blocks) * STEP + \
