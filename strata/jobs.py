@@ -37,6 +37,24 @@ def _frames(spark: SparkSession, data_dir: str, as_of: datetime) -> WarehouseFra
     return WarehouseFrames(spark, data_dir, as_of)
 
 
+def new_warehouse(spark: SparkSession, prefix: str = "") -> warehouse.Warehouse:
+    """An empty warehouse in a new folder under ``spark.checkpoint.dir``."""
+    return warehouse.init_warehouse(spark, scratch_folder(spark, "warehouse"), prefix)
+
+
+def _stored(spark: SparkSession, layer: str, table: str, rows: DataFrame) -> DataFrame:
+    """Rows as a table of a new warehouse holds them, whose databases are named trial_*."""
+    return warehouse.store_table(new_warehouse(spark, "trial_"), layer, table, rows)
+
+
+def _with_raw_sales(spark: SparkSession, data_dir: str) -> tuple[warehouse.Warehouse, str]:
+    """A new warehouse that holds the raw sales table only, and the id of the run."""
+    wh, run_id = new_warehouse(spark, "trial_"), warehouse.new_run_id()
+    warehouse.load_bronze(wh, data_dir, run_id,
+                          skip=[("bronze", t) for t in BRONZE if t != "crm_sales_details"])
+    return wh, run_id
+
+
 # --- silver ---------------------------------------------------------------------------
 
 def silver_crm_cust_info(spark: SparkSession, data_dir: str,
@@ -245,8 +263,11 @@ def profile_raw_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw sales lines with eight-digit dates that do not exist."""
-    return checks.quarantine_invalid_sales_dates(read_raw(spark, data_dir, "crm_sales_details"))
+    """Raw sales lines with eight-digit dates that do not exist, set aside in a table of
+    their own while the clean table is loaded with those dates null."""
+    wh, run_id = _with_raw_sales(spark, data_dir)
+    warehouse.load_silver_sales_quarantining_dates(wh, DEFAULT_AS_OF, run_id)
+    return warehouse.read_table(wh, "silver", "quarantine_sales_dates")
 
 
 def check_sales_unknown_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,32 +279,35 @@ def check_sales_unknown_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_quality_checks(spark: SparkSession, data_dir: str,
                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The nineteen checks over freshly built silver and gold tables."""
-    fr = _frames(spark, data_dir, as_of)
-    found = checks.warehouse_checks(fr.silver, fr.raw("crm_sales_details"), fr.dim_customers(),
-                                    fr.dim_products(), fr.fact_sales(), as_of)
-    return checks.run_quality_checks(found)
+    """Load a warehouse, run the nineteen checks over it and store their results."""
+    wh, run_id = new_warehouse(spark, "trial_"), warehouse.new_run_id()
+    warehouse.load_bronze(wh, data_dir, run_id)
+    warehouse.load_silver(wh, as_of, run_id)
+    warehouse.load_gold(wh, run_id)
+    return warehouse.check_warehouse(wh, run_id, as_of)
 
 
 # --- analytics ------------------------------------------------------------------------
 
 def agg_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly amount, quantity, orders, customers and lines."""
-    return analytics.agg_sales_monthly(_frames(spark, data_dir, DEFAULT_AS_OF).fact_sales())
+    """Monthly amount, quantity, orders, customers and lines, stored in the gold layer."""
+    return _stored(spark, "gold", "agg_sales_monthly", analytics.agg_sales_monthly(
+        _frames(spark, data_dir, DEFAULT_AS_OF).fact_sales()))
 
 
 def agg_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-customer orders, amount, quantity, first and last order."""
+    """Per-customer orders, amount, quantity, first and last order, stored in the gold layer."""
     fr = _frames(spark, data_dir, DEFAULT_AS_OF)
-    return analytics.agg_customer_sales(fr.fact_with(customer_cols=["customer_id"]),
-                                        fr.dim_customers())
+    return _stored(spark, "gold", "agg_customer_sales", analytics.agg_customer_sales(
+        fr.fact_with(customer_cols=["customer_id"]), fr.dim_customers()))
 
 
 def agg_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-product lines, orders, customers, amount, quantity, mean price."""
+    """Per-product lines, orders, customers, amount, quantity, mean price, stored in the
+    gold layer."""
     fr = _frames(spark, data_dir, DEFAULT_AS_OF)
-    return analytics.agg_product_sales(fr.fact_with(product_cols=["product_number"]),
-                                       fr.dim_products())
+    return _stored(spark, "gold", "agg_product_sales", analytics.agg_product_sales(
+        fr.fact_with(product_cols=["product_number"]), fr.dim_products()))
 
 
 def agg_sales_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,8 +360,9 @@ def agg_product_line_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- history --------------------------------------------------------------------------
 
 def scd2_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 customer history with validity ranges."""
-    return history.scd2_customer_history(read_raw(spark, data_dir, "crm_cust_info"))
+    """Type-2 customer history with validity ranges, stored as a table."""
+    return _stored(spark, "gold", "customer_history", history.scd2_customer_history(
+        read_raw(spark, data_dir, "crm_cust_info")))
 
 
 def scd2_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,16 +380,18 @@ def sales_with_product_version_at_order(spark: SparkSession, data_dir: str) -> D
 # --- change feed ----------------------------------------------------------------------
 
 def merge_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw sales table with the change feed applied."""
-    return feed.merge_sales_changes(read_raw(spark, data_dir, "crm_sales_details"),
-                                    read_raw(spark, data_dir, "crm_sales_changes"))
+    """The stored raw sales table after the change feed was merged into it."""
+    wh, run_id = _with_raw_sales(spark, data_dir)
+    warehouse.apply_sales_changes(wh, read_raw(spark, data_dir, "crm_sales_changes"), run_id)
+    return warehouse.read_table(wh, "bronze", "crm_sales_details")
 
 
 def incremental_sales_append(spark: SparkSession, data_dir: str,
                              mark: datetime = feed.DEFAULT_MARK) -> DataFrame:
-    """New inserted sales lines above the high-water mark."""
-    return feed.incremental_sales_append(read_raw(spark, data_dir, "crm_sales_details"),
-                                         read_raw(spark, data_dir, "crm_sales_changes"), mark)
+    """Inserted sales lines above the high-water mark, as appended to the stored raw table."""
+    wh, run_id = _with_raw_sales(spark, data_dir)
+    return warehouse.append_sales_increment(
+        wh, read_raw(spark, data_dir, "crm_sales_changes"), run_id, mark)
 
 
 def latest_change_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,8 +400,9 @@ def latest_change_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes with a missing or unknown operation."""
-    return feed.quarantine_bad_changes(read_raw(spark, data_dir, "crm_sales_changes"))
+    """Changes with a missing or unknown operation, stored in a table of their own."""
+    return _stored(spark, "bronze", "quarantine_sales_changes", feed.quarantine_bad_changes(
+        read_raw(spark, data_dir, "crm_sales_changes")))
 
 
 # --- estimates ------------------------------------------------------------------------
@@ -431,11 +459,6 @@ def forecast_product_demand(spark: SparkSession, data_dir: str,
 # Each of these builds a new warehouse in its own folder under the session's
 # checkpoint directory and reports what it stored.
 
-def new_warehouse(spark: SparkSession, prefix: str = "") -> warehouse.Warehouse:
-    """An empty warehouse in a new folder under ``spark.checkpoint.dir``."""
-    return warehouse.init_warehouse(spark, scratch_folder(spark, "warehouse"), prefix)
-
-
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the six raw extracts into a new warehouse's bronze layer."""
     wh = new_warehouse(spark)

@@ -484,6 +484,13 @@ def resume_warehouse_run(wh: Warehouse, run_id: str, sources: Mapping[str, str]
 
 # --- stored steps around the core loads -----------------------------------------------
 
+def store_table(wh: Warehouse, layer: str, table: str, rows: DataFrame,
+                run_id: str | None = None) -> DataFrame:
+    """Replace one table by ``rows`` (full refresh, logged); returns it as stored."""
+    _timed_load(wh, run_id or new_run_id(), layer, table, 1, lambda: rows)
+    return read_table(wh, layer, table)
+
+
 def load_silver_sales_quarantining_dates(wh: Warehouse, as_of: datetime, run_id: str) -> DataFrame:
     """Refresh silver sales without failing on invalid eight-digit dates:
     the offending raw lines go to ``silver.quarantine_sales_dates`` and the
@@ -556,17 +563,19 @@ def append_sales_increment(wh: Warehouse, feed_df: DataFrame, run_id: str,
     ``mark``) to the current bronze sales table, then store the new mark, the
     greatest change time read.
 
-    The rows are added as new files of the current version, which Spark
-    commits as a whole.  A rerun is harmless: lines already appended are in
-    the table, so their keys are no longer new.  Returns the appended rows.
+    The enlarged table is written as a new version and swapped in, so readers
+    see all of the new rows or none.  A rerun is harmless: lines already
+    appended are in the table, so their keys are no longer new.  Returns the
+    appended rows.
     """
     mark = mark or stored_mark(wh, "sales_inserts")
     if mark is None:
         raise ValueError("no stored mark: pass the mark of the last handled change")
-    location = current_locations(wh)[("bronze", "crm_sales_details")]
-    base = wh.spark.read.parquet(location)
+    base = read_table(wh, "bronze", "crm_sales_details")
     new_rows = feed.incremental_sales_append(base, feed_df, mark).checkpoint(eager=True)
-    new_rows.select(*SALES_COLUMNS).write.mode("append").parquet(location)
+    if not new_rows.isEmpty():
+        store_table(wh, "bronze", "crm_sales_details",
+                    base.unionByName(new_rows.select(*SALES_COLUMNS)), run_id)
     newest = feed_df.agg(F.max("change_ts")).first()[0]
     if newest is not None and newest > mark:
         wh.spark.createDataFrame([("sales_inserts", run_id, newest)], MARKS) \
