@@ -9,6 +9,8 @@ import io
 import pytest
 
 from strata import jobs
+from strata.plans import analytics
+from strata.plans.frames import WarehouseFrames
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
@@ -35,7 +37,8 @@ def test_no_python_evaluation(spark, small_dir, name):
 
 
 def test_scans_read_only_used_columns(spark, small_dir):
-    text = plan_text(jobs.agg_sales_monthly(spark, small_dir))
+    fact = WarehouseFrames(spark, small_dir).fact_sales()
+    text = plan_text(analytics.agg_sales_monthly(fact))
     sales_scans = [line for line in text.splitlines()
                    if line.startswith("ReadSchema") and "sls_ord_num" in line]
     assert sales_scans
