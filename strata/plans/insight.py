@@ -92,8 +92,10 @@ def forecast_total(windows: list[int]) -> float:
         return middle + slope * (6.5 - window)
 
     usual = sum(map(line, (4, 8, 12)))
-    season = sum(windows[3::4]) / usual - 1 if usual > 0 else 0.0
-    chance = 2 / usual if usual > 0 else 0.0  # variance: lines come by chance, two units each
+    same = sum(windows[3::4])
+    season = same / usual - 1 if usual > 0 else 0.0
+    # Variance of the season: the lines of these windows came by chance, two units each.
+    chance = 2 * max(same, 1) / usual ** 2 if usual > 0 else 0.0
     sure = max(0.0, 1 - chance / season ** 2) if season else 0.0
     return max(0.0, line(0) * (1 + sure * season))
 
