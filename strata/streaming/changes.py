@@ -63,18 +63,19 @@ def append_new_changes(rows: DataFrame, path: str, schema: StructType) -> None:
     Copies of a change share its change time, hence its date partition, so
     only the partitions of the dates present in ``rows`` are read to find
     ids already there (their list, one value per day, is all that reaches
-    the driver).  Rerunning with the same rows appends nothing.
+    the driver).  Rerunning with the same rows appends nothing.  The rows of a
+    day are brought together first, so that a batch adds few files to each.
     """
     spark = rows.sparkSession
-    dated = rows.withColumn(CHANGE_DATE, F.to_date(ops.TS)).dropDuplicates([ops.ID])
+    dated = rows.withColumn(CHANGE_DATE, F.to_date(ops.TS))
     days = [r[0] for r in dated.select(CHANGE_DATE).distinct().collect()]
     if not days:
         return
     present = (spark.read.schema(schema).parquet(path)
                .filter(F.col(CHANGE_DATE).isin(days)).select(ops.ID))
-    fresh = dated.join(present, ops.ID, "left_anti")
-    fresh.select(*[f.name for f in schema.fields]).write.mode("append") \
-        .partitionBy(CHANGE_DATE).parquet(path)
+    fresh = dated.dropDuplicates([ops.ID]).join(present, ops.ID, "left_anti")
+    fresh.select(*[f.name for f in schema.fields]).hint("rebalance", F.col(CHANGE_DATE)) \
+        .write.mode("append").partitionBy(CHANGE_DATE).parquet(path)
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:

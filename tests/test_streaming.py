@@ -51,6 +51,20 @@ def test_ingest_deduplicates_and_survives_restart(spark, tmp_path):
         [(3, "unknown op"), (5, "missing op")]
 
 
+def test_a_batch_adds_one_small_file_to_each_day(spark, tmp_path):
+    out, key = str(tmp_path / "out"), "spark.sql.adaptive.coalescePartitions.enabled"
+    rows = spark.createDataFrame([_row(i, 24 * (i % 3), "I", f"O{i}", 1) for i in range(90)],
+                                 SALES_CHANGES)
+    streams._ensure_table(spark, out, streams.INGESTED)
+    spark.conf.set(key, "false")
+    try:
+        streams.append_new_changes(rows, out, streams.INGESTED)
+    finally:
+        spark.conf.set(key, "true")
+    assert len(list((tmp_path / "out").glob("change_date=*/*.parquet"))) == 3
+    assert streams.read_ingested(spark, out).count() == 90
+
+
 def test_daily_totals_count_late_rows_once(spark, tmp_path):
     src, out, bad, ckpt = (str(tmp_path / x) for x in ("src", "out", "bad", "ckpt"))
     results, ckpt2 = str(tmp_path / "daily"), str(tmp_path / "ckpt2")
