@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from strata.operators.windows import count_smaller
 
+ORDERS_IN_TASK = 100_000  # orders for each task that pairs products; bounds a task's memory
+
 
 def products_bought_together(sales: DataFrame, min_orders: int = 10) -> DataFrame:
     """Pairs of products that at least ``min_orders`` orders hold, in both directions.
@@ -25,19 +27,21 @@ def products_bought_together(sales: DataFrame, min_orders: int = 10) -> DataFram
     held = lines.select(F.col("sls_ord_num").alias("o"), F.col("sls_prd_key").alias("p")).distinct()
     orders = held.select("o").distinct().count()
     counts = held.groupBy("p").agg(F.count("*").alias("n")).where(F.col("n") >= min_orders)
-    items = held.join(counts, "p", "left_semi")
-    largest = (items.groupBy("o").count().orderBy(F.desc("count"), "o")
-               .limit(max(min_orders - 1, 0)).select("o"))
+    tasks = 1 + orders // ORDERS_IN_TASK
+    items = held.join(counts, "p", "left_semi").repartition(tasks, "o")
+    largest = F.broadcast(items.groupBy("o").count().orderBy(F.desc("count"), "o")
+                          .limit(max(min_orders - 1, 0)).select("o"))
 
     def side(df: DataFrame, name: str) -> DataFrame:
         return df.select("o", F.col("p").alias(name))
 
     others, few = items.join(largest, "o", "left_anti"), items.join(largest, "o", "left_semi")
     pairs = (side(others, "a").join(side(others, "b"), "o").where("a < b")
-             .groupBy("a", "b").agg(F.count("*").alias("n")))
+             .repartition(tasks, "a", "b").groupBy("a", "b").agg(F.count("*").alias("n")))
     more = (pairs.select("a", "b").join(side(few, "a"), "a").join(side(few, "b"), ["b", "o"])
             .groupBy("a", "b").agg(F.count("*").alias("n")))
-    together = (pairs.unionByName(more).groupBy("a", "b").agg(F.sum("n").alias("together"))
+    together = (pairs.unionByName(more).repartition(tasks, "a", "b")
+                .groupBy("a", "b").agg(F.sum("n").alias("together"))
                 .where(F.col("together") >= min_orders))
     both = together.unionByName(together.select(F.col("b").alias("a"), F.col("a").alias("b"),
                                                 "together"))

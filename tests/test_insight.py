@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from itertools import permutations
@@ -51,6 +52,15 @@ def test_pairs_equal_all_pairs_counted(spark, lines, least):
     assert all(found[pair] == pytest.approx(want[pair]) for pair in want)
 
 
+def test_more_orders_are_paired_in_more_tasks(spark, lines, monkeypatch):
+    monkeypatch.setattr(insight, "ORDERS_IN_TASK", 10)
+    orders = len({line[0] for line in lines if line[0] and line[1]})
+    pairs = insight.products_bought_together(spark.createDataFrame(lines, SALES), 3)
+    spread = re.findall(r"RepartitionByExpression \[a#\d+, b#\d+\], (\d+)",
+                        pairs._jdf.queryExecution().analyzed().toString())
+    assert set(spread) == {str(1 + orders // 10)}
+
+
 def test_scores_count_the_worse_customers(spark, lines):
     known = defaultdict(list)
     for order, _, customer, day, amount, _ in lines:
