@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from sqlcheck import assert_same_rows
-from strata.plans import gold, silver, warehouse
+from strata.plans import analytics, gold, silver, warehouse
 from strata.plans.frames import DEFAULT_AS_OF
 from strata.sources.extracts import raw_path
 from strata.sources.schemas import LOAD_ORDER
@@ -193,6 +194,31 @@ def test_stored_aggregates_and_history(spark, small_dir):
         warehouse.read_table(wh, "bronze", "crm_cust_info")).count()
 
 
+def test_distinct_orders_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(analytics, "LINES_IN_TASK", 10)
+    rows = [(f"O{i % 40}" if i % 9 else None, i % 3 or None, i % 7 or None,
+             date(2024, 1 + i % 2, 1), i, 1, i if i % 5 else None) for i in range(95)]
+    fact = spark.createDataFrame(rows, "order_number string, product_key long, customer_key long, "
+                                       "order_date date, sales int, quantity int, price int")
+    tasks = analytics.counting_tasks(fact)
+    assert tasks == 10
+    monthly = analytics.agg_sales_monthly(fact, tasks)
+    assert "10), REPARTITION_BY_NUM" in monthly._jdf.queryExecution().executedPlan().toString()
+    by_month = {m: [r for r in rows if r[3].month == m] for m in (1, 2)}
+    assert sorted(map(tuple, monthly.collect())) == [
+        (date(2024, m, 1), sum(r[4] for r in own), len(own), len({r[0] for r in own} - {None}),
+         len({r[2] for r in own} - {None}), len(own)) for m, own in by_month.items()]
+    products = spark.createDataFrame([(1, "A"), (2, None)], "product_key long, product_number string")
+    found = {r["product_number"]: r for r in
+             analytics.agg_product_sales(fact, products, tasks).collect()}
+    for key, name in ((1, "A"), (2, None)):
+        own = [r for r in rows if r[1] == key]
+        prices = [r[6] for r in own if r[6] is not None]
+        assert tuple(found[name])[1:4] == (len(own), len({r[0] for r in own} - {None}),
+                                           len({r[2] for r in own} - {None}))
+        assert found[name]["avg_price"] == sum(prices) / len(prices)
+
+
 def test_lenient_silver_sales_quarantines_invalid_dates(spark, small_dir, tmp_path):
     from strata.sources.extracts import read_raw
     src = str(tmp_path / "raw")
