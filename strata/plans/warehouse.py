@@ -181,13 +181,15 @@ def full_refresh(wh: Warehouse, layer: str, table: str, df: DataFrame,
     """Write ``df`` as a new version of the table, then (unless ``publish`` is
     false) repoint its view at it.
 
-    The row count is observed during the write, so the data is read once.
+    The row count is observed during the write, so the data is read once. Versions
+    are kept, so they are stored as zstd, which takes less room than Spark's default.
     Returns (rows written, location).
     """
     version = f"{run_id}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:6]}"
     location = wh.version_path(layer, table, version)
     obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
+        .parquet(location, compression="zstd")
     wh.written.add(location)
     rows = int(obs.get["rows"])
     if publish:

@@ -219,6 +219,13 @@ def test_distinct_orders_are_counted_in_tasks_of_bounded_size(spark, monkeypatch
         assert found[name]["avg_price"] == sum(prices) / len(prices)
 
 
+def test_versions_are_compressed_well(spark, tmp_path):
+    wh = warehouse.init_warehouse(spark, str(tmp_path), "packed_")
+    warehouse.full_refresh(wh, "bronze", "numbers", spark.range(10), "run")
+    files = [f.name for f in (tmp_path / "bronze" / "numbers").rglob("*.parquet")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_lenient_silver_sales_quarantines_invalid_dates(spark, small_dir, tmp_path):
     from strata.sources.extracts import read_raw
     src = str(tmp_path / "raw")
